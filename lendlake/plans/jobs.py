@@ -13,7 +13,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendlake.operators import catalog, circulation
+from lendlake.operators import (
+    catalog,
+    circulation,
+    fines,
+    members,
+    messaging,
+    reservations,
+    text,
+)
 from lendlake.sources.tables import Library
 
 
@@ -59,3 +67,49 @@ loan_trends = on_library(circulation.loan_trends)
 avg_loan_days = on_library(circulation.avg_loan_days)
 open_loans_audit = on_library(circulation.open_loans_audit)
 date_range_report = on_library(circulation.date_range_report)
+
+# Members, users and dashboards
+list_members = on_library(members.list_members)
+member_lookup = on_library(members.member_lookup)
+member_profile = on_library(members.member_profile)
+member_stats = on_library(members.member_stats)
+member_activity = on_library(members.member_activity)
+members_never_borrowed = on_library(members.members_never_borrowed)
+account_summary = on_library(members.account_summary)
+member_standing = on_library(members.member_standing)
+member_full_details = on_library(members.member_full_details)
+member_dashboard = on_library(members.member_dashboard)
+dashboard_stats = on_library(members.dashboard_stats)
+user_directory = on_library(members.user_directory)
+user_role_counts = on_library(members.user_role_counts)
+tier_members = on_library(members.tier_members)
+new_members = on_library(members.new_members)
+duplicate_member_groups = on_library(members.duplicate_member_groups)
+
+# Messages, announcements and audit search
+user_inbox = on_library(messaging.user_inbox)
+inbox_summary = on_library(messaging.inbox_summary)
+return_notifications = on_library(messaging.return_notifications)
+book_request_queue = on_library(messaging.book_request_queue)
+active_announcements = on_library(messaging.active_announcements)
+search_audit = on_library(messaging.search_audit)
+
+# Fines
+assess_overdue_fines = on_library(fines.assess_overdue_fines)
+daily_fine_runs = on_library(fines.daily_fine_runs)
+member_fines = on_library(fines.member_fines)
+unpaid_fines = on_library(fines.unpaid_fines)
+unpaid_fines_summary = on_library(fines.unpaid_fines_summary)
+revenue_overview = on_library(fines.revenue_overview)
+
+# Reservations
+active_reservations = on_library(reservations.active_reservations)
+member_holds = on_library(reservations.member_holds)
+reservation_expiry = on_library(reservations.reservation_expiry)
+
+# Text jobs
+extract_emails = on_library(text.extract_emails)
+extract_book_requests = on_library(text.extract_book_requests)
+reminder_outbox = on_library(text.reminder_outbox)
+reminder_summary = on_library(text.reminder_summary)
+past_due_notices = on_library(text.past_due_notices)

@@ -62,6 +62,9 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 def assert_same(df, con, sql: str) -> int:
     cols, expected = rows_of_sql(con, sql)
+    if df.columns != cols and set(cols) < set(df.columns):
+        # The SQL states only some columns (e.g. not freshly allocated ids).
+        df = df.select(*cols)
     assert df.columns == cols, (df.columns, cols)
     got = rows_of_spark(df)
     if got != expected:
