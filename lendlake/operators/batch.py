@@ -8,9 +8,9 @@ holds a large share of the requests:
 * ``first_per_key`` finds the winning request per key with a partial
   (map-side combined) ``min`` aggregate and marks it by an equi-join on the
   unique pair (key, seq), so no task ever has to hold a whole hot group.
-* ``assign_ids`` allocates fresh dense ids above the stored maximum in
-  ``seq`` order, ranking within range partitions and adding per-partition
-  offsets from a table with one row per partition.
+* ``rank_within`` numbers rows within a key in order without sending a hot
+  key to one task; ``assign_ids`` uses it to allocate fresh dense ids above
+  the stored maximum in ``seq`` order.
 """
 
 from __future__ import annotations
@@ -54,28 +54,39 @@ def max_id(table: DataFrame, key: str) -> Column:
     return F.coalesce(F.max(key), F.lit(0)).cast("long")
 
 
-def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
-               out: str) -> DataFrame:
-    """Give each request ``max(base[base_key]) + dense rank of seq``.
+def rank_within(df: DataFrame, keys: list[str], order: str, out: str) -> DataFrame:
+    """Add ``out`` = 1-based position of each row by ``order`` within its key
+    (``order`` must be unique within a key).
 
-    Ranks are computed without a single-partition window: rows are range
-    partitioned on ``seq``, ranked inside their partition, and shifted by the
-    number of rows in earlier partitions (a table of one row per partition).
+    Rows are range partitioned on (keys, order), so one hot key is spread
+    over many partitions instead of one task.  Each row is ranked inside its
+    (partition, key) slice, then shifted by the slice sizes of earlier
+    partitions for the same key, taken from a small table with one row per
+    (partition, key) slice.
     """
-    ranged = requests.repartitionByRange(seq).withColumn("_part", F.spark_partition_id())
+    ranged = (df.repartitionByRange(*keys, order)
+              .withColumn("_part", F.spark_partition_id()))
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(seq)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_part", "_offset")
+        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(order)))
+    sizes = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", *keys,
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return (local.join(offsets, ["_part", *keys])
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_offset"))
+
+
+def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
+               out: str) -> DataFrame:
+    """Give each request ``max(base[base_key]) + rank of seq``: fresh, dense,
+    reproducible ids in request order, allocated without a global window."""
     top = base.agg(max_id(base, base_key).alias("_base"))
-    return (local.join(F.broadcast(offsets), "_part")
+    return (rank_within(requests, [], seq, "_rank")
             .crossJoin(F.broadcast(top))
-            .withColumn(out, F.col("_base") + F.col("_offset") + F.col("_local"))
-            .drop("_part", "_local", "_offset", "_base"))
+            .withColumn(out, F.col("_base") + F.col("_rank"))
+            .drop("_rank", "_base"))
 
 
 def outcome(ok: Column, reason: Column) -> list[Column]:

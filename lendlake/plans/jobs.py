@@ -8,20 +8,28 @@ the DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.operators import (
+    audit,
     catalog,
     circulation,
+    estimates,
     fines,
+    imports,
     members,
     messaging,
+    quality,
     reservations,
     text,
 )
+from lendlake.session import work_dir
+from lendlake.sources import files
 from lendlake.sources.tables import Library
 
 
@@ -113,3 +121,39 @@ extract_book_requests = on_library(text.extract_book_requests)
 reminder_outbox = on_library(text.reminder_outbox)
 reminder_summary = on_library(text.reminder_summary)
 past_due_notices = on_library(text.past_due_notices)
+
+# Audit, quality, imports, estimates and file sinks
+append_audit = on_library(audit.append_audit)
+expire_audit = on_library(audit.expire_audit)
+table_profile = on_library(quality.table_profile)
+check_constraints = on_library(quality.check_constraints)
+seed_defaults = on_library(quality.seeded_tiers)
+import_book_batches = on_library(imports.import_book_batches)
+monthly_active_borrowers = on_library(estimates.monthly_active_borrowers)
+loan_duration_quantiles = on_library(estimates.loan_duration_quantiles)
+heavy_hitter_books = on_library(estimates.heavy_hitter_books)
+
+
+def purge_orphans(spark: SparkSession, path: str) -> DataFrame:
+    """The rows an orphan purge deletes, as (table_name, row_id)."""
+    return quality.purge_orphans(Library.read(spark, path))[0]
+
+
+def snapshot_tables(spark: SparkSession, path: str, name: str | None = None,
+                    dest_root: str | None = None) -> DataFrame:
+    """Copy every table of the library at ``path`` into a new snapshot under
+    ``dest_root`` (default: the session's shared work folder)."""
+    name = name or dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    dest = dest_root or f"{work_dir(spark)}/snapshots"
+    return files.snapshot_tables(Library.read(spark, path), dest, name)
+
+
+def export_csv(spark: SparkSession, path: str, dest: str | None = None, as_of=None) -> DataFrame:
+    """Export the overdue-loans report as a CSV folder and read it back."""
+    report = circulation.overdue_loans(Library.read(spark, path), as_of).select(
+        "loan_id", "title", "member_name", "due_date", "days_overdue")
+    dest = dest or f"{work_dir(spark)}/exports/overdue-{uuid.uuid4().hex}"
+    files.export_csv(report, dest)
+    return files.read_exported_csv(
+        spark, dest, "loan_id BIGINT, title STRING, member_name STRING, due_date DATE, "
+        "days_overdue DOUBLE")

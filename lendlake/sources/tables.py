@@ -52,6 +52,9 @@ CORE_TABLES = (
     "book_reviews", "audit_logs", "announcements", "member_tiers", "book_imports",
 )
 
+# Reference tables that a library folder may lack; they then read as empty.
+OPTIONAL_TABLES = ("book_categories", "system_settings")
+
 KEYS: dict[str, str] = {name: ddl.split(" ", 1)[0] for name, ddl in SCHEMAS.items()}
 
 
@@ -65,6 +68,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    from lendlake.sources.store import exists
+
+    return exists(spark, path)
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
 
@@ -90,7 +99,8 @@ class Library:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            if self.root is None:
+            if self.root is None or (name in OPTIONAL_TABLES
+                                     and not _exists(self.spark, table_path(self.root, name))):
                 self._tables[name] = empty_table(self.spark, name)
             else:
                 self._tables[name] = read_table(self.spark, self.root, name)
