@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import strip_ws
 from lendlake.operators.audit import audit_rows, to_json_or_null
-from lendlake.operators.batch import assign_ids, first_per_key, last_per_key
+from lendlake.operators.batch import assign_ids, first_per_key, last_per_key, materialize
 from lendlake.operators.catalog import DEFAULT_CATEGORIES
 from lendlake.operators.lending import BatchResult
 from lendlake.sources.tables import Library
@@ -57,9 +57,10 @@ def register_users(lib: Library, requests: DataFrame, as_of=None) -> BatchResult
     r = requests.join(taken, "username", "left")
     r = first_per_key(r, ["username"])
     ok = F.col("_taken").isNull() & F.col("is_first")
-    decided = r.withColumn("ok", ok).withColumn(
-        "reason", F.when(~ok, "username_taken"))
+    decided = materialize(r.withColumn("ok", ok).withColumn(
+        "reason", F.when(~ok, "username_taken")))
     accepted = assign_ids(decided.filter("ok"), "seq", lib.users, "user_id", "user_id")
+    accepted = materialize(accepted)
     linked = accepted.filter(F.col("self_registered") & (F.col("user_type") == "student"))
     linked = assign_ids(linked.select("seq", "name", F.col("email").alias("contact_info")), "seq",
                         lib.members, "member_id", "member_id")
@@ -91,7 +92,7 @@ def remove_members(lib: Library, requests: DataFrame, as_of=None,
     reason = (F.when(F.col("_open").isNotNull(), "has_open_loans")
               .when(F.coalesce(F.col("_owed") > 0, F.lit(False)), "unpaid_fines")
               .when(F.col("_known").isNull(), "not_found"))
-    decided = r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
+    decided = materialize(r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()))
     removed = decided.filter("ok").select("seq", "member_id")
     students = (lib.users.filter(F.col("user_type") == "student")
                 .join(removed.select("member_id").distinct(), "member_id", "left_semi"))
@@ -249,8 +250,9 @@ def acquire_requested_books(lib: Library, approvals: DataFrame, as_of=None,
     r = r.withColumn("_pre", pre)
     valid = first_per_key(r.filter(F.col("_pre").isNull()), ["isbn"]).withColumn(
         "_pre", F.when(~F.col("is_first"), "duplicate_isbn")).drop("is_first")
-    decided = (valid.unionByName(r.filter(F.col("_pre").isNotNull()))
-               .withColumn("ok", F.col("_pre").isNull()).withColumnRenamed("_pre", "reason"))
+    decided = materialize(valid.unionByName(r.filter(F.col("_pre").isNotNull()))
+                          .withColumn("ok", F.col("_pre").isNull())
+                          .withColumnRenamed("_pre", "reason"))
     added = decided.filter("ok")
     lend = F.coalesce(F.col("lend"), F.lit(False)) & F.col("_member").isNotNull()
     new_books = added.select("isbn", "title", "author",

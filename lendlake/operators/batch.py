@@ -15,6 +15,8 @@ holds a large share of the requests:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,23 +61,27 @@ def rank_within(df: DataFrame, keys: list[str], order: str, out: str) -> DataFra
     (``order`` must be unique within a key).
 
     Rows are range partitioned on (keys, order), so one hot key is spread
-    over many partitions instead of one task.  Each row is ranked inside its
-    (partition, key) slice, then shifted by the slice sizes of earlier
-    partitions for the same key, taken from a small table with one row per
-    (partition, key) slice.
+    over many partitions instead of one task, and sorted inside each
+    partition.  A row's position inside its partition is then
+    ``monotonically_increasing_id`` minus the partition's id offset, which is
+    reproducible because the partition's content and order are fixed.  One
+    small aggregate per (partition, key) slice gives the slice's first
+    position and size; a key's rank adds the sizes of its slices in earlier
+    partitions.  Only that slice table is joined back.
     """
-    ranged = (df.repartitionByRange(*keys, order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part", *keys).orderBy(order)))
-    sizes = ranged.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = (df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+              .withColumn("_part", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()))
+    slices = ranged.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"),
+                                                F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", *keys,
+    slices = slices.select("_part", *keys, "_first",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(offsets, ["_part", *keys])
-            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_part", "_local", "_offset"))
+    return (ranged.join(slices, ["_part", *keys])
+            .withColumn(out, (F.col("_pos") - F.col("_first") + 1 + F.col("_offset"))
+                        .cast("long"))
+            .drop("_part", "_pos", "_first", "_offset"))
 
 
 def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
@@ -89,5 +95,19 @@ def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
             .drop("_rank", "_base"))
 
 
-def outcome(ok: Column, reason: Column) -> list[Column]:
-    return [ok.alias("ok"), F.when(~ok, reason).alias("reason")]
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a batch's decided requests once and continue from the copy.
+
+    A batch feeds several outputs (outcomes, new rows, updated tables) and
+    each id allocation scans its input twice (range sampling, then the
+    shuffle); reading one written copy keeps that from recomputing the
+    upstream join plan each time.  The copy is a Parquet table under the
+    session's shared work folder (``spark.checkpoint.dir``), computed in a
+    single pass, and it survives executor loss.
+    """
+    from lendlake.session import work_dir
+
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import strip_ws
-from lendlake.operators.batch import BROADCAST_ROW_LIMIT, assign_ids, last_per_key
+from lendlake.operators.batch import BROADCAST_ROW_LIMIT, assign_ids, last_per_key, materialize
 from lendlake.operators.lending import BatchResult
 from lendlake.operators.messaging import user_of_member
 from lendlake.sources.tables import Library
@@ -88,6 +88,7 @@ def fan_out_inquiries(lib: Library, requests: DataFrame, as_of=None) -> BatchRes
     r = requests.crossJoin(F.broadcast(libs)).withColumn(
         "reason", F.when(F.col("message").isNull() | (text == ""), "empty_inquiry")
         .when(F.col("_n") == 0, "no_librarian")).withColumn("ok", F.col("reason").isNull())
+    r = materialize(r)
     out = _fan_out(lib, r.filter("ok").select("seq", "from_user_id", text.alias("message"), "ok",
                                               "reason"))
     rejected = r.filter(~F.col("ok")).select("seq", F.lit(None).cast("long").alias("to_user_id"),
@@ -118,7 +119,7 @@ def book_request_messages(lib: Library, requests: DataFrame, as_of=None) -> Batc
     reason = (F.when(F.col("isbn").isNull() | F.col("title").isNull()
                      | (strip_ws(F.col("title")) == ""), "missing_isbn_or_title")
               .when(F.col("from_user_id").isNull(), "no_user"))
-    r = r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
+    r = materialize(r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()))
     who = F.coalesce("_member_name", "_login_name")
     accepted = r.filter("ok").select(
         "seq", "from_user_id", "ok", "reason",

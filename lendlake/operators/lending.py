@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
 from lendlake.operators.audit import audit_rows
-from lendlake.operators.batch import assign_ids, first_per_key, rank_within
+from lendlake.operators.batch import assign_ids, first_per_key, materialize, rank_within
 from lendlake.operators.messaging import user_of_member
 from lendlake.sources.tables import Library
 
@@ -67,7 +67,8 @@ def checkout_books(lib: Library, requests: DataFrame, as_of=None, loan_days: int
     decided = (valid.drop("is_first")
                .unionByName(r.filter(F.col("_pre").isNotNull()).withColumn("reason", F.col("_pre")))
                .withColumn("ok", F.col("reason").isNull()))
-    lent = assign_ids(decided.filter("ok"), "seq", lib.loans, "loan_id", "loan_id")
+    lent = materialize(assign_ids(materialize(decided).filter("ok"), "seq", lib.loans,
+                                  "loan_id", "loan_id"))
     outcomes = (decided.filter(~F.col("ok")).withColumn("loan_id", F.lit(None).cast("long"))
                 .unionByName(lent).select("seq", "ok", "reason", "loan_id"))
     new_loans = lent.select("loan_id", F.col("isbn").alias("book_id"), "member_id",
@@ -97,8 +98,8 @@ def return_loans(lib: Library, requests: DataFrame, as_of=None,
                "member_id", "left")
          .join(titles, "book_id", "left").join(names, "member_id", "left"))
     ok = F.col("_known").isNotNull()
-    decided = r.withColumn("ok", ok).withColumn(
-        "confirmed_user_id", F.when(ok, F.col("confirmed_user_id")))
+    decided = materialize(r.withColumn("ok", ok).withColumn(
+        "confirmed_user_id", F.when(ok, F.col("confirmed_user_id"))))
     outcomes = decided.select("seq", "ok", F.when(~ok, "loan_not_found").alias("reason"),
                               "confirmed_user_id")
     done = decided.filter("ok")
@@ -149,7 +150,7 @@ def return_by_isbn(lib: Library, requests: DataFrame, as_of=None) -> BatchResult
     open_loans = rank_within(
         lib.loans.filter(F.col("return_date").isNull())
         .select("loan_id", F.col("book_id").alias("isbn")), ["isbn"], "loan_id", "_k")
-    paired = req.join(open_loans, ["isbn", "_k"], "left")
+    paired = materialize(req.join(open_loans, ["isbn", "_k"], "left"))
     ok = F.col("loan_id").isNotNull()
     outcomes = paired.select("seq", ok.alias("ok"),
                              F.when(~ok, "no_open_loan").alias("reason"), "loan_id")

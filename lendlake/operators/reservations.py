@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import contains_folded
-from lendlake.operators.batch import assign_ids, first_per_key
+from lendlake.operators.batch import assign_ids, first_per_key, materialize
 from lendlake.operators.common import book_titles, member_names
 from lendlake.sources.tables import Library
 
@@ -96,7 +96,7 @@ def create_reservations(lib: Library, requests: DataFrame, as_of=None,
         .withColumn("_held", F.lit(True))
     ranked = first_per_key(requests, ["isbn"]).join(held, "isbn", "left")
     ok = F.col("is_first") & F.col("_held").isNull()
-    decided = ranked.withColumn("ok", ok)
+    decided = materialize(ranked.withColumn("ok", ok))
     outcomes = decided.select("seq", "ok", F.when(~ok, "already_reserved").alias("reason"))
     created = assign_ids(decided.filter("ok"), "seq", lib.book_reservations,
                          "reservation_id", "reservation_id")
