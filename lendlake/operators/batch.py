@@ -70,29 +70,29 @@ def rank_within(df: DataFrame, keys: list[str], order: str, out: str) -> DataFra
     partitions.  Only that slice table is joined back.
     """
     ranged = (df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    slices = ranged.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"),
-                                                F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(
+              .withColumn("_rw_part", F.spark_partition_id())
+              .withColumn("_rw_pos", F.monotonically_increasing_id()))
+    slices = ranged.groupBy("_rw_part", *keys).agg(F.min("_rw_pos").alias("_rw_first"),
+                                                F.count(F.lit(1)).alias("_rw_n"))
+    before = Window.partitionBy(*keys).orderBy("_rw_part").rowsBetween(
         Window.unboundedPreceding, -1)
-    slices = slices.select("_part", *keys, "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (ranged.join(slices, ["_part", *keys])
-            .withColumn(out, (F.col("_pos") - F.col("_first") + 1 + F.col("_offset"))
+    slices = slices.select("_rw_part", *keys, "_rw_first",
+                           F.coalesce(F.sum("_rw_n").over(before), F.lit(0)).alias("_rw_offset"))
+    return (ranged.join(slices, ["_rw_part", *keys])
+            .withColumn(out, (F.col("_rw_pos") - F.col("_rw_first") + 1 + F.col("_rw_offset"))
                         .cast("long"))
-            .drop("_part", "_pos", "_first", "_offset"))
+            .drop("_rw_part", "_rw_pos", "_rw_first", "_rw_offset"))
 
 
 def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
                out: str) -> DataFrame:
     """Give each request ``max(base[base_key]) + rank of seq``: fresh, dense,
     reproducible ids in request order, allocated without a global window."""
-    top = base.agg(max_id(base, base_key).alias("_base"))
-    return (rank_within(requests, [], seq, "_rank")
+    top = base.agg(max_id(base, base_key).alias("_ids_base"))
+    return (rank_within(requests, [], seq, "_ids_rank")
             .crossJoin(F.broadcast(top))
-            .withColumn(out, F.col("_base") + F.col("_rank"))
-            .drop("_rank", "_base"))
+            .withColumn(out, F.col("_ids_base") + F.col("_ids_rank"))
+            .drop("_ids_rank", "_ids_base"))
 
 
 def materialize(df: DataFrame) -> DataFrame:
