@@ -88,6 +88,11 @@ def batch_counts(decided: DataFrame) -> DataFrame:
         F.count_if(~F.col("ok") & ~dup).alias("errors"))
 
 
+def import_batch_counts(lib: Library) -> DataFrame:
+    """Per upload: lines added, duplicates and errors of an import run."""
+    return batch_counts(validate_book_lines(lib))
+
+
 def read_member_csv(spark, path: str, header: bool = True) -> DataFrame:
     """Read an uploaded member CSV with a declared all-text schema; malformed
     lines are kept (PERMISSIVE) and rejected by validation."""

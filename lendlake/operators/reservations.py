@@ -78,8 +78,23 @@ FROM book_reservations WHERE status = 'active'
 
 
 def reservation_expiry_counts(lib: Library, as_of=None) -> DataFrame:
-    """Number of active holds per expiry label."""
-    return reservation_expiry(lib, as_of).groupBy("label").agg(F.count(F.lit(1)).alias("holds"))
+    """Number of active holds per expiry label; all four labels present."""
+    labels = lib.spark.createDataFrame([(x,) for x in ("expired", "expiring", "ok", "no_expiry")],
+                                       "label STRING")
+    counts = reservation_expiry(lib, as_of).groupBy("label").agg(
+        F.count(F.lit(1)).alias("holds"))
+    return (labels.join(counts, "label", "left")
+            .select("label", F.coalesce("holds", F.lit(0)).cast("long").alias("holds")))
+
+
+RESERVATION_EXPIRY_COUNTS_SQL = """
+WITH l(label) AS (VALUES ('expired'), ('expiring'), ('ok'), ('no_expiry')),
+     r AS (SELECT CASE WHEN expiry_date IS NULL THEN 'no_expiry'
+                       WHEN expiry_date - DATE '2024-07-01' <= 0 THEN 'expired'
+                       WHEN expiry_date - DATE '2024-07-01' = 1 THEN 'expiring' ELSE 'ok' END AS label
+           FROM book_reservations WHERE status = 'active')
+SELECT l.label, (SELECT count(*) FROM r WHERE r.label = l.label) AS holds FROM l
+"""
 
 
 def create_reservations(lib: Library, requests: DataFrame, as_of=None,

@@ -129,6 +129,8 @@ table_profile = on_library(quality.table_profile)
 check_constraints = on_library(quality.check_constraints)
 seed_defaults = on_library(quality.seeded_tiers)
 import_book_batches = on_library(imports.import_book_batches)
+import_batch_counts = on_library(imports.import_batch_counts)
+reservation_expiry_counts = on_library(reservations.reservation_expiry_counts)
 monthly_active_borrowers = on_library(estimates.monthly_active_borrowers)
 loan_duration_quantiles = on_library(estimates.loan_duration_quantiles)
 heavy_hitter_books = on_library(estimates.heavy_hitter_books)

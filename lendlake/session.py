@@ -23,3 +23,23 @@ def work_dir(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="lendlake-")
     spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+# Settings the jobs are designed for: adaptive execution (runtime broadcast
+# decisions, partition coalescing and skewed-join splitting) and UTC as the
+# session zone for displaying timestamps.  Results do not depend on the zone.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure(builder):
+    """Apply ``RECOMMENDED_CONF`` to a ``SparkSession.builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
