@@ -277,6 +277,23 @@ def list_reference_data(lib: Library) -> DataFrame:
 LIST_REFERENCE_DATA_SQL = "SELECT * FROM member_tiers"
 
 
+def list_categories(lib: Library) -> DataFrame:
+    """Book categories by name."""
+    return lib.book_categories.orderBy("category_name", "category_id")
+
+
+def list_settings(lib: Library) -> DataFrame:
+    """System settings by key."""
+    return lib.system_settings.orderBy("setting_key", "setting_id")
+
+
+def setting_value(lib: Library, key: str) -> DataFrame:
+    """One row holding the value of one setting key (NULL when absent)."""
+    found = lib.system_settings.filter(F.col("setting_key") == key).agg(
+        F.min_by("setting_value", "setting_id").alias("setting_value"))
+    return found.select(F.lit(key).alias("setting_key"), "setting_value")
+
+
 def category_stats(lib: Library, categories: list[str] | None = None) -> DataFrame:
     """Copies per default category, share of all copies, largest marked."""
     spark = lib.spark

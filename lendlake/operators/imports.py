@@ -93,6 +93,33 @@ def import_batch_counts(lib: Library) -> DataFrame:
     return batch_counts(validate_book_lines(lib))
 
 
+BOOK_CSV_COLUMNS = ["isbn", "title", "author", "genre", "publication_year", "publisher", "pages",
+                    "description"]
+
+
+def read_books_csv(spark, path: str, batch_id: int, header: bool = True) -> DataFrame:
+    """Read an uploaded catalogue CSV as raw import lines.
+
+    Every field is read as text (isbn, title, author, genre,
+    publication_year, then optional publisher, pages, description); lines
+    that do not parse are kept with NULL fields and fail validation.  Lines
+    are numbered in file order as in the file itself (the header, if any, is
+    line 1), so outcomes can point back at the upload.
+    """
+    from lendlake.operators.batch import rank_within
+
+    schema = ", ".join(f"{c} STRING" for c in BOOK_CSV_COLUMNS)
+    raw = (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+           .csv(path)
+           .withColumn("_file", F.input_file_name())
+           .withColumn("_at", F.monotonically_increasing_id()))
+    first = 2 if header else 1
+    numbered = rank_within(raw, ["_file"], "_at", "_line")
+    return numbered.select(F.lit(batch_id).cast("long").alias("batch_id"),
+                           (F.col("_line") + first - 1).cast("int").alias("line_no"),
+                           *BOOK_CSV_COLUMNS)
+
+
 def read_member_csv(spark, path: str, header: bool = True) -> DataFrame:
     """Read an uploaded member CSV with a declared all-text schema; malformed
     lines are kept (PERMISSIVE) and rejected by validation."""

@@ -115,3 +115,43 @@ class Library:
         merged = dict(self._tables)
         merged.update(tables)
         return Library(self.spark, root=self.root, tables=merged)
+
+
+# Column defaults applied when older extracts lack a column.
+COLUMN_DEFAULTS: dict[str, dict[str, object]] = {
+    "members": {"membership_tier": 1, "status": "active"},
+    "messages": {"is_read": False, "message_type": "general", "priority": "normal"},
+    "book_reservations": {"status": "active"},
+    "fines": {"status": "unpaid"},
+    "member_tiers": {"max_books": 3, "loan_period_days": 14, "fine_per_day": "0.50"},
+    "announcements": {"priority": "normal", "status": "active", "target_audience": "all"},
+}
+
+
+def conform_schema(df: DataFrame, name: str) -> DataFrame:
+    """Bring a frame to a table's declared schema.
+
+    Existing columns are kept and converted with ``try_cast`` (a value that
+    does not convert becomes NULL instead of failing the job; blank text
+    becomes NULL for non-text columns); missing columns are added with the
+    table's defaults (for members: tier 1, status 'active') or NULL.
+    Columns the table does not declare are dropped.
+    """
+    from pyspark.sql import functions as F
+
+    spark = df.sparkSession
+    target = spark.createDataFrame([], SCHEMAS[name]).schema
+    defaults = COLUMN_DEFAULTS.get(name, {})
+    cols = []
+    for field in target.fields:
+        t = field.dataType.simpleString()
+        if field.name in df.columns:
+            c = F.col(field.name)
+            if t != "string" and dict(df.dtypes)[field.name] == "string":
+                c = F.when(F.trim(c) != "", c)
+            cols.append(c.try_cast(t).alias(field.name))
+        elif field.name in defaults:
+            cols.append(F.lit(defaults[field.name]).cast(t).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(t).alias(field.name))
+    return df.select(*cols)
