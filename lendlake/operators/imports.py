@@ -97,6 +97,19 @@ BOOK_CSV_COLUMNS = ["isbn", "title", "author", "genre", "publication_year", "pub
                     "description"]
 
 
+def with_file_order(df: DataFrame) -> DataFrame:
+    """Add ``_file`` and ``_order`` (a struct that sorts rows in file order).
+
+    The order combines the byte offset where the row's file split starts
+    (Spark's hidden ``_metadata`` column) with the row's position inside its
+    partition, so rows of a file split over several tasks still sort in
+    file order.
+    """
+    return (df.withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_order", F.struct(F.col("_metadata.file_block_start").alias("start"),
+                                           F.monotonically_increasing_id().alias("at"))))
+
+
 def read_books_csv(spark, path: str, batch_id: int, header: bool = True) -> DataFrame:
     """Read an uploaded catalogue CSV as raw import lines.
 
@@ -109,12 +122,10 @@ def read_books_csv(spark, path: str, batch_id: int, header: bool = True) -> Data
     from lendlake.operators.batch import rank_within
 
     schema = ", ".join(f"{c} STRING" for c in BOOK_CSV_COLUMNS)
-    raw = (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
-           .csv(path)
-           .withColumn("_file", F.input_file_name())
-           .withColumn("_at", F.monotonically_increasing_id()))
+    raw = with_file_order(spark.read.schema(schema).option("header", header)
+                          .option("mode", "PERMISSIVE").csv(path))
     first = 2 if header else 1
-    numbered = rank_within(raw, ["_file"], "_at", "_line")
+    numbered = rank_within(raw, ["_file"], "_order", "_line")
     return numbered.select(F.lit(batch_id).cast("long").alias("batch_id"),
                            (F.col("_line") + first - 1).cast("int").alias("line_no"),
                            *BOOK_CSV_COLUMNS)
@@ -122,9 +133,11 @@ def read_books_csv(spark, path: str, batch_id: int, header: bool = True) -> Data
 
 def read_member_csv(spark, path: str, header: bool = True) -> DataFrame:
     """Read an uploaded member CSV with a declared all-text schema; malformed
-    lines are kept (PERMISSIVE) and rejected by validation."""
-    return (spark.read.schema(MEMBER_CSV_SCHEMA).option("header", header)
-            .option("mode", "PERMISSIVE").option("multiLine", True).csv(path))
+    lines are kept (PERMISSIVE) and rejected by validation.  ``seq`` orders
+    the rows as in the files."""
+    raw = with_file_order(spark.read.schema(MEMBER_CSV_SCHEMA).option("header", header)
+                          .option("mode", "PERMISSIVE").option("multiLine", True).csv(path))
+    return raw.withColumn("seq", F.struct("_file", "_order")).drop("_file", "_order")
 
 
 def import_members(lib: Library, rows: DataFrame, as_of=None) -> DataFrame:
