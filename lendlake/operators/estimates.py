@@ -48,3 +48,9 @@ def heavy_hitter_books(lib: Library, min_share: float = 0.001) -> DataFrame:
     return (per_book.crossJoin(F.broadcast(total))
             .filter(F.col("n") >= F.lit(min_share) * F.col("total"))
             .select("book_id", F.col("n").cast("double").alias("est_loans")))
+
+
+HEAVY_HITTER_BOOKS_SQL = """
+SELECT book_id, CAST(count(*) AS DOUBLE) AS est_loans FROM loans GROUP BY book_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM loans)
+"""

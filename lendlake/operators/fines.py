@@ -101,6 +101,21 @@ def daily_fine_runs(lib: Library, start="2024-06-01", end="2024-07-01") -> DataF
             .select("loan_id", "run_date", "member_id", "days_overdue", "amount"))
 
 
+DAILY_FINE_RUNS_SQL = """
+WITH c AS (SELECT l.loan_id, l.member_id, l.due_date, t.fine_per_day,
+                  greatest(DATE '2024-06-01', l.due_date + 1) AS run_date
+           FROM loans l JOIN members m ON m.member_id = l.member_id
+           JOIN member_tiers t ON t.tier_id = m.membership_tier AND t.fine_per_day IS NOT NULL
+           WHERE l.return_date IS NULL AND l.due_date IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM fines f WHERE f.loan_id = l.loan_id
+                             AND f.fine_type = 'overdue'))
+SELECT loan_id, run_date, member_id, (run_date - due_date) + 0.5 AS days_overdue,
+       round(((run_date - due_date) * 86400 + 43200)::DECIMAL(20,0) * fine_per_day / 86400, 2)
+         ::DECIMAL(10,2) AS amount
+FROM c WHERE run_date <= DATE '2024-07-01'
+"""
+
+
 def _titles_of_loans(lib: Library) -> DataFrame:
     return (lib.loans.select("loan_id", "book_id")
             .join(book_titles(lib.books), "book_id").select("loan_id", "title"))

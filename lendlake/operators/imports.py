@@ -59,6 +59,25 @@ def validate_book_lines(lib: Library, lines: DataFrame | None = None) -> DataFra
     return decided.withColumn("ok", F.col("reason").isNull()).drop("_pre", "_first", "_stored")
 
 
+IMPORT_BOOK_BATCHES_SQL = r"""
+WITH t AS (SELECT DISTINCT batch_id, line_no, trim(isbn) AS isbn, trim(title) AS title,
+                  trim(author) AS author, trim(publication_year) AS y
+           FROM book_imports),
+     p AS (SELECT *, CASE WHEN isbn IS NULL OR isbn = '' THEN 'missing_isbn'
+                          WHEN title IS NULL OR title = '' THEN 'missing_title'
+                          WHEN author IS NULL OR author = '' THEN 'missing_author'
+                          WHEN NOT (y IS NULL OR y = '' OR regexp_full_match(y, '-?[0-9]{1,4}'))
+                            THEN 'bad_year'
+                          WHEN isbn IN (SELECT isbn FROM books) THEN 'duplicate_stored' END AS pre
+           FROM t),
+     v AS (SELECT *, row_number() OVER (PARTITION BY isbn ORDER BY batch_id, line_no) AS k
+           FROM p WHERE pre IS NULL)
+SELECT batch_id, line_no, isbn, true AS ok, NULL AS reason FROM v WHERE k = 1
+UNION ALL SELECT batch_id, line_no, isbn, false, 'duplicate_in_run' FROM v WHERE k > 1
+UNION ALL SELECT batch_id, line_no, isbn, false, pre FROM p WHERE pre IS NOT NULL
+"""
+
+
 def import_book_batches(lib: Library) -> DataFrame:
     """Per-line outcomes of importing the uploaded catalogue lines."""
     return validate_book_lines(lib).select("batch_id", "line_no", "isbn", "ok", "reason")

@@ -267,6 +267,28 @@ def member_full_details(lib: Library, as_of=None, n: int = 5) -> DataFrame:
                     F.coalesce("recent", empty).alias("recent")))
 
 
+MEMBER_FULL_DETAILS_SQL = """
+WITH lc AS (SELECT member_id, count(*) AS total_loans,
+                   count(*) FILTER (WHERE return_date IS NULL) AS open_loans,
+                   count(*) FILTER (WHERE return_date IS NULL AND due_date < DATE '2024-07-01') AS overdue_loans
+            FROM loans GROUP BY member_id),
+     fs AS (SELECT member_id, sum(amount) FILTER (WHERE status = 'unpaid') AS unpaid FROM fines
+            GROUP BY member_id),
+     rc AS (SELECT member_id, list({'title': title, 'loan_date': loan_date} ORDER BY rn) AS recent
+            FROM (SELECT l.member_id, b.title, l.loan_date,
+                         row_number() OVER (PARTITION BY l.member_id
+                                            ORDER BY l.loan_date DESC NULLS LAST, l.loan_id) AS rn
+                  FROM loans l JOIN books b ON b.isbn = l.book_id)
+            WHERE rn <= 5 GROUP BY member_id)
+SELECT m.member_id, m.name, m.contact_info, m.registration_date, m.status,
+       COALESCE(lc.open_loans, 0) AS open_loans, COALESCE(lc.overdue_loans, 0) AS overdue_loans,
+       COALESCE(fs.unpaid, 0)::DECIMAL(20,2) AS unpaid_amount,
+       COALESCE(lc.total_loans, 0) AS total_borrowed, COALESCE(rc.recent, []) AS recent
+FROM members m LEFT JOIN lc ON lc.member_id = m.member_id
+LEFT JOIN fs ON fs.member_id = m.member_id LEFT JOIN rc ON rc.member_id = m.member_id
+"""
+
+
 def member_dashboard(lib: Library, as_of=None, n: int = 5) -> DataFrame:
     """Per-member dashboard: counts of open, overdue and recent-return loans,
     the latest loans, returns, librarian replies and return notices (each at

@@ -57,6 +57,9 @@ def unique_audit_rows(events: DataFrame, max_lateness: str = MAX_LATENESS) -> Da
             .dropDuplicates(["log_id", "timestamp"]))
 
 
+INGEST_AUDIT_STREAM_SQL = "SELECT DISTINCT * FROM audit_logs"
+
+
 def start_audit_ingest(spark: SparkSession, path: str, state_dir: str,
                        max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start the ingestion stream into ``state_dir/table`` (an append-only
@@ -102,6 +105,12 @@ def audit_activity_stream(spark: SparkSession, path: str,
                                                     ACTIVITY_SCHEMA)
 
 
+AUDIT_ACTIVITY_STREAM_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, timestamp) AS hour_start, user_id,
+       count(DISTINCT log_id) AS events
+FROM audit_logs WHERE timestamp IS NOT NULL GROUP BY ALL
+"""
+
 VOLUME_SCHEMA = ("day DATE, message_type STRING, priority STRING, messages BIGINT, "
                  "unread BIGINT")
 
@@ -131,6 +140,12 @@ def message_volume_stream(spark: SparkSession, path: str,
         spark, ["day", "message_type", "priority"], VOLUME_SCHEMA)
 
 
+MESSAGE_VOLUME_STREAM_SQL = """
+SELECT CAST(time_bucket(INTERVAL 1 DAY, sent_date) AS DATE) AS day, message_type, priority,
+       count(*) AS messages, count(*) FILTER (WHERE is_read = false) AS unread
+FROM messages WHERE sent_date IS NOT NULL GROUP BY ALL
+"""
+
 BADGE_SCHEMA = "to_user_id BIGINT, unread BIGINT, total BIGINT"
 
 
@@ -146,6 +161,12 @@ def start_unread_badges(spark: SparkSession, path: str, state_dir: str,
             .trigger(availableNow=True).start())
 
 
+UNREAD_BADGE_STREAM_SQL = """
+SELECT to_user_id, count(*) FILTER (WHERE is_read = false) AS unread, count(*) AS total
+FROM messages WHERE to_user_id IS NOT NULL GROUP BY to_user_id
+"""
+
+
 def unread_badge_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Each recipient's unread and total direct-message counts."""
     state = _state_dir(spark, "unread_badges", state_dir)

@@ -27,6 +27,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=True)
     if isinstance(v, float):
         return round(v, 6) if not math.isnan(v) else "nan"
     if isinstance(v, decimal.Decimal):
@@ -49,8 +51,7 @@ def _key(row):
 def rows_of_spark(df) -> list[tuple]:
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x)
-                         for x in r))
+        out.append(tuple(_norm(x) for x in r))
     return sorted(out, key=_key)
 
 
