@@ -69,11 +69,6 @@ def days_since(date_col: Column, as_of: AsOf) -> Column:
     return F.lit(as_of.epoch_days) - F.unix_date(date_col).cast("double")
 
 
-def seconds_since(date_col: Column, as_of: AsOf) -> Column:
-    """Whole seconds from 00:00 UTC of ``date_col`` to ``as_of``, as a long."""
-    return F.lit(as_of.epoch_seconds) - F.unix_date(date_col).cast("long") * SECONDS_PER_DAY
-
-
 def utc_date(ts_col: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts_col) / SECONDS_PER_DAY).cast("int"))

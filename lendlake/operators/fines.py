@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.clock import SECONDS_PER_DAY, AsOf, days_since, seconds_since
+from lendlake.functions.clock import SECONDS_PER_DAY, AsOf
 from lendlake.operators.batch import assign_ids, bounded_broadcast
 from lendlake.operators.common import book_titles, member_names
 from lendlake.sources.tables import Library

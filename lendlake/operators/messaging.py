@@ -204,11 +204,6 @@ WHERE a.status = 'active' AND (a.expiry_date IS NULL OR a.expiry_date >= DATE '2
 """
 
 
-def distinct_audit(lib: Library) -> DataFrame:
-    """The audit log with re-shipped copies (same log_id) counted once."""
-    return lib.audit_logs.dropDuplicates(["log_id"])
-
-
 def search_audit(lib: Library, limit: int = 100, user_id: int | None = None,
                  action: str | None = "returned") -> DataFrame:
     """Latest audit entries, optionally for one user or matching an action
