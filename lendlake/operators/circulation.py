@@ -303,6 +303,13 @@ WHERE l.return_date IS NULL
 """
 
 
+DATE_RANGE_REPORT_SQL = """
+SELECT b.title AS item, 'Borrowed by ' || m.name AS details, l.loan_date AS date,
+       CASE WHEN l.return_date IS NULL THEN 'Active' ELSE 'Returned' END AS status
+FROM loans l JOIN books b ON b.isbn = l.book_id JOIN members m ON m.member_id = l.member_id
+"""
+
+
 def date_range_report(lib: Library, report_type: str = "loans", start=None,
                       end=None) -> DataFrame:
     """A custom report as (item, details, date, status) rows between optional

@@ -334,6 +334,21 @@ def member_dashboard(lib: Library, as_of=None, n: int = 5) -> DataFrame:
                     "return_notices"))
 
 
+# States the dashboard's counts; its bounded lists are checked separately.
+MEMBER_DASHBOARD_SQL = """
+SELECT m.member_id, m.name,
+       (SELECT count(*) FROM loans l WHERE l.member_id = m.member_id AND l.return_date IS NULL)
+         AS active_loans,
+       (SELECT count(*) FROM loans l WHERE l.member_id = m.member_id AND l.return_date IS NULL
+          AND l.due_date < DATE '2024-07-01') AS overdue_loans,
+       least(5, (SELECT count(*) FROM loans l JOIN books b ON b.isbn = l.book_id
+                 WHERE l.member_id = m.member_id AND l.return_date IS NOT NULL))
+         AS recent_return_count,
+       (SELECT count(*) FROM books WHERE availability_status = 'Available') AS available_books
+FROM members m
+"""
+
+
 def dashboard_stats(lib: Library, as_of=None, days: int = 30) -> DataFrame:
     """Nine library-wide counts; one aggregate per table, joined as single rows."""
     a = AsOf.of(as_of)

@@ -26,9 +26,12 @@ def work_dir(spark: SparkSession) -> str:
 
 
 # Settings the jobs are designed for: adaptive execution (runtime broadcast
-# decisions, partition coalescing and skewed-join splitting) and UTC as the
+# decisions, partition coalescing and skewed-join splitting), Parquet
+# aggregate pushdown (the stored maximum id read from file footers when new
+# ids are allocated), the RocksDB state store for streams, and UTC as the
 # session zone for displaying timestamps.  Results do not depend on the zone.
 RECOMMENDED_CONF = {
+    "spark.sql.parquet.aggregatePushdown": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -24,10 +24,13 @@ from lendlake.sources.tables import SCHEMAS, table_path
 from lendlake.streaming.sinks import ChangelogSink
 
 MAX_LATENESS = "14 days"
+# Upper bound on new files per micro-batch, so a large backlog is taken in
+# several bounded batches rather than one.
+FILES_PER_TRIGGER = 1000
 
 
 def read_stream(spark: SparkSession, path: str, table: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A library table as a stream of its files, in file order.  A table
     stored as one file is streamed from its folder, filtered to that file."""
     reader = spark.readStream.schema(SCHEMAS[table])
@@ -61,7 +64,8 @@ INGEST_AUDIT_STREAM_SQL = "SELECT DISTINCT * FROM audit_logs"
 
 
 def start_audit_ingest(spark: SparkSession, path: str, state_dir: str,
-                       max_files_per_trigger: int | None = None, available_now: bool = True):
+                       max_files_per_trigger: int | None = FILES_PER_TRIGGER,
+                       available_now: bool = True):
     """Start the ingestion stream into ``state_dir/table`` (an append-only
     Parquet table whose commit log makes each micro-batch exactly-once)."""
     rows = unique_audit_rows(read_stream(spark, path, "audit_logs", max_files_per_trigger))
@@ -82,7 +86,7 @@ ACTIVITY_SCHEMA = "hour_start TIMESTAMP, user_id BIGINT, events BIGINT"
 
 
 def start_audit_activity(spark: SparkSession, path: str, state_dir: str,
-                         max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                          max_lateness: str = MAX_LATENESS):
     rows = unique_audit_rows(read_stream(spark, path, "audit_logs", max_files_per_trigger),
                              max_lateness)
@@ -116,7 +120,7 @@ VOLUME_SCHEMA = ("day DATE, message_type STRING, priority STRING, messages BIGIN
 
 
 def start_message_volume(spark: SparkSession, path: str, state_dir: str,
-                         max_files_per_trigger: int | None = None,
+                         max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                          max_lateness: str = MAX_LATENESS):
     msgs = read_stream(spark, path, "messages", max_files_per_trigger)
     daily = (msgs.withWatermark("sent_date", max_lateness)
@@ -150,7 +154,7 @@ BADGE_SCHEMA = "to_user_id BIGINT, unread BIGINT, total BIGINT"
 
 
 def start_unread_badges(spark: SparkSession, path: str, state_dir: str,
-                        max_files_per_trigger: int | None = None):
+                        max_files_per_trigger: int | None = FILES_PER_TRIGGER):
     msgs = read_stream(spark, path, "messages", max_files_per_trigger)
     badges = (msgs.filter(F.col("to_user_id").isNotNull()).groupBy("to_user_id")
               .agg(F.count_if(F.col("is_read") == F.lit(False)).alias("unread"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.sources.store import _Fs
@@ -49,5 +49,10 @@ class ChangelogSink:
         changes = (spark.read.option("basePath", self.root).parquet(*paths)
                    .withColumn("_batch", F.col("batch").cast("long")))
         cols = [c.split(" ")[0] for c in schema.split(", ")]
-        newest = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("_batch")))
-        return (changes.withColumn("_n", newest).filter("_n = 1").select(*cols))
+        values = [c for c in cols if c not in keys]
+        # max_by combines map-side, so a key changed in many batches is
+        # reduced per task before the shuffle.
+        latest = changes.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), "_batch").alias("_v"))
+        return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{v}").alias(v)
+                                                          for v in values]).select(*cols)
