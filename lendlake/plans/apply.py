@@ -14,7 +14,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from lendlake.operators import fines, quality
+from pyspark.sql import functions as F
+
+from lendlake.functions.clock import AsOf
+from lendlake.operators import audit, fines, imports, quality, text
 from lendlake.operators.lending import BatchResult
 from lendlake.sources.files import snapshot_tables
 from lendlake.sources.store import TableStore
@@ -54,12 +57,107 @@ def assess_and_publish(store: TableStore, as_of=None) -> int:
 
 
 def purge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:
-    """Snapshot all tables, then drop orphan messages and fines."""
+    """Snapshot all tables, then drop orphan messages and fines; the deleted
+    rows and their counts per table are kept with the new version."""
     lib = store.library()
     snapshot_tables(lib, snapshot_root, snapshot_name)
     deleted, kept_msgs, kept_fines = quality.purge_orphans(lib)
     return store.publish({"messages": kept_msgs, "fines": kept_fines,
-                          "outcomes_purge_orphans": deleted}, note="purge_orphans")
+                          "outcomes_purge_orphans": deleted,
+                          "counts_purge_orphans": quality.deleted_counts(
+                              deleted, ["messages", "fines"])}, note="purge_orphans")
+
+
+def retain_and_publish(store: TableStore, allow: DataFrame, snapshot_root: str,
+                       snapshot_name: str) -> int:
+    """Snapshot all tables, then keep only allow-listed members and the
+    loans of members that remain (or were never known)."""
+    lib = store.library()
+    snapshot_tables(lib, snapshot_root, snapshot_name)
+    counts, members, loans = quality.retain_members(lib, allow)
+    return store.publish({"members": members, "loans": loans,
+                          "counts_retain_members": counts}, note="retain_members")
+
+
+def expire_and_publish(store: TableStore, as_of=None, days: int = 90) -> int:
+    """Rewrite the audit log without rows older than ``days`` days."""
+    lib = store.library()
+    return store.publish({"audit_logs": audit.expired_log(lib, as_of, days)},
+                         note="expire_audit")
+
+
+def pay_and_publish(store: TableStore, requests: DataFrame, as_of=None) -> int:
+    """Mark requested fines paid and append one audit row per paid fine."""
+    lib = store.library()
+    outcomes, new_fines = fines.pay_fines(lib, requests, as_of)
+    paid = outcomes.filter("ok")
+    events = paid.select(
+        F.col("fine_id").alias("seq"), F.lit(None).cast("long").alias("user_id"),
+        F.lit("PAY_FINE").alias("action"), F.lit("Fines").alias("table_name"),
+        F.col("fine_id").cast("string").alias("record_id"),
+        F.lit(None).cast("string").alias("old_values"),
+        audit.to_json_or_null(F.struct(F.lit("paid").alias("status"),
+                                       F.date_format("paid_date", "yyyy-MM-dd")
+                                       .alias("paid_date"))).alias("new_values"))
+    rows = audit.audit_rows(lib, events, as_of)
+    return store.publish({"fines": new_fines,
+                          "audit_logs": lib.audit_logs.unionByName(rows),
+                          "outcomes_pay_fines": outcomes}, note="pay_fines")
+
+
+OUTBOX = "reminder_outbox"
+
+
+def write_reminder_outbox(store: TableStore, as_of=None, days_ahead: int = 3) -> int:
+    """Add the reminders due at ``as_of`` to the outbox table.
+
+    Rows are keyed by (run_date, loan_id); a run for a date already written
+    adds nothing, so re-running after a failure never queues a reminder
+    twice.  Delivery reads the outbox outside Spark.  Per-kind counts of the
+    run are kept with the version.
+    """
+    lib = store.library()
+    a = AsOf.of(as_of)
+    new = text.reminder_outbox(lib, a, days_ahead).withColumn("run_date", a.today_col())
+    tables = store.manifest()
+    if OUTBOX in tables:
+        existing = store.read(OUTBOX)
+        new = new.join(existing.select("run_date", "loan_id"), ["run_date", "loan_id"],
+                       "left_anti")
+        outbox = existing.unionByName(new)
+    else:
+        outbox = new
+    return store.publish({OUTBOX: outbox,
+                          "counts_reminder_outbox": text.reminder_summary(lib, a, days_ahead)},
+                         note="reminder_outbox")
+
+
+def import_and_publish(store: TableStore) -> int:
+    """Import the catalogue lines not decided by an earlier run.
+
+    Accepted lines are appended to books; rejected lines go to the
+    quarantine table with their reason; every decided line is recorded in
+    the import outcomes, which is how a later run skips it, so running again
+    on the same lines adds nothing.  Per-batch counts are kept too.
+    """
+    lib = store.library()
+    tables = store.manifest()
+    lines = lib.book_imports
+    if "import_outcomes" in tables:
+        done = store.read("import_outcomes").select("batch_id", "line_no")
+        lines = lines.join(done, ["batch_id", "line_no"], "left_anti")
+    decided = imports.validate_book_lines(lib, lines)
+    outcomes = decided.select("batch_id", "line_no", "isbn", "ok", "reason")
+    quarantine = imports.quarantined_lines(lib.replace(book_imports=lines), decided)
+    if "import_outcomes" in tables:
+        outcomes = store.read("import_outcomes").unionByName(outcomes)
+        quarantine = store.read("book_import_quarantine").unionByName(quarantine)
+    return store.publish({
+        "books": lib.books.unionByName(imports.accepted_books(decided)),
+        "import_outcomes": outcomes,
+        "book_import_quarantine": quarantine,
+        "import_counts": imports.batch_counts(decided),
+    }, note="import_book_batches")
 
 
 def seed_and_publish(store: TableStore, as_of=None) -> int:

@@ -97,3 +97,63 @@ def test_new_fine_rows_fit_the_fines_table(spark):
     new = rows(fines.new_fine_rows(fines.assess_overdue_fines(lib)))
     assert [(r["fine_id"], r["amount"], r["status"]) for r in new] == [
         (42, decimal.Decimal("3.05"), "unpaid")]
+
+
+def _store(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.initialise_from(data_dir("sf0.001"))
+    return store
+
+
+def test_reminder_outbox_rerun_adds_nothing(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    apply.write_reminder_outbox(store, "2024-07-01 12:00:00")
+    first = store.read("reminder_outbox").count()
+    assert first == circulation.overdue_loans(store.library()).count() + \
+        circulation.loans_due_soon(store.library()).count()
+    apply.write_reminder_outbox(store, "2024-07-01 12:00:00")
+    assert store.read("reminder_outbox").count() == first
+    apply.write_reminder_outbox(store, "2024-07-02 12:00:00")
+    assert store.read("reminder_outbox").count() > first
+
+
+def test_import_rerun_accepts_nothing_new(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    books_before = store.library().books.count()
+    apply.import_and_publish(store)
+    accepted = store.read("import_outcomes").filter("ok").count()
+    lines = store.library().book_imports.dropDuplicates(["batch_id", "line_no"]).count()
+    assert store.read("import_outcomes").count() == lines
+    assert store.library().books.count() == books_before + accepted
+    assert store.read("book_import_quarantine").select("batch_id", "line_no").distinct().count() \
+        == lines - accepted
+    apply.import_and_publish(store)
+    assert store.library().books.count() == books_before + accepted
+    assert store.read("import_outcomes").count() == lines
+
+
+def test_destructive_jobs_snapshot_first(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    lib = store.library()
+    allow = lib.users.filter("user_type = 'student'").select("member_id")
+    apply.retain_and_publish(store, allow, str(tmp_path / "snaps"), "before-retain")
+    assert files.is_complete_snapshot(spark, str(tmp_path / "snaps" / "before-retain"))
+    counts = {r["table_name"]: r["deleted"] for r in rows(store.read("counts_retain_members"))}
+    assert store.library().members.count() == lib.members.count() - counts["members"]
+    apply.expire_and_publish(store, "2024-07-01 12:00:00")
+    oldest = store.library().audit_logs.agg({"timestamp": "min"}).first()[0]
+    assert oldest is None or oldest.isoformat() >= "2024-04-02"
+
+
+def test_pay_and_publish_audits_each_payment(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    lib = store.library()
+    req = lib.fines.filter("status = 'unpaid'").select("fine_id").limit(3)
+    ids = {r["fine_id"] for r in req.collect()}
+    req = spark.createDataFrame([(i,) for i in ids], "fine_id BIGINT")
+    before = lib.audit_logs.count()
+    apply.pay_and_publish(store, req, "2024-07-01 12:00:00")
+    after = store.library()
+    paid = {r["fine_id"]: r for r in rows(after.fines.filter(after.fines.fine_id.isin(list(ids))))}
+    assert all(r["status"] == "paid" and r["paid_date"] == D("2024-07-01") for r in paid.values())
+    assert after.audit_logs.count() == before + len(ids)
