@@ -113,6 +113,14 @@ FROM loans l JOIN books b ON b.isbn = l.book_id
 """
 
 
+def member_loans(lib: Library, member_id: int | None = None, as_of=None) -> DataFrame:
+    """A member's (or every member's) loans with title and an overdue flag,
+    newest first."""
+    return (borrowing_history(lib, as_of, member_id=member_id)
+            .select("loan_id", "member_id", "title", "author", "loan_date", "due_date",
+                    "return_date", "is_overdue"))
+
+
 def renewal_status(lib: Library, as_of=None, renewal_cap: int = 3) -> DataFrame:
     """Open loans: whole days until due (toward zero), renewability, status."""
     a = AsOf.of(as_of)

@@ -30,9 +30,10 @@ def _sender_names(lib: Library) -> DataFrame:
 
 
 def user_inbox(lib: Library, user_type: str = "librarian", message_type: str | None = None,
-               unread_only: bool = False) -> DataFrame:
+               unread_only: bool = False, limit: int | None = None) -> DataFrame:
     """Inboxes of every user of ``user_type``: messages sent to the user or
-    to its type, each once, with the sender's name, newest first."""
+    to its type, each once, with the sender's name, newest first; with
+    ``limit``, only each user's latest ``limit`` messages."""
     users = lib.users.filter(F.col("user_type") == user_type).select("user_id", "user_type")
     msgs = lib.messages
     if message_type is not None:
@@ -47,8 +48,11 @@ def user_inbox(lib: Library, user_type: str = "librarian", message_type: str | N
     # A message addressed both to the user and to its role is kept once.
     by_role = by_role.filter(F.col("to_user_id").isNull() | (F.col("to_user_id") != F.col("user_id")))
     by_role = by_role.select("user_id", *msgs.columns)
-    return (direct.unionByName(by_role)
-            .join(_sender_names(lib), "from_user_id", "left")
+    inbox = direct.unionByName(by_role)
+    if limit is not None:
+        inbox = top_per(inbox, "user_id", [F.desc("sent_date"), F.asc("message_id")],
+                        limit).drop("rank")
+    return (inbox.join(_sender_names(lib), "from_user_id", "left")
             .select("user_id", "message_id", "sender_name", "subject", "sent_date", "is_read",
                     "message_type", "priority")
             .orderBy(F.desc("sent_date"), "user_id", "message_id"))

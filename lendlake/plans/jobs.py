@@ -65,6 +65,7 @@ active_loans = on_library(circulation.active_loans)
 overdue_loans = on_library(circulation.overdue_loans)
 loans_due_soon = on_library(circulation.loans_due_soon)
 borrowing_history = on_library(circulation.borrowing_history)
+member_loans = on_library(circulation.member_loans)
 renewal_status = on_library(circulation.renewal_status)
 member_recent_returns = on_library(circulation.member_recent_returns)
 recent_returns = on_library(circulation.recent_returns)

@@ -237,3 +237,14 @@ def test_empty_tables_give_zeros(spark):
     assert rows(text.reminder_summary(lib), ["kind"]) == [
         {"kind": "due_soon", "found": 0, "deliverable": 0, "no_address": 0},
         {"kind": "overdue", "found": 0, "deliverable": 0, "no_address": 0}]
+
+
+def test_member_loans_and_inbox_limit(spark, lib):
+    mine = rows(circulation.member_loans(lib, member_id=1, as_of=AS_OF), ["loan_id"])
+    assert [(r["loan_id"], r["is_overdue"]) for r in mine] == [(1, False), (2, True)]
+    users = [{"user_id": 1, "username": "lib", "user_type": "librarian", "name": "L"}]
+    msgs = [{"message_id": i, "to_user_id": 1, "sent_date": T(f"2024-06-0{i} 10:00:00")}
+            for i in range(1, 6)]
+    box = library(spark, users=users, messages=msgs)
+    latest = rows(messaging.user_inbox(box, limit=2), ["message_id"])
+    assert [r["message_id"] for r in latest] == [4, 5]
