@@ -48,17 +48,24 @@ def add_members(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
 
 def register_users(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
     """Register logins (requests: seq, username, name, email, user_type,
-    self_registered).  A username already stored or taken by an earlier
+    self_registered).  A blank username or name is refused
+    'missing_fields'; a username already stored or taken by an earlier
     request is refused 'username_taken'.  Self-registered students also get
     a new member (contact = e-mail) linked to the login; logins created by
     staff get none."""
     a = AsOf.of(as_of)
     taken = lib.users.select("username").distinct().withColumn("_taken", F.lit(True))
-    r = requests.join(taken, "username", "left")
-    r = first_per_key(r, ["username"])
+    blank = (F.coalesce(strip_ws(F.col("username")) == "", F.lit(True))
+             | F.coalesce(strip_ws(F.col("name")) == "", F.lit(True)))
+    r = requests.withColumn("_blank", blank)
+    valid = first_per_key(r.filter(~F.col("_blank")).join(taken, "username", "left"),
+                          ["username"])
     ok = F.col("_taken").isNull() & F.col("is_first")
-    decided = materialize(r.withColumn("ok", ok).withColumn(
-        "reason", F.when(~ok, "username_taken")))
+    decided = materialize(
+        valid.withColumn("ok", ok).withColumn("reason", F.when(~ok, "username_taken"))
+        .drop("_taken", "is_first")
+        .unionByName(r.filter("_blank").withColumn("ok", F.lit(False))
+                     .withColumn("reason", F.lit("missing_fields"))))
     accepted = assign_ids(decided.filter("ok"), "seq", lib.users, "user_id", "user_id")
     accepted = materialize(accepted)
     linked = accepted.filter(F.col("self_registered") & (F.col("user_type") == "student"))

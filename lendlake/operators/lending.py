@@ -53,8 +53,7 @@ def checkout_books(lib: Library, requests: DataFrame, as_of=None, loan_days: int
     a = AsOf.of(as_of)
     books = lib.books.select("isbn", F.col("availability_status").alias("_status"))
     members = lib.members.select("member_id").distinct().withColumn("_member", F.lit(True))
-    r = (requests.join(books, "isbn", "left").join(members, "member_id", "left")
-         .withColumn("_book", F.col("_status").isNotNull() | F.lit(False)))
+    r = requests.join(books, "isbn", "left").join(members, "member_id", "left")
     book_seen = lib.books.select("isbn").distinct().withColumn("_known", F.lit(True))
     r = r.join(book_seen, "isbn", "left")
     pre = (F.when(F.col("_known").isNull(), "book_not_found")

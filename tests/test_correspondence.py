@@ -103,7 +103,8 @@ def test_register_users_rejects_taken_names_and_links_members(spark, lib):
         [(1, "ann", "Ann C", "c@example.org", "student", True),
          (2, "zed", "Zed", "z@example.org", "student", True),
          (3, "zed", "Zed Two", "z2@example.org", "student", True),
-         (4, "staff", "Staff", None, "librarian", False)],
+         (4, "staff", "Staff", None, "librarian", False),
+         (5, "  ", "Blank", None, "student", True)],
         "seq BIGINT, username STRING, name STRING, email STRING, user_type STRING, "
         "self_registered BOOLEAN")
     res = accounts.register_users(lib, req, AS_OF)
@@ -112,6 +113,7 @@ def test_register_users_rejects_taken_names_and_links_members(spark, lib):
     assert (out[3]["ok"], out[3]["reason"]) == (False, "username_taken")
     assert (out[2]["user_id"], out[2]["member_id"]) == (12, 201)
     assert (out[4]["user_id"], out[4]["member_id"]) == (13, None)
+    assert (out[5]["ok"], out[5]["reason"]) == (False, "missing_fields")
     new_member = rows(res.appended["members"])[0]
     assert (new_member["name"], new_member["contact_info"], new_member["status"]) == (
         "Zed", "z@example.org", "active")
