@@ -39,6 +39,14 @@ def is_complete_snapshot(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder.rstrip('/')}/{SNAPSHOT_MARKER}")
 
 
+def read_snapshot(spark: SparkSession, dest_root: str, name: str) -> Library:
+    """The tables of a completed snapshot; an unfinished one is refused."""
+    folder = f"{dest_root.rstrip('/')}/{name}"
+    if not is_complete_snapshot(spark, folder):
+        raise FileNotFoundError(f"no completed snapshot at {folder}")
+    return Library.read(spark, folder)
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a report as a CSV folder with a header line.  Text with commas,
     quotes or line breaks is quoted so that reading it back with

@@ -67,6 +67,11 @@ def test_snapshot_refuses_existing_name(spark, tmp_path):
     assert files.is_complete_snapshot(spark, str(tmp_path / "s1"))
     with pytest.raises(FileExistsError):
         files.snapshot_tables(lib, str(tmp_path), "s1", tables=("books",))
+    assert files.read_snapshot(spark, str(tmp_path), "s1").books.count() == lib.books.count()
+    # A folder without the completion marker is not a snapshot.
+    lib.books.write.parquet(str(tmp_path / "half" / "books.parquet"))
+    with pytest.raises(FileNotFoundError):
+        files.read_snapshot(spark, str(tmp_path), "half")
 
 
 def test_csv_export_round_trip(spark, tmp_path):
