@@ -132,6 +132,26 @@ def write_reminder_outbox(store: TableStore, as_of=None, days_ahead: int = 3) ->
                          note="reminder_outbox")
 
 
+def import_members_and_publish(store: TableStore, csv_path: str, as_of=None) -> int:
+    """Import an uploaded member CSV: accepted rows are appended to members
+    and every row's outcome is kept with the new version."""
+    lib = store.library()
+    decided = imports.import_members(lib, imports.read_member_csv(lib.spark, csv_path), as_of)
+    return store.publish({
+        "members": lib.members.unionByName(imports.new_member_rows(decided)),
+        "outcomes_import_members": decided.select(
+            F.col("seq._file").alias("file"), F.col("seq._order.start").alias("split_start"),
+            F.col("seq._order.at").alias("position"), "ok", "reason", "member_id"),
+    }, note="import_members_csv")
+
+
+def daily_run(store: TableStore, as_of=None, days_ahead: int = 3) -> list[int]:
+    """The library's daily maintenance, each step published on its own:
+    assess overdue fines, then queue reminders.  Every step is idempotent
+    for one ``as_of``, so a failed day is simply run again."""
+    return [assess_and_publish(store, as_of), write_reminder_outbox(store, as_of, days_ahead)]
+
+
 def import_and_publish(store: TableStore) -> int:
     """Import the catalogue lines not decided by an earlier run.
 

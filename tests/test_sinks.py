@@ -162,3 +162,32 @@ def test_pay_and_publish_audits_each_payment(spark, tmp_path):
     paid = {r["fine_id"]: r for r in rows(after.fines.filter(after.fines.fine_id.isin(list(ids))))}
     assert all(r["status"] == "paid" and r["paid_date"] == D("2024-07-01") for r in paid.values())
     assert after.audit_logs.count() == before + len(ids)
+
+
+def test_daily_run_is_idempotent(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    apply.daily_run(store, "2024-07-01 12:00:00")
+    fines_after, outbox_after = store.library().fines.count(), store.read("reminder_outbox").count()
+    apply.daily_run(store, "2024-07-01 12:00:00")
+    assert store.library().fines.count() == fines_after
+    assert store.read("reminder_outbox").count() == outbox_after
+
+
+def test_member_csv_import_publishes_new_members(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    path = tmp_path / "members.csv"
+    # A made-up upload: one new member, one stored contact, one missing name.
+    stored = store.library().members.filter("contact_info LIKE '%@%'").first()["contact_info"]
+    path.write_text("name,contact_info,address,date_of_birth,membership_tier\n"
+                    "New Person,new.person@example.org,,2001-02-03,2\n"
+                    f"Someone,{stored},,,\n"
+                    ",x@example.org,,,\n")
+    before = store.library().members.count()
+    apply.import_members_and_publish(store, str(path), "2024-07-01 12:00:00")
+    out = rows(store.read("outcomes_import_members"), ["position"])
+    assert [(r["ok"], r["reason"]) for r in out] == [
+        (True, None), (False, "duplicate_contact"), (False, "missing_name")]
+    new = store.library().members.filter("contact_info = 'new.person@example.org'").first()
+    assert (new["membership_tier"], new["date_of_birth"], new["status"]) == (
+        2, D("2001-02-03"), "active")
+    assert store.library().members.count() == before + 1
