@@ -2,8 +2,9 @@
 
 Each job has the signature ``job(spark, path, **params) -> DataFrame``: it
 binds the library folder at ``path`` (one Parquet dataset per table) and
-returns the operator's lazy result.  Nothing runs until the caller acts on
-the DataFrame.
+returns the operator's result.  Reports are lazy until the caller acts on
+the DataFrame; jobs that write (snapshots, exports, streams) and batch jobs
+that write their decided requests once do that work when called.
 """
 
 from __future__ import annotations

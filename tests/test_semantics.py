@@ -248,3 +248,34 @@ def test_member_loans_and_inbox_limit(spark, lib):
     box = library(spark, users=users, messages=msgs)
     latest = rows(messaging.user_inbox(box, limit=2), ["message_id"])
     assert [r["message_id"] for r in latest] == [4, 5]
+
+
+def test_optional_filters(spark, books, lib):
+    title_author = {r["isbn"] for r in rows(catalog.search_books(
+        library(spark, books=books), term="fiction", fields=("title", "author")))}
+    assert title_author == set()
+    only_available = {r["isbn"] for r in rows(catalog.search_books(
+        library(spark, books=books), term="", available_only=True))}
+    assert only_available == {"1"}
+    assert catalog.available_books(library(spark, books=books), limit=0).count() == 0
+    users = [{"user_id": 1, "username": "ash", "user_type": "librarian", "name": "Ash"},
+             {"user_id": 2, "username": "b", "user_type": "student", "name": "Nash",
+              "email": None},
+             {"user_id": 3, "username": "c", "user_type": "student", "name": "C",
+              "email": "ASHLEY@example.org"}]
+    dl = library(spark, users=users)
+    assert {r["user_id"] for r in rows(members.user_directory(dl))} == {1, 2, 3}
+    assert {r["user_id"] for r in rows(members.user_directory(
+        dl, exclude_user_id=2, user_type="student"))} == {3}
+    assert {r["user_id"] for r in rows(members.user_directory(dl, text=None))} == {1, 2, 3}
+
+
+@pytest.mark.parametrize("kind,expected", [
+    ("loans", {("Dune", "Borrowed by Bob", "2024-06-18", "Active")}),
+    ("members", {("Ann", "Tel 555; mail: ann@example.org", "2024-06-20", "active")}),
+    ("books", set()),
+])
+def test_date_range_report(lib, kind, expected):
+    got = {(r["item"], r["details"], str(r["date"]), r["status"]) for r in rows(
+        circulation.date_range_report(lib, kind, start="2024-06-18", end="2024-06-30"))}
+    assert got == expected
