@@ -79,3 +79,23 @@ def test_ingest_and_activity_survive_restart(spark, tmp_path):
     result = streams.ChangelogSink(f"{act}/changes").latest(
         spark, ["hour_start", "user_id"], streams.ACTIVITY_SCHEMA)
     assert_same(result, duck(src), ACTIVITY_SQL)
+
+
+def test_message_streams_survive_restart(spark, tmp_path):
+    src = data_dir("sf0.01")
+    _split_table(src, str(tmp_path / "lib"), "messages", 3)
+    lib = str(tmp_path / "lib")
+    vol = str(tmp_path / "volume")
+    _stop_after_first_batch(streams.start_message_volume(spark, lib, vol, max_files_per_trigger=1))
+    streams.start_message_volume(spark, lib, vol, max_files_per_trigger=1).awaitTermination()
+    result = streams.ChangelogSink(f"{vol}/changes").latest(
+        spark, ["day", "message_type", "priority"], streams.VOLUME_SCHEMA)
+    assert_same(result, duck(src), VOLUME_SQL)
+
+    badges = str(tmp_path / "badges")
+    _stop_after_first_batch(streams.start_unread_badges(spark, lib, badges,
+                                                        max_files_per_trigger=1))
+    streams.start_unread_badges(spark, lib, badges, max_files_per_trigger=1).awaitTermination()
+    result = streams.ChangelogSink(f"{badges}/changes").latest(spark, ["to_user_id"],
+                                                               streams.BADGE_SCHEMA)
+    assert_same(result, duck(src), BADGE_SQL)
