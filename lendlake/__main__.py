@@ -5,12 +5,22 @@
 JOB is a name from ``lendlake.plans.jobs`` (for example overdue_loans) and
 PATH the library folder.  With --out the result is written as Parquet
 (never over an existing folder); otherwise the first rows are shown.
+
+Maintenance on a versioned table store:
+
+    python -m lendlake store init STORE FOLDER
+    python -m lendlake store daily STORE [--as-of TIME]
+    python -m lendlake store import STORE
+    python -m lendlake store seed STORE
+    python -m lendlake store expire STORE [--as-of TIME] [--days N]
+    python -m lendlake store purge STORE --snapshots DIR --name NAME
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +39,45 @@ def _value(text: str):
     return text
 
 
+def store_main(argv) -> None:
+    from lendlake.plans import apply
+    from lendlake.sources.store import TableStore
+
+    parser = argparse.ArgumentParser(prog="lendlake store")
+    parser.add_argument("action", choices=["init", "daily", "import", "seed", "expire", "purge"])
+    parser.add_argument("store")
+    parser.add_argument("folder", nargs="?")
+    parser.add_argument("--as-of", dest="as_of")
+    parser.add_argument("--days", type=int, default=90)
+    parser.add_argument("--snapshots")
+    parser.add_argument("--name")
+    args = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.appName(f"lendlake-{args.action}")).getOrCreate()
+    store = TableStore(spark, args.store)
+    if args.action == "init":
+        if not args.folder:
+            parser.error("init needs the library FOLDER")
+        version = store.initialise_from(args.folder)
+    elif args.action == "daily":
+        version = apply.daily_run(store, args.as_of)[-1]
+    elif args.action == "import":
+        version = apply.import_and_publish(store)
+    elif args.action == "seed":
+        version = apply.seed_and_publish(store, args.as_of)
+    elif args.action == "expire":
+        version = apply.expire_and_publish(store, args.as_of, args.days)
+    else:
+        if not (args.snapshots and args.name):
+            parser.error("purge needs --snapshots and --name")
+        version = apply.purge_and_publish(store, args.snapshots, args.name)
+    print(f"published version {version}")
+
+
 def main(argv=None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "store":
+        store_main(argv[1:])
+        return
     names = sorted(n for n, f in vars(jobs).items() if inspect.isfunction(f) and (
         hasattr(f, "__wrapped__") or (f.__module__ == jobs.__name__ and n != "on_library")))
     parser = argparse.ArgumentParser(prog="lendlake", description=__doc__,
