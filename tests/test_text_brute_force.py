@@ -89,3 +89,27 @@ def test_reminder_summary_like_python(spark, folder):
     outbox = jobs.reminder_outbox(spark, data_dir(folder))
     assert outbox.count() == sum(v[0] for v in found.values())
     assert outbox.filter("deliverable <> (recipient IS NOT NULL)").count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reminder_bodies_name_the_loan(spark, folder):
+    from pyspark.sql import functions as F
+
+    from lendlake.sources.tables import Library
+
+    lib = Library.read(spark, data_dir(folder))
+    outbox = jobs.reminder_outbox(spark, data_dir(folder))
+    facts = (lib.loans.select("loan_id", "book_id", "member_id", "due_date")
+             .join(lib.books.select(F.col("isbn").alias("book_id"), "title", "author"), "book_id")
+             .join(lib.members.select("member_id", "name"), "member_id"))
+    checked = outbox.join(facts.drop("member_id"), "loan_id")
+    missing = checked.filter(
+        (F.instr("body", F.col("name")) == 0) | (F.instr("body", F.col("title")) == 0)
+        | (F.instr("body", F.col("author")) == 0)
+        | (F.instr("body", F.date_format("due_date", "yyyy-MM-dd")) == 0))
+    assert checked.count() == outbox.count() and missing.count() == 0
+    titled = outbox.join(facts.select("loan_id", "title"), "loan_id").filter(
+        F.col("subject") != F.when(F.col("kind") == "overdue", F.concat(
+            F.lit("OVERDUE: Library Book Return Reminder - "), F.col("title")))
+        .otherwise(F.concat(F.lit("Library Book Due Soon - "), F.col("title"))))
+    assert titled.count() == 0
