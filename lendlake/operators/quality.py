@@ -101,40 +101,53 @@ def _orphan_flags(df: DataFrame, checks: list[tuple[str, DataFrame, str]]) -> Da
 
 def check_constraints(lib: Library) -> DataFrame:
     """Violations of declared keys, uniqueness, NOT NULL, CHECK and foreign
-    keys: one row per (table_name, rule, row_key) with the number of rows."""
-    parts: list[DataFrame] = []
-
-    def grouped(df: DataFrame, table: str, rule: str, key: Column) -> DataFrame:
-        return (df.groupBy(key.cast("string").alias("row_key"))
-                .agg(F.count(F.lit(1)).alias("count"))
-                .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        "row_key", "count"))
+    keys: one row per (table_name, rule, row_key) with the number of rows.
 
-    for t in ["books", "members", "loans", "users", "fines", "book_reservations",
-              "book_reviews", "messages", "member_tiers"]:
-        parts.append(grouped(lib.table(t), t, "duplicate_key", F.col(KEYS[t]))
-                     .filter(F.col("count") > 1))
-    parts.append(grouped(lib.users.filter(F.col("username").isNotNull()), "users",
-                         "duplicate_username", F.col("username")).filter(F.col("count") > 1))
+    Each table is read once: foreign keys become flags through left joins to
+    the parents' distinct keys, then one aggregate per primary key counts
+    the rows, the NULL violations, the CHECK violations and the orphans, and
+    the non-zero counts are unpivoted into report rows.
+    """
     not_null = {"books": ["title", "author"], "loans": ["book_id", "member_id"],
                 "fines": ["amount"]}
-    for t, cols in not_null.items():
-        cond = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in cols])
-        parts.append(grouped(lib.table(t).filter(cond), t, "not_null", F.col(KEYS[t])))
-    rating = F.col("rating")
-    parts.append(grouped(lib.book_reviews.filter(rating.isNotNull() & ((rating < 1) | (rating > 5))),
-                         "book_reviews", "rating_range", F.col("review_id")))
+    checks = {"book_reviews": F.col("rating").isNotNull()
+              & ((F.col("rating") < 1) | (F.col("rating") > 5))}
     fk = {
         "loans": [("book_id", lib.books, "isbn"), ("member_id", lib.members, "member_id")],
         "fines": [("member_id", lib.members, "member_id")],
         "book_reservations": [("member_id", lib.members, "member_id")],
         "messages": [("from_user_id", lib.users, "user_id"), ("to_user_id", lib.users, "user_id")],
     }
-    for t, checks in fk.items():
-        flagged = _orphan_flags(lib.table(t), checks)
-        cond = reduce(lambda x, y: x | y, [F.col(f"_orphan{i}") for i in range(len(checks))])
-        parts.append(grouped(flagged.filter(cond), t, "fk", F.col(KEYS[t])))
-    return _union(parts)
+    parts: list[DataFrame] = []
+    for t in ["books", "members", "loans", "users", "fines", "book_reservations",
+              "book_reviews", "messages", "member_tiers"]:
+        df = lib.table(t)
+        rules = {"duplicate_key": None}
+        if t in not_null:
+            rules["not_null"] = reduce(lambda x, y: x | y, [F.col(c).isNull() for c in not_null[t]])
+        if t in checks:
+            rules["rating_range"] = checks[t]
+        if t in fk:
+            df = _orphan_flags(df, fk[t])
+            rules["fk"] = reduce(lambda x, y: x | y,
+                                 [F.col(f"_orphan{i}") for i in range(len(fk[t]))])
+        counts = df.groupBy(F.col(KEYS[t]).cast("string").alias("row_key")).agg(
+            F.count(F.lit(1)).alias("duplicate_key"),
+            *[F.count_if(cond).alias(rule) for rule, cond in rules.items() if cond is not None])
+        found = F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("count"))
+            for rule in rules])
+        parts.append(counts.select(F.lit(t).alias("table_name"), "row_key",
+                                   F.explode(found).alias("v"))
+                     .select("table_name", "v.rule", "row_key", "v.count")
+                     .filter(F.when(F.col("rule") == "duplicate_key", F.col("count") > 1)
+                             .otherwise(F.col("count") > 0)))
+    usernames = (lib.users.filter(F.col("username").isNotNull()).groupBy("username")
+                 .agg(F.count(F.lit(1)).alias("count")).filter(F.col("count") > 1)
+                 .select(F.lit("users").alias("table_name"),
+                         F.lit("duplicate_username").alias("rule"),
+                         F.col("username").alias("row_key"), "count"))
+    return _union(parts + [usernames])
 
 
 CHECK_CONSTRAINTS_SQL = """
