@@ -245,3 +245,16 @@ def test_last_request_wins_and_first_name_wins(spark):
     assert {r["seq"]: r["ok"] for r in rows(res.outcomes)} == {1: True, 2: False, 3: False,
                                                                4: True}
     assert sorted(r["category_id"] for r in rows(res.appended["book_categories"])) == [5, 6]
+
+
+def test_empty_batches(spark):
+    lib = library(spark, books=_books(["K1"]), members=[{"member_id": 1, "name": "a"}],
+                  loans=[{"loan_id": 3, "book_id": "K1", "member_id": 1}])
+    none = spark.createDataFrame([], "seq BIGINT, isbn STRING, member_id BIGINT")
+    assert lending.checkout_books(lib, none, AS_OF).outcomes.count() == 0
+    assert lending.return_by_isbn(lib, none.select("seq", "isbn"), AS_OF).outcomes.count() == 0
+    assert reservations.create_reservations(lib, none, AS_OF)[0].count() == 0
+    base = spark.createDataFrame([], "id BIGINT")
+    assert assign_ids(none, "seq", base, "id", "new_id").count() == 0
+    one = spark.createDataFrame([(5, "K1", 1)], "seq BIGINT, isbn STRING, member_id BIGINT")
+    assert [r["new_id"] for r in rows(assign_ids(one, "seq", base, "id", "new_id"))] == [1]
