@@ -41,7 +41,7 @@ def add_members(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
     address, date_of_birth, membership_tier) with fresh ids, registered
     today; names already present are still added."""
     a = AsOf.of(as_of)
-    added = assign_ids(requests, "seq", lib.members, "member_id", "member_id")
+    added = materialize(assign_ids(requests, "seq", lib.members, "member_id", "member_id"))
     outcomes = added.select("seq", "member_id", "name", "contact_info")
     return BatchResult(outcomes, {}, {"members": _member_rows(added, a)})
 
@@ -211,7 +211,7 @@ def add_categories(lib: Library, requests: DataFrame, as_of=None) -> BatchResult
         .withColumn("_stored", F.lit(True))
     r = first_per_key(requests.join(stored, "category_name", "left"), ["category_name"])
     ok = F.col("_stored").isNull() & F.col("is_first")
-    decided = r.withColumn("ok", ok).withColumn("reason", F.when(~ok, "duplicate"))
+    decided = materialize(r.withColumn("ok", ok).withColumn("reason", F.when(~ok, "duplicate")))
     added = assign_ids(decided.filter("ok"), "seq", lib.book_categories, "category_id",
                        "category_id")
     rows = added.select("category_id", "category_name", F.col("description").cast("string"),

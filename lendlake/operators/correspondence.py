@@ -17,10 +17,6 @@ from lendlake.operators.lending import BatchResult
 from lendlake.operators.messaging import user_of_member
 from lendlake.sources.tables import Library
 
-MESSAGE_COLUMNS = ["message_id", "from_user_id", "to_user_id", "to_user_type", "subject",
-                   "message", "sent_date", "is_read", "message_type", "priority"]
-
-
 def librarian_ids(lib: Library, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """One row holding the sorted array of librarian user ids (bounded)."""
     libs = lib.users.filter(F.col("user_type") == "librarian").select("user_id")
@@ -65,7 +61,7 @@ def send_messages(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
     ok = F.col("to_user_id").isNotNull() | F.col("to_user_type").isNotNull()
     decided = shaped.withColumn("ok", ok).withColumn("reason",
                                                      F.when(~ok, "missing_recipient"))
-    sent = _with_ids(lib, decided.filter("ok"), "seq")
+    sent = materialize(_with_ids(lib, decided.filter("ok"), "seq"))
     outcomes = (decided.filter(~F.col("ok")).withColumn("message_id", F.lit(None).cast("long"))
                 .unionByName(sent).select("seq", "ok", "reason", "message_id"))
     return BatchResult(outcomes, {}, {"messages": _as_message(sent, a)})
@@ -189,7 +185,7 @@ def apply_announcement_changes(lib: Library, requests: DataFrame, as_of=None) ->
               .when((F.col("action") == "create") & (F.col("title").isNull()
                                                       | F.col("content").isNull()),
                     "missing_fields"))
-    r = r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull())
+    r = materialize(r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()))
     fields = ["title", "content", "priority", "target_audience", "expiry_date"]
     edits = last_per_key(r.filter(F.col("ok") & (F.col("action") == "edit")),
                          ["announcement_id"]).select(
