@@ -9,6 +9,11 @@ written again under a new run and the reader keeps one committed run per
 batch id.  The serving table is the last value per key over all committed
 batches, so nothing is lost or counted twice across restarts, and no file
 is ever deleted or overwritten.
+
+``compact`` bounds what a read scans on a long-running stream: it writes the
+current serving view as a base ``compacted/upto=<id>`` (marked complete by
+``_SUCCESS``), and later reads combine the newest complete base with the
+batches after it.
 """
 
 from __future__ import annotations
@@ -29,11 +34,22 @@ class ChangelogSink:
         path = f"{self.root}/batch={batch_id}/run={uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(path)
 
-    def committed_paths(self, spark: SparkSession) -> list[str]:
+    def _base(self, spark: SparkSession) -> tuple[str | None, int]:
+        """Newest complete compacted base and the last batch id it covers."""
+        fs = _Fs(spark, self.root)
+        bases = [int(n.split("=", 1)[1]) for n in fs.list_names(f"{self.root}/compacted")
+                 if n.startswith("upto=")
+                 and fs.exists(f"{self.root}/compacted/{n}/_SUCCESS")]
+        if not bases:
+            return None, -1
+        upto = max(bases)
+        return f"{self.root}/compacted/upto={upto}", upto
+
+    def committed_paths(self, spark: SparkSession, after: int = -1) -> list[str]:
         fs = _Fs(spark, self.root)
         paths = []
         for b in sorted(fs.list_names(self.root)):
-            if not b.startswith("batch="):
+            if not b.startswith("batch=") or int(b.split("=", 1)[1]) <= after:
                 continue
             runs = sorted(r for r in fs.list_names(f"{self.root}/{b}") if r.startswith("run=")
                           and fs.exists(f"{self.root}/{b}/{r}/_SUCCESS"))
@@ -43,12 +59,20 @@ class ChangelogSink:
 
     def latest(self, spark: SparkSession, keys: list[str], schema: str) -> DataFrame:
         """Serving view: the last emitted row per key."""
-        paths = self.committed_paths(spark)
-        if not paths:
-            return spark.createDataFrame([], schema)
-        changes = (spark.read.option("basePath", self.root).parquet(*paths)
-                   .withColumn("_batch", F.col("batch").cast("long")))
         cols = [c.split(" ")[0] for c in schema.split(", ")]
+        base, upto = self._base(spark)
+        paths = self.committed_paths(spark, after=upto)
+        parts = []
+        if base is not None:
+            parts.append(spark.read.schema(schema).parquet(base).select(*cols)
+                         .withColumn("_batch", F.lit(upto).cast("long")))
+        if paths:
+            parts.append(spark.read.option("basePath", self.root).parquet(*paths)
+                         .withColumn("_batch", F.col("batch").cast("long"))
+                         .select(*cols, "_batch"))
+        if not parts:
+            return spark.createDataFrame([], schema)
+        changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in cols if c not in keys]
         # max_by combines map-side, so a key changed in many batches is
         # reduced per task before the shuffle.
@@ -56,3 +80,17 @@ class ChangelogSink:
             F.max_by(F.struct(*values), "_batch").alias("_v"))
         return latest.select(*[F.col(k) for k in keys], *[F.col(f"_v.{v}").alias(v)
                                                           for v in values]).select(*cols)
+
+    def compact(self, spark: SparkSession, keys: list[str], schema: str) -> str | None:
+        """Write the serving view as a new base covering every committed
+        batch so far; returns its folder (None when there is nothing new)."""
+        paths = self.committed_paths(spark)
+        if not paths:
+            return None
+        upto = max(int(p.rsplit("/batch=", 1)[1].split("/", 1)[0]) for p in paths)
+        if self._base(spark)[1] >= upto:
+            return None
+        folder = f"{self.root}/compacted/upto={upto}"
+        view = self.latest(spark, keys, schema)
+        view.write.mode("errorifexists").parquet(folder)
+        return folder

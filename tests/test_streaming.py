@@ -99,3 +99,19 @@ def test_message_streams_survive_restart(spark, tmp_path):
     result = streams.ChangelogSink(f"{badges}/changes").latest(spark, ["to_user_id"],
                                                                streams.BADGE_SCHEMA)
     assert_same(result, duck(src), BADGE_SQL)
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    src = data_dir("sf0.01")
+    _split_table(src, str(tmp_path / "lib"), "messages", 3)
+    lib = str(tmp_path / "lib")
+    state = str(tmp_path / "badges")
+    _stop_after_first_batch(streams.start_unread_badges(spark, lib, state,
+                                                        max_files_per_trigger=1))
+    sink = streams.ChangelogSink(f"{state}/changes")
+    assert sink.compact(spark, ["to_user_id"], streams.BADGE_SCHEMA) is not None
+    assert sink.compact(spark, ["to_user_id"], streams.BADGE_SCHEMA) is None
+    streams.start_unread_badges(spark, lib, state, max_files_per_trigger=1).awaitTermination()
+    assert_same(sink.latest(spark, ["to_user_id"], streams.BADGE_SCHEMA), duck(src), BADGE_SQL)
+    sink.compact(spark, ["to_user_id"], streams.BADGE_SCHEMA)
+    assert_same(sink.latest(spark, ["to_user_id"], streams.BADGE_SCHEMA), duck(src), BADGE_SQL)
