@@ -176,19 +176,59 @@ WHERE availability_status = 'Available' GROUP BY title, author HAVING count(*) <
 """
 
 
-def inventory_alerts(lib: Library, threshold: int = 2) -> DataFrame:
+def inventory_alerts(lib: Library, threshold: int = 2, alert: str | None = None,
+                     priority: str | None = None, category: str | None = None,
+                     text: str | None = None) -> DataFrame:
     """Titles out of stock (high priority) or low on stock (medium), with the
-    genre of the group's smallest ISBN as category."""
+    genre of the group's smallest ISBN as category.  Optional filters keep
+    one alert type, one priority, one exact category, or titles and authors
+    containing a text (ignoring case)."""
     groups = (lib.books.groupBy("title", "author").agg(
         F.count_if(available()).alias("available_copies"),
         F.count(F.lit(1)).alias("total_copies"),
         F.min_by("genre", "isbn").alias("category")))
     a = F.col("available_copies")
-    return (groups.filter((a == 0) | (a <= threshold))
-            .select("title", "author",
-                    F.when(a == 0, "out_of_stock").otherwise("low_stock").alias("alert"),
-                    F.when(a == 0, "high").otherwise("medium").alias("priority"),
-                    "category", "available_copies", "total_copies"))
+    out = (groups.filter((a == 0) | (a <= threshold))
+           .select("title", "author",
+                   F.when(a == 0, "out_of_stock").otherwise("low_stock").alias("alert"),
+                   F.when(a == 0, "high").otherwise("medium").alias("priority"),
+                   "category", "available_copies", "total_copies"))
+    if alert:
+        out = out.filter(F.col("alert") == alert)
+    if priority:
+        out = out.filter(F.col("priority") == priority)
+    if category:
+        out = out.filter(F.col("category") == category)
+    if text:
+        out = out.filter(contains_folded(F.col("title"), text)
+                         | contains_folded(F.col("author"), text))
+    return out
+
+
+def inventory_alert_summary(lib: Library, threshold: int = 2) -> DataFrame:
+    """One row: alerts per type, their total, and the commonest category
+    among them (ties go to the smallest name; NULL categories ignored)."""
+    alerts = inventory_alerts(lib, threshold)
+    counts = alerts.agg(F.count_if(F.col("alert") == "out_of_stock").alias("out_of_stock"),
+                        F.count_if(F.col("alert") == "low_stock").alias("low_stock"),
+                        F.count(F.lit(1)).alias("total_alerts"))
+    per_category = (alerts.filter(F.col("category").isNotNull()).groupBy("category")
+                    .agg(F.count(F.lit(1)).alias("n")))
+    commonest = top_n(per_category, [F.desc("n"), F.asc("category")], 1) \
+        .select(F.col("category").alias("top_category"))
+    return counts.join(commonest, how="left")
+
+
+INVENTORY_ALERT_SUMMARY_SQL = """
+WITH a AS (SELECT title, author, count(*) FILTER (WHERE availability_status = 'Available') AS n,
+                  arg_min_null(genre, isbn) AS category
+           FROM books GROUP BY title, author HAVING n <= 2),
+     c AS (SELECT category, count(*) AS k FROM a WHERE category IS NOT NULL GROUP BY category
+           ORDER BY k DESC, category LIMIT 1)
+SELECT count(*) FILTER (WHERE n = 0) AS out_of_stock, count(*) FILTER (WHERE n > 0) AS low_stock,
+       count(*) AS total_alerts, (SELECT category FROM c) AS top_category
+FROM a
+"""
 
 
 INVENTORY_ALERTS_SQL = """

@@ -253,15 +253,19 @@ FROM loans l JOIN books b ON b.isbn = l.book_id JOIN members m ON m.member_id =
 """
 
 
-def loan_trends(lib: Library, as_of=None, days: int = 30) -> DataFrame:
+def loan_trends(lib: Library, as_of=None, days: int = 30, last: int | None = None) -> DataFrame:
     """Loans per day from today - days (no upper bound, no gap filling), with
-    the busiest day's count of the period for scaling a chart."""
+    the busiest day's count of the period for scaling a chart; ``last``
+    keeps only the latest days while still scaling by the whole period."""
     a = AsOf.of(as_of)
     daily = (lib.loans.filter(F.col("loan_date") >= a.days_ago(days))
              .groupBy(F.col("loan_date").alias("loan_day"))
              .agg(F.count(F.lit(1)).alias("loans")))
     peak = daily.agg(F.max("loans").alias("period_max"))
-    return daily.crossJoin(F.broadcast(peak)).orderBy("loan_day")
+    out = daily.crossJoin(F.broadcast(peak))
+    if last is not None:
+        out = top_n(out, [F.desc("loan_day")], last).drop("rank")
+    return out.orderBy("loan_day")
 
 
 LOAN_TRENDS_SQL = """

@@ -220,11 +220,16 @@ def deleted_counts(deleted: DataFrame, tables: list[str]) -> DataFrame:
             .select("table_name", F.coalesce("deleted", F.lit(0)).cast("long").alias("deleted")))
 
 
-def retain_members(lib: Library, allow: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def retain_members(lib: Library, allow: DataFrame, allow_users: DataFrame | None = None
+                   ) -> tuple[DataFrame, DataFrame, DataFrame] | tuple[DataFrame, DataFrame,
+                                                                      DataFrame, DataFrame]:
     """Keep allow-listed members (``allow`` has member_id); delete the other
     members and their loans.  Loans of unknown members are kept.
 
-    Returns (deleted counts per table, kept members, kept loans).
+    Returns (deleted counts per table, kept members, kept loans).  With
+    ``allow_users`` (a username column) logins whose username is not listed
+    are deleted too; the counts then include users and the kept users are
+    returned last.
     """
     allowed = allow.select("member_id").distinct()
     kept_members = lib.members.join(allowed, "member_id", "left_semi")
@@ -234,7 +239,14 @@ def retain_members(lib: Library, allow: DataFrame) -> tuple[DataFrame, DataFrame
                .select(F.lit("members").alias("table_name"))
                .unionByName(lib.loans.join(dropped, "member_id", "left_semi")
                             .select(F.lit("loans").alias("table_name"))))
-    return deleted_counts(deleted, ["members", "loans"]), kept_members, kept_loans
+    if allow_users is None:
+        return deleted_counts(deleted, ["members", "loans"]), kept_members, kept_loans
+    names = allow_users.select("username").distinct()
+    kept_users = lib.users.join(names, "username", "left_semi")
+    deleted = deleted.unionByName(lib.users.join(names, "username", "left_anti")
+                                  .select(F.lit("users").alias("table_name")))
+    return (deleted_counts(deleted, ["members", "loans", "users"]), kept_members, kept_loans,
+            kept_users)
 
 
 def backfill_members(lib: Library, listed: DataFrame, as_of=None) -> DataFrame:

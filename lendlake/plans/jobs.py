@@ -55,6 +55,7 @@ book_lookup = on_library(catalog.book_lookup)
 genre_counts = on_library(catalog.genre_counts)
 low_stock_books = on_library(catalog.low_stock_books)
 inventory_alerts = on_library(catalog.inventory_alerts)
+inventory_alert_summary = on_library(catalog.inventory_alert_summary)
 never_borrowed_books = on_library(catalog.never_borrowed_books)
 popular_books = on_library(catalog.popular_books)
 times_borrowed = on_library(catalog.times_borrowed)

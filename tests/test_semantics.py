@@ -279,3 +279,28 @@ def test_date_range_report(lib, kind, expected):
     got = {(r["item"], r["details"], str(r["date"]), r["status"]) for r in rows(
         circulation.date_range_report(lib, kind, start="2024-06-18", end="2024-06-30"))}
     assert got == expected
+
+
+def test_alert_filters_retention_users_and_trend_window(spark, books):
+    copies = books + [{"isbn": "4", "title": "Dune", "author": "Frank Herbert", "genre": "SF",
+                       "availability_status": "Available"}]
+    lib = library(spark, books=copies)
+    assert {r["title"] for r in rows(catalog.inventory_alerts(lib, alert="out_of_stock"))} == {
+        "100% Pure"}
+    assert {r["title"] for r in rows(catalog.inventory_alerts(lib, text="HERB"))} == {"Dune"}
+    summary = rows(catalog.inventory_alert_summary(lib))[0]
+    assert (summary["out_of_stock"], summary["low_stock"], summary["total_alerts"]) == (1, 2, 3)
+    assert summary["top_category"] == "Fiction"
+    users = [{"user_id": 1, "username": "keep", "user_type": "student", "member_id": 1, "name": "a"},
+             {"user_id": 2, "username": "drop", "user_type": "student", "member_id": 2, "name": "b"}]
+    people = library(spark, users=users, members=MEMBERS, loans=LOANS)
+    allow = spark.createDataFrame([(1,)], "member_id BIGINT")
+    names = spark.createDataFrame([("keep",)], "username STRING")
+    counts, kept_members, kept_loans, kept_users = quality.retain_members(people, allow, names)
+    assert {r["table_name"]: r["deleted"] for r in rows(counts)} == {
+        "members": 2, "loans": 3, "users": 1}
+    assert [r["username"] for r in rows(kept_users)] == ["keep"]
+    trend = rows(circulation.loan_trends(library(spark, loans=LOANS), AS_OF, days=30, last=2),
+                 ["loan_day"])
+    assert [str(r["loan_day"]) for r in trend] == ["2024-06-17", "2024-06-18"]
+    assert {r["period_max"] for r in trend} == {1}
