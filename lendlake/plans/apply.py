@@ -24,21 +24,31 @@ from lendlake.sources.store import TableStore
 from lendlake.sources.tables import Library
 
 
-def changed_tables(lib: Library, result: BatchResult) -> dict[str, DataFrame]:
-    out = {}
+def changed_tables(lib: Library, result: BatchResult
+                   ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """(tables to rewrite, rows to append).  A table whose rows change is
+    rewritten with any new rows included; a table that only gains rows is
+    appended to, so a small batch never rewrites a large table it only
+    adds to."""
+    rewrite, append = {}, {}
     for name in sorted(set(result.replaced) | set(result.appended)):
-        table = result.replaced.get(name, lib.table(name))
-        if name in result.appended:
-            table = table.unionByName(result.appended[name].select(*table.columns))
-        out[name] = table
-    return out
+        columns = lib.table(name).columns
+        if name in result.replaced:
+            table = result.replaced[name]
+            if name in result.appended:
+                table = table.unionByName(result.appended[name].select(*columns))
+            rewrite[name] = table
+        else:
+            append[name] = result.appended[name].select(*columns)
+    return rewrite, append
 
 
 def publish_batch(store: TableStore, lib: Library, result: BatchResult, job: str) -> int:
-    """Write changed tables and outcomes; commit them as one version."""
-    changed = changed_tables(lib, result)
-    changed[f"outcomes_{job}"] = result.outcomes
-    return store.publish(changed, note=job)
+    """Write changed tables, appended rows and outcomes; commit them as one
+    version."""
+    rewrite, append = changed_tables(lib, result)
+    rewrite[f"outcomes_{job}"] = result.outcomes
+    return store.publish(rewrite, note=job, appended=append)
 
 
 def apply_batch(store: TableStore, op: Callable[..., BatchResult], requests: DataFrame,
@@ -53,7 +63,7 @@ def assess_and_publish(store: TableStore, as_of=None) -> int:
     same ``as_of`` finds every qualifying loan already fined and adds none."""
     lib = store.library()
     new = fines.new_fine_rows(fines.assess_overdue_fines(lib, as_of))
-    return store.publish({"fines": lib.fines.unionByName(new)}, note="assess_overdue_fines")
+    return store.publish({}, note="assess_overdue_fines", appended={"fines": new})
 
 
 def purge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:
@@ -100,9 +110,8 @@ def pay_and_publish(store: TableStore, requests: DataFrame, as_of=None) -> int:
                                        F.date_format("paid_date", "yyyy-MM-dd")
                                        .alias("paid_date"))).alias("new_values"))
     rows = audit.audit_rows(lib, events, as_of)
-    return store.publish({"fines": new_fines,
-                          "audit_logs": lib.audit_logs.unionByName(rows),
-                          "outcomes_pay_fines": outcomes}, note="pay_fines")
+    return store.publish({"fines": new_fines, "outcomes_pay_fines": outcomes}, note="pay_fines",
+                         appended={"audit_logs": rows})
 
 
 OUTBOX = "reminder_outbox"
@@ -119,17 +128,12 @@ def write_reminder_outbox(store: TableStore, as_of=None, days_ahead: int = 3) ->
     lib = store.library()
     a = AsOf.of(as_of)
     new = text.reminder_outbox(lib, a, days_ahead).withColumn("run_date", a.today_col())
-    tables = store.manifest()
-    if OUTBOX in tables:
-        existing = store.read(OUTBOX)
+    if OUTBOX in store.manifest():
+        existing = store.read(OUTBOX).filter(F.col("run_date") == a.today_col())
         new = new.join(existing.select("run_date", "loan_id"), ["run_date", "loan_id"],
                        "left_anti")
-        outbox = existing.unionByName(new)
-    else:
-        outbox = new
-    return store.publish({OUTBOX: outbox,
-                          "counts_reminder_outbox": text.reminder_summary(lib, a, days_ahead)},
-                         note="reminder_outbox")
+    return store.publish({"counts_reminder_outbox": text.reminder_summary(lib, a, days_ahead)},
+                         note="reminder_outbox", appended={OUTBOX: new})
 
 
 def import_members_and_publish(store: TableStore, csv_path: str, as_of=None) -> int:
@@ -137,8 +141,7 @@ def import_members_and_publish(store: TableStore, csv_path: str, as_of=None) ->
     and every row's outcome is kept with the new version."""
     lib = store.library()
     decided = imports.import_members(lib, imports.read_member_csv(lib.spark, csv_path), as_of)
-    return store.publish({
-        "members": lib.members.unionByName(imports.new_member_rows(decided)),
+    return store.publish(appended={"members": imports.new_member_rows(decided)}, changed={
         "outcomes_import_members": decided.select(
             F.col("seq._file").alias("file"), F.col("seq._order.start").alias("split_start"),
             F.col("seq._order.at").alias("position"), "ok", "reason", "member_id"),
@@ -167,17 +170,13 @@ def import_and_publish(store: TableStore) -> int:
         done = store.read("import_outcomes").select("batch_id", "line_no")
         lines = lines.join(done, ["batch_id", "line_no"], "left_anti")
     decided = imports.validate_book_lines(lib, lines)
-    outcomes = decided.select("batch_id", "line_no", "isbn", "ok", "reason")
-    quarantine = imports.quarantined_lines(lib.replace(book_imports=lines), decided)
-    if "import_outcomes" in tables:
-        outcomes = store.read("import_outcomes").unionByName(outcomes)
-        quarantine = store.read("book_import_quarantine").unionByName(quarantine)
-    return store.publish({
-        "books": lib.books.unionByName(imports.accepted_books(decided)),
-        "import_outcomes": outcomes,
-        "book_import_quarantine": quarantine,
-        "import_counts": imports.batch_counts(decided),
-    }, note="import_book_batches")
+    return store.publish({"import_counts": imports.batch_counts(decided)},
+                         note="import_book_batches", appended={
+        "books": imports.accepted_books(decided),
+        "import_outcomes": decided.select("batch_id", "line_no", "isbn", "ok", "reason"),
+        "book_import_quarantine": imports.quarantined_lines(lib.replace(book_imports=lines),
+                                                            decided),
+    })
 
 
 def seed_and_publish(store: TableStore, as_of=None) -> int:

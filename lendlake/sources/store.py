@@ -9,8 +9,10 @@ keeps every version immutable:
 
 A version becomes visible only when its manifest exists, so a reader never
 sees half a commit and a job that dies before the manifest leaves nothing
-behind that anyone reads; re-running it writes a fresh version.  Unchanged
-tables are not copied: the manifest points at their previous location.
+behind that anyone reads; re-running it writes a fresh version.  A table is
+a list of locations: unchanged tables keep their previous list, appends
+write only the new rows and add one location, and only a table whose rows
+change is written anew.
 Manifests are created with overwrite disabled, so two writers racing for one
 version number cannot both win.
 """
@@ -81,28 +83,31 @@ class TableStore:
         names = self._fs.list_names(f"{self.root}/manifests")
         return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
 
-    def manifest(self, version: int | None = None) -> dict[str, str]:
+    def manifest(self, version: int | None = None) -> dict[str, list[str]]:
         versions = self.versions()
         if not versions:
             return {}
         v = versions[-1] if version is None else version
-        return json.loads(self._fs.read(f"{self.root}/manifests/{v}.json"))["tables"]
+        tables = json.loads(self._fs.read(f"{self.root}/manifests/{v}.json"))["tables"]
+        return {k: ([loc] if isinstance(loc, str) else list(loc)) for k, loc in tables.items()}
 
     def library(self, version: int | None = None) -> Library:
         """The tables of one committed version (the latest by default)."""
         tables = {
-            name: self.spark.read.schema(SCHEMAS[name]).parquet(loc)
-            for name, loc in self.manifest(version).items() if name in SCHEMAS
+            name: self.spark.read.schema(SCHEMAS[name]).parquet(*locs)
+            for name, locs in self.manifest(version).items() if name in SCHEMAS
         }
         return Library(self.spark, tables=tables)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """Any table of a version, including a batch job's outcome rows."""
-        return self.spark.read.parquet(self.manifest(version)[name])
+        return self.spark.read.parquet(*self.manifest(version)[name])
 
-    def publish(self, changed: dict[str, DataFrame], note: str = "") -> int:
-        """Write the changed tables, then commit a manifest naming them and
-        every unchanged table of the previous version.  Returns the version."""
+    def publish(self, changed: dict[str, DataFrame], note: str = "",
+                appended: dict[str, DataFrame] | None = None) -> int:
+        """Write the changed tables in full and the appended rows on their
+        own, then commit a manifest naming them and every unchanged table of
+        the previous version.  Returns the version."""
         versions = self.versions()
         version = (versions[-1] + 1) if versions else 1
         previous = self.manifest(versions[-1]) if versions else {}
@@ -111,7 +116,13 @@ class TableStore:
         for name, df in changed.items():
             loc = table_path(f"{self.root}/data/{run}", name)
             df.write.mode("errorifexists").parquet(loc)
-            tables[name] = loc
+            tables[name] = [loc]
+        for name, df in (appended or {}).items():
+            if name in changed:
+                raise ValueError(f"{name} is both rewritten and appended to")
+            loc = table_path(f"{self.root}/data/{run}", f"{name}-added")
+            df.write.mode("errorifexists").parquet(loc)
+            tables[name] = previous.get(name, []) + [loc]
         body = json.dumps({"version": version, "note": note, "tables": tables}, sort_keys=True)
         self._fs.write_new(f"{self.root}/manifests/{version}.json", body)
         return version
@@ -120,7 +131,8 @@ class TableStore:
         """First version: point at an existing library folder, copying nothing."""
         if self.versions():
             raise FileExistsError(f"store at {self.root} already has versions")
-        tables = {n: table_path(folder, n) for n in names if self._fs.exists(table_path(folder, n))}
+        tables = {n: [table_path(folder, n)] for n in names
+                  if self._fs.exists(table_path(folder, n))}
         body = json.dumps({"version": 1, "note": f"initial: {folder}", "tables": tables},
                           sort_keys=True)
         self._fs.write_new(f"{self.root}/manifests/1.json", body)

@@ -21,6 +21,9 @@ def test_publish_is_atomic_and_versions_are_immutable(spark, tmp_path):
     v2 = apply.assess_and_publish(store, "2024-07-01 12:00:00")
     added = store.library().fines.count() - before
     assert v2 == 2 and added > 0
+    # New fines are appended as a second location; the stored ones are not rewritten.
+    locations = store.manifest()["fines"]
+    assert len(locations) == 2 and locations[0] == store.manifest(1)["fines"][0]
     # A re-run for the same instant finds every loan fined and adds nothing.
     apply.assess_and_publish(store, "2024-07-01 12:00:00")
     assert store.library().fines.count() == before + added
