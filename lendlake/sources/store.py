@@ -127,6 +127,11 @@ class TableStore:
         self._fs.write_new(f"{self.root}/manifests/{version}.json", body)
         return version
 
+    def compact(self, name: str) -> int:
+        """Rewrite one table from its locations as a single location (a new
+        version), after many appends have left it in many small pieces."""
+        return self.publish({name: self.library().table(name)}, note=f"compact {name}")
+
     def initialise_from(self, folder: str, names=CORE_TABLES) -> int:
         """First version: point at an existing library folder, copying nothing."""
         if self.versions():

@@ -194,3 +194,13 @@ def test_member_csv_import_publishes_new_members(spark, tmp_path):
     assert (new["membership_tier"], new["date_of_birth"], new["status"]) == (
         2, D("2001-02-03"), "active")
     assert store.library().members.count() == before + 1
+
+
+def test_compact_folds_appended_pieces(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    apply.assess_and_publish(store, "2024-07-01 12:00:00")
+    apply.assess_and_publish(store, "2024-07-08 12:00:00")
+    count = store.library().fines.count()
+    assert len(store.manifest()["fines"]) == 3
+    store.compact("fines")
+    assert len(store.manifest()["fines"]) == 1 and store.library().fines.count() == count
