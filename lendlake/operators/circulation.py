@@ -121,6 +121,13 @@ def member_loans(lib: Library, member_id: int | None = None, as_of=None) -> Data
                     "return_date", "is_overdue"))
 
 
+MEMBER_LOANS_SQL = """
+SELECT l.loan_id, l.member_id, b.title, b.author, l.loan_date, l.due_date, l.return_date,
+       COALESCE(l.return_date IS NULL AND l.due_date < DATE '2024-07-01', false) AS is_overdue
+FROM loans l JOIN books b ON b.isbn = l.book_id
+"""
+
+
 def renewal_status(lib: Library, as_of=None, renewal_cap: int = 3) -> DataFrame:
     """Open loans: whole days until due (toward zero), renewability, status."""
     a = AsOf.of(as_of)

@@ -129,23 +129,32 @@ def with_file_order(df: DataFrame) -> DataFrame:
                                            F.monotonically_increasing_id().alias("at"))))
 
 
-def read_books_csv(spark, path: str, batch_id: int, header: bool = True) -> DataFrame:
-    """Read an uploaded catalogue CSV as raw import lines.
+def read_books_csv(spark, path: str, batch_id: int | None = None,
+                   header: bool = True) -> DataFrame:
+    """Read uploaded catalogue CSV files as raw import lines.
 
     Every field is read as text (isbn, title, author, genre,
-    publication_year, then optional publisher, pages, description); lines
-    that do not parse are kept with NULL fields and fail validation.  Lines
-    are numbered in file order as in the file itself (the header, if any, is
-    line 1), so outcomes can point back at the upload.
+    publication_year, then optional publisher, pages, description); quoted
+    fields may hold commas and line breaks; lines that do not parse are kept
+    with NULL fields and fail validation.  Records are numbered in file
+    order per file (the header, if any, is line 1), so outcomes point back
+    at the upload.  ``batch_id`` names the upload; without it, uploads are
+    folders ``batch_id=<n>/`` under ``path`` and each file takes its
+    folder's number.  A file is read whole by one task.
     """
     from lendlake.operators.batch import rank_within
 
     schema = ", ".join(f"{c} STRING" for c in BOOK_CSV_COLUMNS)
-    raw = with_file_order(spark.read.schema(schema).option("header", header)
-                          .option("mode", "PERMISSIVE").csv(path))
+    reader = (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
+              .option("multiLine", True))
+    raw = with_file_order(reader.csv(path))
+    if batch_id is None:
+        batch = F.regexp_extract(F.col("_file"), r"batch_id=([0-9]+)", 1).cast("long")
+    else:
+        batch = F.lit(batch_id).cast("long")
     first = 2 if header else 1
     numbered = rank_within(raw, ["_file"], "_order", "_line")
-    return numbered.select(F.lit(batch_id).cast("long").alias("batch_id"),
+    return numbered.select(batch.alias("batch_id"),
                            (F.col("_line") + first - 1).cast("int").alias("line_no"),
                            *BOOK_CSV_COLUMNS)
 
