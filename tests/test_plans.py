@@ -1,15 +1,23 @@
 """Physical plan checks: built-in expressions only, no Cartesian products,
 and filters and projections pushed into the Parquet scans."""
 
+import inspect
+
 import pytest
 
 from lendlake.plans import jobs
 
 from oracle import data_dir
 
-REPORTS = [name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
-           and getattr(getattr(jobs, name), "__module__", "") == "lendlake.plans.jobs"
-           and name not in ("on_library", "snapshot_tables", "export_csv")]
+def _is_job(name: str) -> bool:
+    f = getattr(jobs, name)
+    return inspect.isfunction(f) and (
+        hasattr(f, "__wrapped__")
+        or (f.__module__ == jobs.__name__ and name not in ("on_library", "snapshot_tables",
+                                                           "export_csv")))
+
+
+REPORTS = [name for name in dir(jobs) if not name.startswith("_") and _is_job(name)]
 
 
 def plan_of(df) -> str:
