@@ -304,3 +304,24 @@ def test_alert_filters_retention_users_and_trend_window(spark, books):
                  ["loan_day"])
     assert [str(r["loan_day"]) for r in trend] == ["2024-06-17", "2024-06-18"]
     assert {r["period_max"] for r in trend} == {1}
+
+
+def test_constraint_rules_on_built_rows(spark):
+    books = [{"isbn": "1", "title": "A", "author": "x"}, {"isbn": "1", "title": None, "author": "y"},
+             {"isbn": "2", "title": "B", "author": "z"}]
+    members_ = [{"member_id": 1, "name": "m"}]
+    loans = [{"loan_id": 1, "book_id": "1", "member_id": 1},
+             {"loan_id": 2, "book_id": "404", "member_id": 9}]
+    users = [{"user_id": 1, "username": "same", "user_type": "student", "name": "a"},
+             {"user_id": 2, "username": "same", "user_type": "student", "name": "b"}]
+    msgs = [{"message_id": 1, "from_user_id": None, "to_user_id": 1},
+            {"message_id": 2, "from_user_id": 7, "to_user_id": None}]
+    reviews = [{"review_id": 1, "book_id": "1", "member_id": 1, "rating": 7},
+               {"review_id": 2, "book_id": "1", "member_id": 1, "rating": None}]
+    lib = library(spark, books=books, members=members_, loans=loans, users=users, messages=msgs,
+                  book_reviews=reviews)
+    got = {(r["table_name"], r["rule"], r["row_key"]): r["count"]
+           for r in rows(quality.check_constraints(lib))}
+    assert got == {("books", "duplicate_key", "1"): 2, ("books", "not_null", "1"): 1,
+                   ("loans", "fk", "2"): 1, ("users", "duplicate_username", "same"): 2,
+                   ("messages", "fk", "2"): 1, ("book_reviews", "rating_range", "1"): 1}
