@@ -258,3 +258,20 @@ def test_empty_batches(spark):
     assert assign_ids(none, "seq", base, "id", "new_id").count() == 0
     one = spark.createDataFrame([(5, "K1", 1)], "seq BIGINT, isbn STRING, member_id BIGINT")
     assert [r["new_id"] for r in rows(assign_ids(one, "seq", base, "id", "new_id"))] == [1]
+
+
+@pytest.mark.parametrize("seed", SEEDS)
+def test_first_and_last_per_key_match_model(spark, seed):
+    from lendlake.operators.batch import first_per_key, last_per_key
+
+    rng = random.Random(seed)
+    keys = hot_keys(rng, 300, [f"K{i}" for i in range(9)])
+    seqs = rng.sample(range(100_000), len(keys))
+    df = spark.createDataFrame(list(zip(keys, seqs)), "k STRING, seq BIGINT").repartition(5)
+    firsts = {r["seq"] for r in rows(first_per_key(df, ["k"]).filter("is_first"))}
+    lasts = {r["seq"] for r in rows(last_per_key(df, ["k"]))}
+    by_key = {}
+    for k, s in zip(keys, seqs):
+        by_key.setdefault(k, []).append(s)
+    assert firsts == {min(v) for v in by_key.values()}
+    assert lasts == {max(v) for v in by_key.values()}
