@@ -5,7 +5,7 @@ at once (a return touches loans, books and messages).  A ``TableStore``
 keeps every version immutable:
 
     <root>/data/<version>/<table>.parquet   table files written by a version
-    <root>/manifests/<version>.json         table -> location, written last
+    <root>/manifests/<version>.json         table -> list of locations, written last
 
 A version becomes visible only when its manifest exists, so a reader never
 sees half a commit and a job that dies before the manifest leaves nothing
