@@ -1,8 +1,9 @@
 """Publishing batch results as new table versions.
 
 A batch operator returns outcomes plus changed tables; ``publish_batch``
-writes every changed table and the outcomes, then commits one manifest, so
-loans and books (say) change together or not at all.  Re-running a job
+writes the tables whose rows change, the rows that are only added (as one
+more location of their table) and the outcomes, then commits one manifest,
+so loans and books (say) change together or not at all.  Re-running a job
 after a failure before the commit starts again from the same committed
 version and so produces the same result; jobs that only add missing rows
 (fines, seeding, purges) add nothing when run again after a commit.
