@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import packing, simhash, toxicity
+from lendlake.llm import decontamination, packing, personal_data, simhash, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +27,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learnt from the labels outside one fold."""
     docs = table(spark, folder, "documents")
     model = toxicity.train_toxicity(docs, table(spark, folder, "labels"))
-    return (toxicity.toxicity_scores(docs, model, ["doc_id"])
+    return (docs.select("doc_id", toxicity.toxicity_score(model)("text").alias("score"))
             .select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark questions, re-parameterised ones included."""
+    return decontamination.contaminated_documents(table(spark, folder, "documents"),
+                                                  table(spark, folder, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data found in every document."""
+    docs = table(spark, folder, "documents")
+    return personal_data.personal_data(docs, personal_data.train_tagger(docs))

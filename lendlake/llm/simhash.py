@@ -128,3 +128,18 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2,
     classes = classes.join(names, "component").select("fp", "component_id")
     return made.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_per_group(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
+    """The rows of ``docs`` with the smallest ``doc_id`` of their near-duplicate group.
+
+    Of rows that repeat an id one stays.  Rows without an id all stay, as no group
+    can be named by them.
+    """
+    groups = simhash_groups(docs, words, max_bits)
+    kept = groups.where("doc_id = component_id")
+    copies = checkpointed(kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
+    once, often = (copies.where(c).select(F.col("doc_id").alias("kept_id")) for c in ("rows = 1", "rows > 1"))
+    same = F.col("doc_id") == F.col("kept_id")
+    return (docs.where("doc_id is null").unionByName(docs.join(once, same, "left_semi"))
+            .unionByName(docs.join(often, same, "left_semi").dropDuplicates(["doc_id"])))

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.frames import blocks, map_texts, texts_of
+from lendlake.llm.frames import blocks, texts_of
 
 BUCKETS = 1 << 18
 ORDERS = (3, 4, 5)
@@ -118,18 +118,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     return weights, float(intercept)
 
 
-def toxicity_scores(docs: DataFrame, model: tuple[np.ndarray, float],
-                    keep: list[str]) -> DataFrame:
-    """The columns ``keep`` and ``score`` (0 to 1) for the whole ``text`` of every row;
-    NULL texts score as empty ones."""
+def toxicity_score(model: tuple[np.ndarray, float]):
+    """Column function: score (0 to 1) of a whole text; NULL scores as an empty text."""
     weights, intercept = model
 
-    def score(texts):
+    @F.arrow_udf("double")
+    def score(column: pa.Array) -> pa.Array:
         out = []
-        for text in texts:
-            hits = np.unique(np.concatenate([b[weights[b] != 0] for b in ngram_buckets(text)]))
-            z = float(weights[hits].sum(dtype=np.float64)) + intercept
-            out.append(float(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
-        return {"score": out}
-
-    return map_texts(docs, keep, "text", "score double", score)
+        for block in blocks([pa.RecordBatch.from_arrays([column], names=["text"])]):
+            for text in texts_of(block):
+                hits = np.unique(np.concatenate([b[weights[b] != 0] for b in ngram_buckets(text)]))
+                z = float(weights[hits].sum(dtype=np.float64)) + intercept
+                out.append(float(1 / (1 + np.exp(-np.clip(z, -30, 30)))))
+        return pa.array(out, pa.float64())
+
+    return score
