@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from lendlake.session import work_dir
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+# A matrix is summed in strips of so many rows, from so many tasks at most: a
+# strip's parts, 8 KB each for 64 columns, then fit in one task.
+STRIP_ROWS = 32
+MATRIX_TASKS = 4096
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -55,3 +59,31 @@ def map_texts(docs: DataFrame, keep: list[str], text: str, schema: str,
             yield pa.RecordBatch.from_arrays(columns, names=[*keep, *made])
 
     return docs.select(*keep, F.col(text).alias("text")).mapInArrow(run, out_schema)
+
+
+def summed_matrix(docs: DataFrame, rows: int, columns: int,
+                  function: Callable[[Iterable[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
+    """Sum of the matrices that ``function`` makes of each task's Arrow batches.
+
+    Spark adds them up in strips of rows; only the sum comes to the caller, so
+    what moves at once depends on the matrix's size, not on the data's.
+    """
+    def strips(batches):
+        matrix = function(batches).astype(np.float32)
+        for k in range(0, rows, STRIP_ROWS):
+            if matrix[k:k + STRIP_ROWS].any():
+                yield pa.RecordBatch.from_pydict({"strip": pa.array([k], pa.int32()),
+                                                  "part": [matrix[k:k + STRIP_ROWS].tobytes()]})
+
+    def add(table):
+        total = sum(np.frombuffer(p.as_py(), np.float32).astype(np.float64) for p in table["part"])
+        return pa.table({"strip": table["strip"][:1], "part": [total.tobytes()]})
+
+    schema = "strip int, part binary"
+    found = (docs.coalesce(MATRIX_TASKS).mapInArrow(strips, schema)
+             .groupBy("strip").applyInArrow(add, schema).collect())
+    total = np.zeros((rows, columns))
+    for r in found:
+        part = np.frombuffer(r.part, np.float64).reshape(-1, columns)
+        total[r.strip:r.strip + len(part)] = part
+    return total

@@ -6,7 +6,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import decontamination, packing, personal_data, simhash, toxicity
+from lendlake.llm import (
+    decontamination,
+    embeddings,
+    language_model,
+    licenses,
+    packing,
+    pages,
+    personal_data,
+    quality,
+    simhash,
+    toxicity,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +53,36 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data found in every document."""
     docs = table(spark, folder, "documents")
     return personal_data.personal_data(docs, personal_data.train_tagger(docs))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learnt from the documents outside one fold of seven."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    scores = language_model.score_texts(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, within its label."""
+    return embeddings.near_duplicate_vectors(table(spark, folder, "embeddings"), threshold=0.98)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents are, or name on a line of their own."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labels outside one fold."""
+    docs = table(spark, folder, "documents")
+    model = quality.train_quality(docs, table(spark, folder, "labels"))
+    return (docs.select("doc_id", quality.quality_score(model)("text").alias("score"))
+            .select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.main_texts(table(spark, folder, "pages"))
