@@ -27,7 +27,7 @@ def canonical_lines(text: Column) -> Column:
     for found, made in SPELLINGS:
         whole = F.replace(whole, F.lit(found), F.lit(made))
     whole = F.regexp_replace(whole, r"[^\p{L}\p{N}\r\n]+", " ")
-    return F.filter(F.transform(F.split(whole, r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(whole, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def digest(lines: Column) -> Column:

@@ -116,6 +116,19 @@ def candidates(page: Page) -> list[int]:
             if e.tag in BLOCKS - PARTS and e.tag not in ("html", "body") and not e.article]
 
 
+def surroundings(page: Page) -> dict[int, int]:
+    """For every candidate the hash of the page's longest paragraph outside it; page
+    furniture doesn't count.  Where it differs, the pages differ."""
+    longest = sorted(((len(t), t, page.elements[k].start) for _, k, t in page.pieces
+                      if not page.elements[k].furniture and not t.isspace()), reverse=True)
+    found = {}
+    for k in candidates(page):
+        e = page.elements[k]
+        text = next((t for _, t, start in longest if not e.start <= start < e.end), "")
+        found[k] = xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1
+    return found
+
+
 def joined_blocks(page: Page, dropped: set[int]) -> str:
     """Text of all elements but the dropped ones; one line per block."""
     gone = [False] * len(page.elements)
@@ -138,16 +151,14 @@ def host_of(url: str | None) -> str:
 
 def template_subtrees(pages: DataFrame, least: int = PAGES) -> DataFrame:
     """``page`` (hash of address and markup) and ``repeated``: the hashes of its subtrees that
-    occur on at least ``least`` pages of the host whose longest paragraphs differ."""
+    occur on at least ``least`` pages of the host that differ around them."""
     def hashed(batches):
         for block in blocks(batches, "html"):
             rows = []
             for page, url, html in zip(*(block.column(c).to_pylist() for c in ("page", "url", "html"))):
                 parsed = parse(html)
-                longest = max((t for _, _, t in parsed.pieces), key=len, default="")
-                body = xxhash.xxh64_intdigest(longest.encode("utf-8", "surrogatepass")) >> 1
-                found = {subtree(html, parsed.elements[k]) for k in candidates(parsed)}
-                rows += [(page, host_of(url), s, body) for s in found]
+                rows += {(page, host_of(url), subtree(html, parsed.elements[k]), body)
+                         for k, body in surroundings(parsed).items()}
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.int64(), pa.string(), pa.int64(), pa.int64()))],
                 names=["page", "host", "subtree", "body"])

@@ -112,8 +112,11 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
 def train_tagger(docs: DataFrame, rows: int = TRAINING_DOCS) -> Tagger | None:
     """A tagger fitted on the pattern spans of at most ``rows`` documents, chosen by
     a hash of their ids; None if there are none to learn from."""
-    sample = (docs.select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, 200_000).alias("text"))
-              .where(F.col("text").rlike(r"@|[0-9]{3}")).orderBy("h", F.xxhash64("text")).limit(rows))
+    key = F.xxhash64("doc_id", "text")
+    chosen = (docs.where(F.col("text").rlike(r"@|[0-9]{3}")).select(key.alias("h")).distinct()
+              .orderBy("h").limit(rows))
+    sample = (docs.select(key.alias("h"), F.substring("text", 1, 200_000).alias("text"))
+              .join(F.broadcast(chosen), "h").distinct().orderBy("h"))
     x, y = training_windows([r.text for r in sample.collect()])
     if not len(x):
         return None
