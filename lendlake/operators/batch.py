@@ -20,21 +20,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Tables known to stay tiny (a handful of membership tiers, librarian logins)
-# may be broadcast once their row count is checked against this bound.
-BROADCAST_ROW_LIMIT = 10_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked first.
-
-    Counting at most ``max_rows + 1`` rows is cheap; above the bound the
-    frame is returned unhinted and Spark's own size-based planning decides.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def first_per_key(requests: DataFrame, keys: list[str], seq: str = "seq",
                   flag: str = "is_first") -> DataFrame:
@@ -62,16 +47,15 @@ def rank_within(df: DataFrame, keys: list[str], order: str, out: str) -> DataFra
 
     Rows are range partitioned on (keys, order), so one hot key is spread
     over many partitions instead of one task, and sorted inside each
-    partition.  A row's position inside its partition is then
-    ``monotonically_increasing_id`` minus the partition's id offset, which is
-    reproducible because the partition's content and order are fixed.  One
+    partition.  Partition number and position are written with the rows, as
+    Spark would cut the ranges anew for a second use of the same frame.  One
     small aggregate per (partition, key) slice gives the slice's first
     position and size; a key's rank adds the sizes of its slices in earlier
     partitions.  Only that slice table is joined back.
     """
-    ranged = (df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-              .withColumn("_rw_part", F.spark_partition_id())
-              .withColumn("_rw_pos", F.monotonically_increasing_id()))
+    ranged = materialize(df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
+                         .withColumn("_rw_part", F.spark_partition_id())
+                         .withColumn("_rw_pos", F.monotonically_increasing_id()))
     slices = ranged.groupBy("_rw_part", *keys).agg(F.min("_rw_pos").alias("_rw_first"),
                                                 F.count(F.lit(1)).alias("_rw_n"))
     before = Window.partitionBy(*keys).orderBy("_rw_part").rowsBetween(

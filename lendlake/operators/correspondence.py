@@ -1,8 +1,7 @@
 """Batch message and announcement changes.
 
-Fan-out to every librarian uses the librarian logins as one small array
-whose size is checked before it is attached to each request; requests are
-never joined pairwise against an unbounded table.
+Fan-out pairs each accepted request with every librarian login: one message
+for each of them is what is asked for, and nothing else is paired.
 """
 
 from __future__ import annotations
@@ -12,18 +11,16 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import strip_ws
-from lendlake.operators.batch import BROADCAST_ROW_LIMIT, assign_ids, last_per_key, materialize
+from lendlake.operators.batch import assign_ids, last_per_key, materialize
 from lendlake.operators.lending import BatchResult
 from lendlake.operators.messaging import user_of_member
 from lendlake.sources.tables import Library
 
-def librarian_ids(lib: Library, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """One row holding the sorted array of librarian user ids (bounded)."""
-    libs = lib.users.filter(F.col("user_type") == "librarian").select("user_id")
-    n = libs.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"more than {limit} librarian logins; fan-out would not be bounded")
-    return libs.agg(F.sort_array(F.collect_list("user_id")).alias("_librarians"))
+
+def librarian_ids(lib: Library) -> DataFrame:
+    """One row per librarian login: ``to_user_id``."""
+    return (lib.users.filter(F.col("user_type") == "librarian")
+            .select(F.col("user_id").alias("to_user_id")))
 
 
 def _with_ids(lib: Library, rows: DataFrame, order: str) -> DataFrame:
@@ -69,8 +66,7 @@ def send_messages(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
 
 def _fan_out(lib: Library, accepted: DataFrame) -> DataFrame:
     """One row per (accepted request, librarian)."""
-    return (accepted.crossJoin(F.broadcast(librarian_ids(lib)))
-            .select("*", F.explode("_librarians").alias("to_user_id")).drop("_librarians"))
+    return accepted.crossJoin(librarian_ids(lib))
 
 
 def fan_out_inquiries(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
@@ -79,7 +75,7 @@ def fan_out_inquiries(lib: Library, requests: DataFrame, as_of=None) -> BatchRes
     'empty_inquiry'; with no librarian at all every request is refused
     'no_librarian'."""
     a = AsOf.of(as_of)
-    libs = librarian_ids(lib).select(F.size("_librarians").alias("_n"))
+    libs = librarian_ids(lib).agg(F.count("to_user_id").alias("_n"))
     text = strip_ws(F.col("message"))
     r = requests.crossJoin(F.broadcast(libs)).withColumn(
         "reason", F.when(F.col("message").isNull() | (text == ""), "empty_inquiry")

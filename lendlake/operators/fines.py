@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import SECONDS_PER_DAY, AsOf
-from lendlake.operators.batch import assign_ids, bounded_broadcast
+from lendlake.operators.batch import assign_ids
 from lendlake.operators.common import book_titles, member_names
 from lendlake.sources.tables import Library
 
@@ -20,9 +20,8 @@ from lendlake.sources.tables import Library
 def _priced_candidates(lib: Library) -> DataFrame:
     """Open loans of known members whose tier has a daily rate and that carry
     no overdue fine yet (paid or not).  Not yet filtered by date."""
-    rates = bounded_broadcast(lib.member_tiers.filter(F.col("fine_per_day").isNotNull())
-                              .select(F.col("tier_id").alias("membership_tier"),
-                                      "fine_per_day"))
+    rates = (lib.member_tiers.filter(F.col("fine_per_day").isNotNull())
+             .select(F.col("tier_id").alias("membership_tier"), "fine_per_day"))
     members = lib.members.select("member_id", "membership_tier").join(rates, "membership_tier")
     fined = (lib.fines.filter((F.col("fine_type") == "overdue") & F.col("loan_id").isNotNull())
              .select("loan_id"))

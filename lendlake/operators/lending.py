@@ -115,12 +115,9 @@ def return_loans(lib: Library, requests: DataFrame, as_of=None,
         F.col("confirmed_user_id").alias("to_user_id"),
         F.lit(None).cast("string").alias("to_user_type"),
         F.concat(F.lit("Book Return Confirmation: "), title).alias("subject"),
-        F.format_string("Dear %s,\n\nYour book has been returned to the library.\n\n"
-                        "- Title: \"%s\"\n- Author: %s\n- ISBN: %s\n- Return Date: %s\n\n"
-                        "Thank you,\nLibrary Staff",
-                        F.coalesce("member_name", F.lit("member")), title,
-                        F.coalesce("author", F.lit("")), "book_id",
-                        F.lit(a.today.isoformat())).alias("message"),
+        F.format_string("Checked in on %s: copy %s of \"%s\". It no longer counts towards the "
+                        "loans of %s.", F.lit(a.today.isoformat()), "book_id", title,
+                        F.coalesce("member_name", F.lit("this account"))).alias("message"),
         a.ts().alias("sent_date"), F.lit(False).alias("is_read"),
         F.lit("return_confirmation").alias("message_type"), F.lit("normal").alias("priority"))
     audits = audit_rows(lib, done.select(

@@ -8,12 +8,13 @@ per-member rows to the members table.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.clock import AsOf
+from lendlake.functions.clock import AsOf, utc_date
 from lendlake.functions.text import collapse_ws, contains_folded, extract_email
-from lendlake.operators.batch import bounded_broadcast
 from lendlake.operators.common import book_titles, top_n, top_per, zero_if_null
 from lendlake.operators.messaging import return_notifications, user_of_member
 from lendlake.sources.tables import Library
@@ -65,7 +66,7 @@ ORDER BY rank LIMIT 10
 
 
 def _tiers(lib: Library) -> DataFrame:
-    return bounded_broadcast(lib.member_tiers.withColumnRenamed("tier_id", "membership_tier"))
+    return lib.member_tiers.withColumnRenamed("tier_id", "membership_tier")
 
 
 def member_profile(lib: Library) -> DataFrame:
@@ -291,60 +292,78 @@ LEFT JOIN fs ON fs.member_id = m.member_id LEFT JOIN rc ON rc.member_id = m.memb
 
 
 def member_dashboard(lib: Library, as_of=None, n: int = 5) -> DataFrame:
-    """Per-member dashboard: counts of open, overdue and recent-return loans,
-    the latest loans, returns, librarian replies and return notices (each at
-    most ``n``), and the catalogue's available total.  Lists are bounded so a
-    very active member never builds an unbounded row."""
+    """What every member's page shows, as one row per entry.
+
+    ``section`` is ``loan`` (all loans, newest first by ``day``), ``return`` (the
+    latest ``n``), ``reply`` (all librarian replies, with their text), ``notice``
+    (the latest ``n`` return notices of the past week) or ``count`` (``title`` names
+    the figure, ``number`` holds it).
+    """
     a = AsOf.of(as_of)
     loans = lib.loans.join(book_titles(lib.books, "author"), "book_id")
-
-    def bounded_list(df: DataFrame, order: list[Column], fields: list[str], name: str):
-        ranked = top_per(df, "member_id", order, n)
-        return ranked.groupBy("member_id").agg(
-            F.sort_array(F.collect_list(F.struct("rank", *fields))).alias(name))
-
-    latest_loans = bounded_list(loans, [F.desc_nulls_last("loan_date"), F.asc("loan_id")],
-                                ["loan_id", "title", "due_date", "return_date"], "loans")
-    returns = bounded_list(loans.filter(F.col("return_date").isNotNull()),
-                           [F.desc("return_date"), F.asc("loan_id")],
-                           ["loan_id", "title", "return_date"], "recent_returns")
-    me = user_of_member(lib)
-    replies_src = (lib.messages.filter(F.col("message_type") == "librarian_reply")
-                   .join(me.withColumnRenamed("user_id", "to_user_id"), "to_user_id"))
-    replies = bounded_list(replies_src, [F.desc("sent_date"), F.asc("message_id")],
-                           ["message_id", "subject", "sent_date"], "librarian_replies")
-    notices = (return_notifications(lib, as_of=a, n=n).groupBy("member_id")
-               .agg(F.sort_array(F.collect_list(F.struct("rank", "message_id", "subject",
-                                                         "sent_date"))).alias("return_notices")))
+    returns = top_per(loans.filter(F.col("return_date").isNotNull()), "member_id",
+                      [F.desc("return_date"), F.asc("loan_id")], n)
+    replies = (lib.messages.filter(F.col("message_type") == "librarian_reply")
+               .join(user_of_member(lib).withColumnRenamed("user_id", "to_user_id"), "to_user_id"))
     available = lib.books.agg(
         F.count_if(F.col("availability_status") == "Available").alias("available_books"))
-    return (lib.members.select("member_id", "name")
-            .join(loan_counts(lib, a), "member_id", "left")
-            .join(latest_loans, "member_id", "left")
-            .join(returns, "member_id", "left")
-            .join(replies, "member_id", "left")
-            .join(notices, "member_id", "left")
-            .crossJoin(F.broadcast(available))
-            .select("member_id", "name", zero_if_null("active_loans"),
-                    zero_if_null("overdue_loans"),
-                    F.coalesce(F.size("recent_returns"), F.lit(0)).cast("long")
-                    .alias("recent_return_count"),
-                    "available_books", "loans", "recent_returns", "librarian_replies",
-                    "return_notices"))
-
-
-# States the dashboard's counts; its bounded lists are checked separately.
+    figures = ["active_loans", "overdue_loans", "available_books"]
+    counts = (lib.members.select("member_id").join(loan_counts(lib, a), "member_id", "left")
+              .crossJoin(F.broadcast(available))
+              .select("member_id", F.inline(F.array(*[
+                  F.struct(F.lit(c).alias("title"), zero_if_null(c).alias("number")) for c in figures]))))
+
+    def entries(df: DataFrame, section: str, **fields: Column | str) -> DataFrame:
+        made = {k: F.col(v) if isinstance(v, str) else v for k, v in fields.items()}
+        return df.select("member_id", F.lit(section).alias("section"), *[
+            made.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in DASHBOARD_FIELDS.items()])
+
+    overdue = F.coalesce(F.col("return_date").isNull() & (F.col("due_date") < a.today_col()), F.lit(False))
+    book = {"item_id": "loan_id", "title": "title", "author": "author", "return_date": "return_date"}
+    note = {"item_id": "message_id", "title": "subject", "day": utc_date(F.col("sent_date"))}
+    parts = [entries(loans, "loan", **book, day="loan_date", due_date="due_date", overdue=overdue),
+             entries(returns, "return", **book, day="return_date"),
+             entries(replies, "reply", **note, message="message"),
+             entries(return_notifications(lib, as_of=a, n=n), "notice", **note),
+             entries(counts, "count", title="title", number="number")]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+DASHBOARD_FIELDS = {"item_id": "long", "title": "string", "author": "string", "message": "string",
+                    "day": "date", "due_date": "date", "return_date": "date", "overdue": "boolean",
+                    "number": "long"}
+
 MEMBER_DASHBOARD_SQL = """
-SELECT m.member_id, m.name,
-       (SELECT count(*) FROM loans l WHERE l.member_id = m.member_id AND l.return_date IS NULL)
-         AS active_loans,
-       (SELECT count(*) FROM loans l WHERE l.member_id = m.member_id AND l.return_date IS NULL
-          AND l.due_date < DATE '2024-07-01') AS overdue_loans,
-       least(5, (SELECT count(*) FROM loans l JOIN books b ON b.isbn = l.book_id
-                 WHERE l.member_id = m.member_id AND l.return_date IS NOT NULL))
-         AS recent_return_count,
-       (SELECT count(*) FROM books WHERE availability_status = 'Available') AS available_books
-FROM members m
+WITH mu AS (SELECT member_id, min(user_id) AS user_id FROM users WHERE member_id IS NOT NULL
+            GROUP BY member_id),
+bl AS (SELECT l.*, b.title, b.author FROM loans l JOIN books b ON b.isbn = l.book_id),
+told AS (SELECT mu.member_id, m.*, CAST(m.sent_date AT TIME ZONE 'UTC' AS DATE) AS day
+         FROM messages m JOIN mu ON mu.user_id = m.to_user_id)
+SELECT member_id, 'loan' AS section, loan_id AS item_id, title, author, NULL::VARCHAR AS message,
+       loan_date AS day, due_date, return_date,
+       COALESCE(return_date IS NULL AND due_date < DATE '2024-07-01', false) AS overdue, NULL::BIGINT AS number
+FROM bl
+UNION ALL
+SELECT member_id, 'return', loan_id, title, author, NULL, return_date, NULL, return_date, NULL, NULL
+FROM (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY return_date DESC, loan_id) AS r
+      FROM bl WHERE return_date IS NOT NULL) WHERE r <= 5
+UNION ALL
+SELECT member_id, 'reply', message_id, subject, NULL, message, day, NULL, NULL, NULL, NULL
+FROM told WHERE message_type = 'librarian_reply'
+UNION ALL
+SELECT member_id, 'notice', message_id, subject, NULL, NULL, day, NULL, NULL, NULL, NULL
+FROM (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY sent_date DESC, message_id) AS r
+      FROM told WHERE message_type = 'return_confirmation'
+        AND sent_date >= TIMESTAMPTZ '2024-06-24 00:00:00+00') WHERE r <= 5
+UNION ALL
+SELECT m.member_id, 'count', NULL, c.title, NULL, NULL, NULL, NULL, NULL, NULL, c.number
+FROM members m LEFT JOIN (
+  SELECT member_id, count(*) FILTER (WHERE return_date IS NULL) AS active,
+         count(*) FILTER (WHERE return_date IS NULL AND due_date < DATE '2024-07-01') AS overdue
+  FROM loans GROUP BY member_id) l ON l.member_id = m.member_id,
+LATERAL (VALUES ('active_loans', COALESCE(l.active, 0)), ('overdue_loans', COALESCE(l.overdue, 0)),
+         ('available_books', (SELECT count(*) FROM books WHERE availability_status = 'Available')))
+  AS c(title, number)
 """
 
 

@@ -47,15 +47,21 @@ def read_snapshot(spark: SparkSession, dest_root: str, name: str) -> Library:
     return Library.read(spark, folder)
 
 
+# Stands for NULL in exported files, so that empty text stays apart from it.
+NULL_TEXT = "\\N"
+
+
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a report as a CSV folder with a header line.  Text with commas,
     quotes or line breaks is quoted so that reading it back with
     ``read_exported_csv`` gives the same rows.  Fails if ``path`` exists."""
     (df.write.mode("errorifexists").option("header", True).option("quoteAll", True)
-     .option("escape", '"').option("nullValue", None).option("emptyValue", '""')
+     .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").csv(path))
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-            .option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(path))
+            .option("escape", '"').option("nullValue", NULL_TEXT).option("emptyValue", "")
+            .option("dateFormat", "yyyy-MM-dd").csv(path))

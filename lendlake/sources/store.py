@@ -32,6 +32,7 @@ class _Fs:
 
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
+        self._spark = spark
         self._jvm = jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(conf)
@@ -51,12 +52,23 @@ class _Fs:
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p))]
 
     def write_new(self, p: str, text: str) -> None:
-        """Create a file that must not exist yet."""
-        out = self.fs.create(self.path(p), False)
+        """Create a file that must not exist yet.  It is written under another name
+        and renamed when complete, so no reader finds half of it."""
+        part = f"{p}.{uuid.uuid4().hex}.part"
+        out = self.fs.create(self.path(part), False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        files = hadoop.FileContext.getFileContext(self.fs.getUri(), self.fs.getConf())
+        target = self.fs.makeQualified(self.path(p))
+        files.rename(self.fs.makeQualified(self.path(part)), target, self._no_options())
+
+    def _no_options(self):
+        """Rename options that refuse to replace an existing file."""
+        gateway = self._spark.sparkContext._gateway
+        return gateway.new_array(getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
 
     def read(self, p: str) -> str:
         stream = self.fs.open(self.path(p))

@@ -1,13 +1,12 @@
 """Streaming jobs: audit ingestion, hourly audit activity, daily message
 volume and per-user unread badges.
 
-Sources are read with declared schemas.  Event-time jobs keep state only
-for the lateness the data allows (``max_lateness``); rows arriving later
-than that relative to the newest event seen are dropped as late, and
-re-shipped copies of an audit row (same log_id and content) are removed by
-watermarked de-duplication.  All jobs keep their progress in a checkpoint
-under the session's shared work folder, so a restart resumes where the last
-committed micro-batch ended.
+Sources are read with declared schemas.  No row is dropped for being late:
+counts are written per micro-batch and added up on reading, and re-shipped
+copies of an audit row (same log_id and content) are found among the rows
+already stored.  All jobs keep their progress in a checkpoint under the
+session's shared work folder, so a restart resumes where the last committed
+micro-batch ended.
 """
 
 from __future__ import annotations
@@ -21,9 +20,8 @@ from lendlake.functions.clock import utc_date
 from lendlake.session import work_dir
 from lendlake.sources.store import is_file
 from lendlake.sources.tables import SCHEMAS, table_path
-from lendlake.streaming.sinks import ChangelogSink
+from lendlake.streaming.sinks import ChangelogSink, UniqueRowSink
 
-MAX_LATENESS = "14 days"
 # Upper bound on new files per micro-batch, so a large backlog is taken in
 # several bounded batches rather than one.
 FILES_PER_TRIGGER = 1000
@@ -53,11 +51,9 @@ def _state_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir or f"{work_dir(spark)}/streams/{name}-{uuid.uuid4().hex}"
 
 
-def unique_audit_rows(events: DataFrame, max_lateness: str = MAX_LATENESS) -> DataFrame:
-    """Audit rows with re-shipped copies removed (copies share log_id and
-    timestamp, so state for a row is dropped once the watermark passes it)."""
-    return (events.withWatermark("timestamp", max_lateness)
-            .dropDuplicates(["log_id", "timestamp"]))
+def audit_table(state_dir: str) -> UniqueRowSink:
+    """Where a stream keeps the audit rows that it has seen."""
+    return UniqueRowSink(f"{state_dir}/table", "log_id", "timestamp")
 
 
 INGEST_AUDIT_STREAM_SQL = "SELECT DISTINCT * FROM audit_logs"
@@ -66,47 +62,51 @@ INGEST_AUDIT_STREAM_SQL = "SELECT DISTINCT * FROM audit_logs"
 def start_audit_ingest(spark: SparkSession, path: str, state_dir: str,
                        max_files_per_trigger: int | None = FILES_PER_TRIGGER,
                        available_now: bool = True):
-    """Start the ingestion stream into ``state_dir/table`` (an append-only
-    Parquet table whose commit log makes each micro-batch exactly-once)."""
-    rows = unique_audit_rows(read_stream(spark, path, "audit_logs", max_files_per_trigger))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
+    """Start the ingestion stream into ``audit_table(state_dir)``."""
+    writer = (read_stream(spark, path, "audit_logs", max_files_per_trigger).writeStream
+              .foreachBatch(audit_table(state_dir).write_batch)
               .option("checkpointLocation", f"{state_dir}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(f"{state_dir}/table")
+    return writer.start()
 
 
 def ingest_audit_stream(spark: SparkSession, path: str, state_dir: str | None = None) -> DataFrame:
     """Ingest the audit log as a stream; returns the resulting table."""
     state = _state_dir(spark, "ingest_audit", state_dir)
     _run(start_audit_ingest(spark, path, state))
-    return spark.read.schema(SCHEMAS["audit_logs"]).parquet(f"{state}/table")
+    return audit_table(state).rows(spark, SCHEMAS["audit_logs"])
 
 
 ACTIVITY_SCHEMA = "hour_start TIMESTAMP, user_id BIGINT, events BIGINT"
 
 
 def start_audit_activity(spark: SparkSession, path: str, state_dir: str,
-                         max_files_per_trigger: int | None = FILES_PER_TRIGGER,
-                         max_lateness: str = MAX_LATENESS):
-    rows = unique_audit_rows(read_stream(spark, path, "audit_logs", max_files_per_trigger),
-                             max_lateness)
-    hourly = (rows.groupBy(F.window("timestamp", "1 hour"), "user_id")
-              .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("window.start").alias("hour_start"), "user_id", "events"))
-    sink = ChangelogSink(f"{state_dir}/changes")
-    return (hourly.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
+                         max_files_per_trigger: int | None = FILES_PER_TRIGGER):
+    seen = audit_table(state_dir)
+    sink = ChangelogSink(f"{state_dir}/changes", additive=True)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("log_id", "timestamp", "user_id")
+        seen.write_batch(rows, batch_id)
+        hourly = (seen.rows(batch.sparkSession, rows.schema, batch_id)
+                  .groupBy(F.window("timestamp", "1 hour"), "user_id")
+                  .agg(F.count(F.lit(1)).alias("events"))
+                  .select(F.col("window.start").alias("hour_start"), "user_id", "events"))
+        sink.write_batch(hourly, batch_id)
+
+    return (read_stream(spark, path, "audit_logs", max_files_per_trigger).writeStream
+            .foreachBatch(write_batch).option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
 def audit_activity_stream(spark: SparkSession, path: str,
                           state_dir: str | None = None) -> DataFrame:
     """Hourly audit activity per user (copies counted once, late rows
-    accepted within the allowed lateness)."""
+    included)."""
     state = _state_dir(spark, "audit_activity", state_dir)
     _run(start_audit_activity(spark, path, state))
-    return ChangelogSink(f"{state}/changes").latest(spark, ["hour_start", "user_id"],
-                                                    ACTIVITY_SCHEMA)
+    return ChangelogSink(f"{state}/changes", additive=True).latest(
+        spark, ["hour_start", "user_id"], ACTIVITY_SCHEMA)
 
 
 AUDIT_ACTIVITY_STREAM_SQL = """
@@ -120,18 +120,18 @@ VOLUME_SCHEMA = ("day DATE, message_type STRING, priority STRING, messages BIGIN
 
 
 def start_message_volume(spark: SparkSession, path: str, state_dir: str,
-                         max_files_per_trigger: int | None = FILES_PER_TRIGGER,
-                         max_lateness: str = MAX_LATENESS):
-    msgs = read_stream(spark, path, "messages", max_files_per_trigger)
-    daily = (msgs.withWatermark("sent_date", max_lateness)
-             .groupBy(F.window("sent_date", "1 day"), "message_type", "priority")
-             .agg(F.count(F.lit(1)).alias("messages"),
-                  F.count_if(F.col("is_read") == F.lit(False)).alias("unread"))
-             .select(utc_date(F.col("window.start")).alias("day"), "message_type", "priority",
-                     "messages", "unread"))
-    sink = ChangelogSink(f"{state_dir}/changes")
-    return (daily.writeStream.outputMode("update").foreachBatch(sink.write_batch)
-            .option("checkpointLocation", f"{state_dir}/checkpoint")
+                         max_files_per_trigger: int | None = FILES_PER_TRIGGER):
+    sink = ChangelogSink(f"{state_dir}/changes", additive=True)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        daily = (batch.where("sent_date is not null")
+                 .groupBy(utc_date(F.col("sent_date")).alias("day"), "message_type", "priority")
+                 .agg(F.count(F.lit(1)).alias("messages"),
+                      F.count_if(F.col("is_read") == F.lit(False)).alias("unread")))
+        sink.write_batch(daily, batch_id)
+
+    return (read_stream(spark, path, "messages", max_files_per_trigger).writeStream
+            .foreachBatch(write_batch).option("checkpointLocation", f"{state_dir}/checkpoint")
             .trigger(availableNow=True).start())
 
 
@@ -140,7 +140,7 @@ def message_volume_stream(spark: SparkSession, path: str,
     """Daily message counts per type and priority, late rows included."""
     state = _state_dir(spark, "message_volume", state_dir)
     _run(start_message_volume(spark, path, state))
-    return ChangelogSink(f"{state}/changes").latest(
+    return ChangelogSink(f"{state}/changes", additive=True).latest(
         spark, ["day", "message_type", "priority"], VOLUME_SCHEMA)
 
 

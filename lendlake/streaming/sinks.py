@@ -27,8 +27,11 @@ from lendlake.sources.store import _Fs
 
 
 class ChangelogSink:
-    def __init__(self, root: str):
+    """``additive``: batches hold amounts that add up per key, not new totals."""
+
+    def __init__(self, root: str, additive: bool = False):
         self.root = root.rstrip("/")
+        self.additive = additive
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/batch={batch_id}/run={uuid.uuid4().hex}"
@@ -58,7 +61,7 @@ class ChangelogSink:
         return paths
 
     def latest(self, spark: SparkSession, keys: list[str], schema: str) -> DataFrame:
-        """Serving view: the last emitted row per key."""
+        """Serving view: the last emitted row per key, or the sums per key."""
         cols = [c.split(" ")[0] for c in schema.split(", ")]
         base, upto = self._base(spark)
         paths = self.committed_paths(spark, after=upto)
@@ -74,6 +77,8 @@ class ChangelogSink:
             return spark.createDataFrame([], schema)
         changes = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         values = [c for c in cols if c not in keys]
+        if self.additive:
+            return changes.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values]).select(*cols)
         # max_by combines map-side, so a key changed in many batches is
         # reduced per task before the shuffle.
         latest = changes.groupBy(*keys).agg(
@@ -94,3 +99,38 @@ class ChangelogSink:
         view = self.latest(spark, keys, schema)
         view.write.mode("errorifexists").parquet(folder)
         return folder
+
+
+class UniqueRowSink(ChangelogSink):
+    """An append-only table with one row per key, however late a copy arrives.
+
+    A micro-batch is compared with the rows of earlier batch ids only, so running
+    it again gives the same rows.  Copies share their ``time``, so only rows
+    from the batch's own span of time are read.
+    """
+
+    def __init__(self, root: str, key: str, time: str):
+        super().__init__(root)
+        self.key, self.time = key, time
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = [p for p in self.committed_paths(spark) if self._batch_of(p) < batch_id]
+        fresh = batch.dropDuplicates([self.key])
+        if earlier:
+            low, high = batch.agg(F.min(self.time), F.max(self.time)).first()
+            near = F.col(self.time).isNull()
+            if low is not None:
+                near = near | F.col(self.time).between(F.lit(low), F.lit(high))
+            stored = spark.read.schema(batch.schema).parquet(*earlier).where(near).select(self.key)
+            fresh = fresh.join(stored, self.key, "left_anti").select(*batch.columns)
+        super().write_batch(fresh, batch_id)
+
+    @staticmethod
+    def _batch_of(path: str) -> int:
+        return int(path.rsplit("/batch=", 1)[1].split("/", 1)[0])
+
+    def rows(self, spark: SparkSession, schema, batch_id: int | None = None) -> DataFrame:
+        """All rows, or those that one micro-batch added."""
+        paths = [p for p in self.committed_paths(spark) if batch_id in (None, self._batch_of(p))]
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -275,3 +275,24 @@ def test_first_and_last_per_key_match_model(spark, seed):
         by_key.setdefault(k, []).append(s)
     assert firsts == {min(v) for v in by_key.values()}
     assert lasts == {max(v) for v in by_key.values()}
+
+
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_rank_within_keeps_all_rows_over_many_partitions(spark, keys):
+    settings = {"spark.sql.execution.rangeExchange.sampleSizePerPartition": "1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = spark.range(4000, numPartitions=7).selectExpr(
+            "id * 7919 % 4001 AS seq", "id % 3 AS k", "repeat(cast(id AS string), 20) AS payload")
+        got = rows(rank_within(df, keys, "seq", "pos"))
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    groups = {}
+    for r in sorted(got, key=lambda r: r["seq"]):
+        groups.setdefault(r["k"] if keys else 0, []).append(r["pos"])
+    assert len(got) == 4000
+    assert all(g == list(range(1, len(g) + 1)) for g in groups.values())

@@ -79,9 +79,12 @@ def test_snapshot_refuses_existing_name(spark, tmp_path):
 
 def test_csv_export_round_trip(spark, tmp_path):
     # Made-up names and titles with separators, quotes and line breaks.
-    books = [{"isbn": "1", "title": 'Commas, "quotes"\nand lines', "author": "A"}]
-    members = [{"member_id": 1, "name": "O'Neil, Pat", "contact_info": "x"}]
-    loans = [{"loan_id": 7, "book_id": "1", "member_id": 1, "due_date": D("2024-06-01")}]
+    books = [{"isbn": "1", "title": 'Commas, "quotes"\nand lines', "author": "A"},
+             {"isbn": "2", "title": "  outer blanks \t", "author": "A"},
+             {"isbn": "3", "title": "", "author": "A"}]
+    members = [{"member_id": 1, "name": "O'Neil, Pat ", "contact_info": "x"}]
+    loans = [{"loan_id": 7 + int(b["isbn"]), "book_id": b["isbn"], "member_id": 1,
+              "due_date": D("2024-06-01")} for b in books]
     lib = library(spark, books=books, members=members, loans=loans)
     report = circulation.overdue_loans(lib).select("loan_id", "title", "member_name",
                                                    "due_date", "days_overdue")
@@ -204,3 +207,15 @@ def test_compact_folds_appended_pieces(spark, tmp_path):
     assert len(store.manifest()["fines"]) == 3
     store.compact("fines")
     assert len(store.manifest()["fines"]) == 1 and store.library().fines.count() == count
+
+
+def test_unfinished_manifest_is_not_a_version(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    store = TableStore(spark, folder)
+    store.publish({"member_tiers": spark.range(1)})
+    (tmp_path / "store" / "manifests" / "2.json.0a1b.part").write_text('{"tab')
+    assert store.versions() == [1] and "member_tiers" in store.manifest()
+    assert store.publish({"member_tiers": spark.range(2)}) == 2
+    with pytest.raises(Exception):
+        store._fs.write_new(f"{folder}/manifests/2.json", "again")
+    assert store.read("member_tiers").count() == 2

@@ -8,6 +8,7 @@ final result must equal an uninterrupted run's.
 import os
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -43,8 +44,9 @@ def test_stream_matches_batch(spark, tmp_path, folder, job, sql):
 
 
 def _split_table(src: str, dest_dir: str, table: str, parts: int) -> None:
-    """Write a table as ``parts`` files, oldest first (file order = row order)."""
+    """Write a table as ``parts`` files, its rows in random order."""
     data = pq.read_table(os.path.join(src, f"{table}.parquet"))
+    data = data.take(np.random.default_rng(4).permutation(data.num_rows))
     folder = os.path.join(dest_dir, f"{table}.parquet")
     os.makedirs(folder)
     step = -(-data.num_rows // parts)
@@ -61,22 +63,19 @@ def _stop_after_first_batch(query) -> None:
 
 
 def test_ingest_and_activity_survive_restart(spark, tmp_path):
-    # Rows of the regular folder arrive at most ten days late, as the stream
-    # jobs assume; the irregular folder is in random order, so a multi-batch
-    # run over it would rightly drop rows as late.
     src = data_dir("sf0.01")
     _split_table(src, str(tmp_path / "lib"), "audit_logs", 4)
     lib = str(tmp_path / "lib")
     state = str(tmp_path / "ingest")
     _stop_after_first_batch(streams.start_audit_ingest(spark, lib, state, max_files_per_trigger=1))
     streams.start_audit_ingest(spark, lib, state, max_files_per_trigger=1).awaitTermination()
-    table = spark.read.parquet(f"{state}/table")
+    table = streams.audit_table(state).rows(spark, streams.SCHEMAS["audit_logs"])
     assert_same(table, duck(src), INGEST_SQL)
 
     act = str(tmp_path / "activity")
     _stop_after_first_batch(streams.start_audit_activity(spark, lib, act, max_files_per_trigger=1))
     streams.start_audit_activity(spark, lib, act, max_files_per_trigger=1).awaitTermination()
-    result = streams.ChangelogSink(f"{act}/changes").latest(
+    result = streams.ChangelogSink(f"{act}/changes", additive=True).latest(
         spark, ["hour_start", "user_id"], streams.ACTIVITY_SCHEMA)
     assert_same(result, duck(src), ACTIVITY_SQL)
 
@@ -88,7 +87,7 @@ def test_message_streams_survive_restart(spark, tmp_path):
     vol = str(tmp_path / "volume")
     _stop_after_first_batch(streams.start_message_volume(spark, lib, vol, max_files_per_trigger=1))
     streams.start_message_volume(spark, lib, vol, max_files_per_trigger=1).awaitTermination()
-    result = streams.ChangelogSink(f"{vol}/changes").latest(
+    result = streams.ChangelogSink(f"{vol}/changes", additive=True).latest(
         spark, ["day", "message_type", "priority"], streams.VOLUME_SCHEMA)
     assert_same(result, duck(src), VOLUME_SQL)
 
