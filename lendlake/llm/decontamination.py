@@ -8,8 +8,8 @@ agree: one value of the question must stand for one value in the document,
 wherever it occurs.
 
 Templates are made where they can match only: every benchmark window names its
-longest literal word as its anchor, and a document window is built around each
-word that is an anchor.  No match is lost by that, as equal templates hold equal
+longest pair of neighbouring literal words as its anchor, and a document window is
+built around each pair that is an anchor.  No match is lost by that, as equal templates hold equal
 literal words.
 """
 
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from lendlake.llm.frames import checkpointed
 
 WINDOW = 8
-# A window needs this many literal words; fewer would match unrelated text.
+# A window needs this many literal words; fewer would match unrelated text, and
+# more than half of a window's words always include two neighbours.
 LITERALS = 5
 # Benchmark anchors (16 bytes each) that are sent to all tasks; more are joined
 # by a shuffle, with the same result.
@@ -49,18 +50,20 @@ def template(words: Column) -> Column:
 
 def benchmark_windows(benchmark: DataFrame, words: int, literals: int) -> DataFrame:
     """``item_id``, ``item_at``, ``template``, ``item_words``, ``anchor`` (hash of the longest
-    literal word) and ``anchor_at`` (its place) of every window with enough literals."""
+    two neighbouring literal words) and ``anchor_at`` (its place) of every window with enough literals."""
     items = (benchmark.select("item_id", words_of(F.col("text")).alias("w")).distinct()
              .where(F.size("w") >= words))
     starts = F.explode(F.sequence(F.lit(0), F.size("w") - words)).alias("item_at")
     windows = (items.select("item_id", "w", starts)
                .select("item_id", "item_at", F.slice("w", F.col("item_at") + 1, words).alias("item_words"))
                .withColumn("template", template(F.col("item_words"))))
-    literal = F.filter(F.transform("template", lambda t, i: F.struct(
-        F.length(t).alias("size"), t.alias("word"), i.alias("place"))), lambda s: ~s["word"].isin(*SLOTS))
-    longest = F.array_max(literal)
+    literal = F.filter("template", lambda t: ~t.isin(*SLOTS))
+    pairs = F.transform(F.sequence(F.lit(0), F.lit(words - 2)), lambda i: F.struct(
+        F.length(F.concat(F.get("template", i), F.get("template", i + 1))).alias("size"), i.alias("place"),
+        F.get("template", i).alias("first"), F.get("template", i + 1).alias("second")))
+    longest = F.array_max(F.filter(pairs, lambda p: ~p["first"].isin(*SLOTS) & ~p["second"].isin(*SLOTS)))
     return (windows.where(F.size(literal) >= literals)
-            .withColumns({"anchor": F.xxhash64(longest["word"]), "anchor_at": longest["place"]}))
+            .withColumns({"anchor": F.xxhash64(longest["first"], longest["second"]), "anchor_at": longest["place"]}))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW,
@@ -72,14 +75,18 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = W
     Repeated documents each get their rows; ids may be NULL; other columns are
     ignored.
     """
+    if not words / 2 < literals <= words:
+        raise ValueError("literals must be more than half of words")
     wanted = checkpointed(benchmark_windows(benchmark, words, literals))
     anchors = checkpointed(wanted.groupBy("anchor").agg(F.collect_set("anchor_at").alias("places")))
     if anchors.count() <= BROADCAST_ANCHORS:
         anchors = F.broadcast(anchors)
+    lower = F.transform("w", lambda w: F.lower(w))
+    neighbours = F.zip_with("lower", F.slice("lower", 2, F.size("lower")), lambda a, b: F.xxhash64(a, b))
     spread = (docs.where("text is not null")
               .select("doc_id", F.xxhash64("text").alias("digest"), words_of(F.col("text")).alias("w"))
-              .select("doc_id", "digest", "w",
-                      F.posexplode(F.transform("w", lambda w: F.xxhash64(F.lower(w)))).alias("at", "anchor")))
+              .select("doc_id", "digest", "w", lower.alias("lower"))
+              .select("doc_id", "digest", "w", F.posexplode(neighbours).alias("at", "anchor")))
     near = (spread.join(anchors, "anchor")
             .select("doc_id", "digest", "w", (F.explode(F.transform("places", lambda p: F.col("at") - p))).alias("start"))
             .where((F.col("start") >= 0) & (F.col("start") + words <= F.size("w")))

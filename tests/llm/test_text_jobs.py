@@ -135,13 +135,13 @@ def test_packing_round_trip(spark):
 
 def test_page_text_keeps_the_article_only(spark):
     frame = ("<html><head><title>T</title><script>var a='<p>no</p>'</script></head><body><div><p>Our site slogan</p></div>"
-             "<nav><ul><li>Home</ul></nav><div class='ad'>Buy {0}</div><div><h1>Title {0}</h1><p>Text &amp; more<b> of\n {0}"
-             "<p>Second part</div><section id=comments><p>First!</section><footer>End</footer></body></html>")
+             "<nav><ul><li>Home</ul></nav><div class='ad'>Buy {0}</div><div><h1>Title {0}</h1><p>Text number {0} &amp; more<b> of\n {0}"
+             "<p>Second part {0}</div><section id=comments><p>First!</section><footer>End</footer></body></html>")
     markup = [frame.format(k) for k in range(5)] + [None, "", "<p>open <b>tags", "plain"]
     df = spark.createDataFrame([(k, "http://a.example/" + str(k), h, 0) for k, h in enumerate(markup)],
                                "page_id long, url string, html string, page int")
     got = [r.text for r in pages.main_texts(df).orderBy("page_id").collect()]
-    assert got == [f"Title {k}\nText & more of {k}\nSecond part" for k in range(5)] + ["", "", "open tags", "plain"]
+    assert got == [f"Title {k}\nText number {k} & more of {k}\nSecond part {k}" for k in range(5)] + ["", "", "open tags", "plain"]
 
 
 def test_simhash_groups_match_brute_force(spark):
