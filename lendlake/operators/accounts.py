@@ -146,7 +146,7 @@ def update_users(lib: Library, requests: DataFrame, as_of=None,
     the batch or an earlier accepted request gave it to another login; such
     requests are refused 'username_taken', unknown ids 'not_found'.  For
     several accepted edits of one login the last wins.  Audit rows record
-    old and new values as JSON."""
+    old and new values as JSON, by ``requested_by`` where the requests have it."""
     a = AsOf.of(as_of)
     before = lib.users.select(F.col("user_id").alias("_holder"), "username")
     known = lib.users.select("user_id").withColumn("_known", F.lit(True))
@@ -170,6 +170,7 @@ def update_users(lib: Library, requests: DataFrame, as_of=None,
     edits = winners.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in
                                         ("username", "name", "email", "user_type")],
                            F.lit(True).alias("_hit"))
+    editor = F.col("requested_by") if "requested_by" in requests.columns else F.lit(editor_id)
     joined = lib.users.join(edits, "user_id", "left")
     new_users = joined.select(*[
         F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
@@ -179,8 +180,8 @@ def update_users(lib: Library, requests: DataFrame, as_of=None,
     new = F.struct(*[F.col(f"_new_{c}").alias(c) for c in ("username", "name", "email",
                                                             "user_type")])
     audits = audit_rows(lib, joined.filter(F.col("_hit")).join(
-        winners.select("user_id", "seq"), "user_id").select(
-        "seq", F.lit(editor_id).cast("long").alias("user_id"),
+        winners.select("user_id", "seq", editor.cast("long").alias("_editor")), "user_id").select(
+        "seq", F.col("_editor").alias("user_id"),
         F.format_string("Updated user ID: %d", "user_id").alias("action"),
         F.lit("Users").alias("table_name"), F.col("user_id").cast("string").alias("record_id"),
         to_json_or_null(old).alias("old_values"), to_json_or_null(new).alias("new_values")), a)
@@ -232,7 +233,9 @@ def acquire_requested_books(lib: Library, approvals: DataFrame, as_of=None,
     """Turn approved book requests into catalogue entries.
 
     ``approvals`` has seq, message_id (the request), isbn, title, author,
-    genre, publication_year (text) and lend (bool).  Fields are trimmed;
+    genre, publication_year (text) and lend (bool), and may name the reader
+    (student_user_id, member_id); otherwise the sender of the request is the
+    reader.  Fields are trimmed;
     isbn, title and author are required ('missing_fields'); genre defaults
     to General and a blank or invalid year to 2024.  A copy whose ISBN is
     stored or added earlier in the batch is refused 'duplicate_isbn'.  For
@@ -241,7 +244,10 @@ def acquire_requested_books(lib: Library, approvals: DataFrame, as_of=None,
     to the requester's member (if any) and becomes Loaned.
     """
     a = AsOf.of(as_of)
-    t = approvals.select("seq", "message_id", "lend",
+    for reader in ("student_user_id", "member_id"):
+        if reader not in approvals.columns:
+            approvals = approvals.withColumn(reader, F.lit(None).cast("long"))
+    t = approvals.select("seq", "message_id", "lend", "student_user_id", "member_id",
                          *[strip_ws(F.col(c)).alias(c) for c in
                            ("isbn", "title", "author", "genre", "publication_year")])
     year = F.when(F.col("publication_year").rlike(r"^-?[0-9]{1,4}$"),
@@ -253,6 +259,9 @@ def acquire_requested_books(lib: Library, approvals: DataFrame, as_of=None,
            .join(lib.users.select(F.col("user_id").alias("requester"),
                                   F.col("member_id").alias("_member")), "requester", "left"))
     r = t.join(stored, "isbn", "left").join(req, "message_id", "left")
+    r = (r.withColumn("requester", F.coalesce("student_user_id", "requester"))
+         .withColumn("_member", F.coalesce("member_id", "_member"))
+         .drop("student_user_id", "member_id"))
     pre = F.when(missing, "missing_fields").when(F.col("_stored").isNotNull(), "duplicate_isbn")
     r = r.withColumn("_pre", pre)
     valid = first_per_key(r.filter(F.col("_pre").isNull()), ["isbn"]).withColumn(

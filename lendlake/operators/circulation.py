@@ -7,11 +7,11 @@ members are inner unless a report says otherwise, so orphan loans drop out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf, days_since
-from lendlake.operators.common import book_titles, member_names, top_n, top_per
+from lendlake.operators.common import book_titles, member_names, top_n, top_per, zero_if_null
 from lendlake.sources.tables import Library
 
 
@@ -372,3 +372,51 @@ def date_range_report(lib: Library, report_type: str = "loans", start=None,
     if end_d is not None:
         df = df.filter(F.col("date") <= F.lit(end_d))
     return df
+
+
+def daily_circulation(lib: Library, start="2018-01-01", end="2024-06-30") -> DataFrame:
+    """Per calendar day: copies lent and returned, and copies out and overdue at its close.
+
+    A loan changes these figures on at most four days: when it is lent, falls
+    overdue and comes back.  The changes are summed per day and then added up
+    over the days, so the work grows with the loans, not with loans times days.
+    Changes from before ``start`` count on ``start`` for the two running figures.
+    """
+    first, last = (F.lit(str(d)).cast("date") for d in (start, end))
+    lent, back = F.col("loan_date"), F.col("return_date")
+    out = lent.isNotNull() & (back.isNull() | (back > lent))
+    late = F.when(F.col("due_date").isNotNull(), F.greatest(lent, F.date_add("due_date", 1)))
+    overdue = out & late.isNotNull() & (back.isNull() | (back > late))
+
+    def change(day: Column, **counts: Column | int) -> Column:
+        names = ("lent", "returned", "on_loan", "overdue")
+        return F.struct(day.alias("day"),
+                        *[F.lit(counts.get(n, 0)).cast("long").alias(n) for n in names])
+
+    changes = (lib.loans.select(F.inline(F.array(
+        change(lent, lent=1, on_loan=out.cast("int")),
+        change(F.when(overdue, late), overdue=1),
+        change(back, returned=1, on_loan=-F.coalesce(out, F.lit(False)).cast("int"),
+               overdue=-F.coalesce(overdue, F.lit(False)).cast("int")))))
+        .filter(F.col("day") <= last))
+    inside = F.col("day") >= first
+    daily = (changes.select(F.greatest("day", first).alias("day"), "on_loan", "overdue",
+                            *[F.when(inside, F.col(c)).alias(c) for c in ("lent", "returned")])
+             .groupBy("day").agg(*[F.sum(c).alias(c)
+                                   for c in ("lent", "returned", "on_loan", "overdue")]))
+    days = lib.spark.range(1).select(F.explode(F.sequence(first, last)).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)  # one row per day
+    running = [F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in ("on_loan", "overdue")]
+    return days.join(daily, "day", "left").select(
+        "day", zero_if_null("lent"), zero_if_null("returned"), *running)
+
+
+DAILY_CIRCULATION_SQL = """
+SELECT d.day::DATE AS day, count(*) FILTER (WHERE loan_date = d.day) AS lent,
+       count(*) FILTER (WHERE return_date = d.day) AS returned,
+       count(*) FILTER (WHERE loan_date <= d.day AND (return_date IS NULL OR return_date > d.day)) AS on_loan,
+       count(*) FILTER (WHERE loan_date <= d.day AND (return_date IS NULL OR return_date > d.day)
+                        AND due_date < d.day) AS overdue
+FROM generate_series(DATE '2018-01-01', DATE '2024-06-30', INTERVAL 1 DAY) AS d(day) CROSS JOIN loans
+GROUP BY d.day
+"""

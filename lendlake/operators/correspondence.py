@@ -170,7 +170,7 @@ def apply_announcement_changes(lib: Library, requests: DataFrame, as_of=None) ->
 
     'create' appends an active announcement with a fresh id; 'edit' sets
     title, content, priority, audience and expiry, the last edit per
-    announcement winning; 'deactivate' sets status inactive.  Edits and
+    announcement winning and a missing value but the expiry keeping the stored one; 'deactivate' sets status inactive.  Edits and
     deactivations of unknown ids are refused 'not_found'.
     """
     a = AsOf.of(as_of)
@@ -191,8 +191,9 @@ def apply_announcement_changes(lib: Library, requests: DataFrame, as_of=None) ->
     cur = lib.announcements.join(edits, "announcement_id", "left").join(offs, "announcement_id",
                                                                          "left")
     updated = cur.select(*[
-        F.when(F.col("_e"), F.col(f"_e_{c}").cast(t)).otherwise(F.col(c)).alias(c)
-        if c in fields else
+        F.when(F.col("_e"), F.col("_e_expiry_date")).otherwise(F.col(c)).cast(t).alias(c)
+        if c == "expiry_date" else
+        F.coalesce(F.col(f"_e_{c}").cast(t), F.col(c)).alias(c) if c in fields else
         F.when(F.col("_off"), F.lit("inactive")).otherwise(F.col(c)).alias(c) if c == "status"
         else F.col(c)
         for c, t in zip(lib.announcements.columns, [

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import SECONDS_PER_DAY, AsOf
+from lendlake.functions.text import extract_email
 from lendlake.operators.batch import assign_ids
-from lendlake.operators.common import book_titles, member_names
+from lendlake.operators.common import book_titles, member_names, zero_if_null
 from lendlake.sources.tables import Library
 
 
@@ -81,6 +82,35 @@ WHERE l.return_date IS NULL AND l.due_date < DATE '2024-07-01'
 """
 
 
+def overdue_letters(lib: Library, new_fines: DataFrame, as_of=None) -> DataFrame:
+    """What every member with overdue loans owes, ``new_fines`` (rows of the fines
+    table made by this run) included, and the address for the letter."""
+    a = AsOf.of(as_of)
+    late = (lib.loans.filter(F.col("return_date").isNull() & (F.col("due_date") < a.today_col()))
+            .groupBy("member_id").agg(F.count(F.lit(1)).alias("overdue_loans")))
+    fresh = new_fines.groupBy("member_id").agg(F.count(F.lit(1)).alias("new_fines"),
+                                               F.sum("amount").alias("new_amount"))
+    owed = (lib.fines.unionByName(new_fines).filter(F.col("status") == "unpaid")
+            .groupBy("member_id").agg(F.sum("amount").alias("unpaid_amount")))
+
+    def money(c: str) -> F.Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("decimal(20,2)").alias(c)
+
+    return (lib.members.select("member_id", "name", "contact_info").join(late, "member_id")
+            .join(fresh, "member_id", "left").join(owed, "member_id", "left")
+            .select("member_id", "overdue_loans", zero_if_null("new_fines"), money("new_amount"),
+                    money("unpaid_amount"), extract_email(F.col("contact_info")).alias("email"),
+                    "name"))
+
+
+def letter_text() -> F.Column:
+    """Text of the letter to one borrower."""
+    return F.format_string(
+        "%s,\n\nbooks still to bring back: %d\nfines open on your account: $%s\n\n"
+        "The desk takes both during opening hours.", F.col("name"), F.col("overdue_loans"),
+        F.col("unpaid_amount").cast("string"))
+
+
 def daily_fine_runs(lib: Library, start="2024-06-01", end="2024-07-01") -> DataFrame:
     """Replay the assessment at noon UTC of every day from ``start`` to ``end``.
 

@@ -161,10 +161,12 @@ def read_books_csv(spark, path: str, batch_id: int | None = None,
 
 def read_member_csv(spark, path: str, header: bool = True) -> DataFrame:
     """Read an uploaded member CSV with a declared all-text schema; malformed
-    lines are kept (PERMISSIVE) and rejected by validation.  ``seq`` orders
+    lines are kept (PERMISSIVE) and rejected by validation.  A quote inside a
+    quoted field is written twice, as spreadsheets do.  ``seq`` orders
     the rows as in the files."""
     raw = with_file_order(spark.read.schema(MEMBER_CSV_SCHEMA).option("header", header)
-                          .option("mode", "PERMISSIVE").option("multiLine", True).csv(path))
+                          .option("mode", "PERMISSIVE").option("multiLine", True).option("escape", '"')
+                          .csv(path))
     return raw.withColumn("seq", F.struct("_file", "_order")).drop("_file", "_order")
 
 

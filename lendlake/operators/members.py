@@ -194,26 +194,24 @@ def account_summary(lib: Library, as_of=None) -> DataFrame:
         "member_id", "left_semi")
     holds = (lib.book_reservations.filter(F.col("status") == "active")
              .groupBy("member_id").agg(F.count(F.lit(1)).alias("active_reservations")))
-    tiers = _tiers(lib).withColumn("_tier", F.lit(True))
-    matched = F.col("_tier").isNotNull()
 
-    def tier_field(c: str, default, cast: str) -> Column:
-        return F.when(matched, F.col(c)).otherwise(F.lit(default)).cast(cast).alias(c)
+    def tier_field(c: str, default, cast: str, unset) -> Column:
+        return F.coalesce(F.nullif(F.col(c), F.lit(unset)), F.lit(default)).cast(cast).alias(c)
 
     def blank_default(c: str, default: str) -> Column:
         return F.when(F.col(c).isNull() | (F.col(c) == ""), F.lit(default)).otherwise(
             F.col(c)).alias(c)
 
-    return (with_login.join(tiers, "membership_tier", "left")
+    return (with_login.join(_tiers(lib), "membership_tier", "left")
             .join(loan_counts(lib, as_of), "member_id", "left")
             .join(fine_sums(lib), "member_id", "left")
             .join(holds, "member_id", "left")
-            .select("member_id", "name", blank_default("contact_info", "Not provided"),
+            .select("member_id", "name", "contact_info",
                     blank_default("status", "active"),
-                    tier_field("tier_name", "Standard", "string"),
-                    tier_field("max_books", 3, "int"),
-                    tier_field("loan_period_days", 14, "int"),
-                    tier_field("fine_per_day", "0.50", "decimal(5,2)"),
+                    tier_field("tier_name", "Standard", "string", ""),
+                    tier_field("max_books", 3, "int", 0),
+                    tier_field("loan_period_days", 14, "int", 0),
+                    tier_field("fine_per_day", "0.50", "decimal(5,2)", 0),
                     zero_if_null("total_loans"), zero_if_null("active_loans"),
                     zero_if_null("completed_loans"), zero_if_null("overdue_loans"),
                     _money0("unpaid_amount"), _money0("paid_amount"),
@@ -231,13 +229,12 @@ WITH lc AS (SELECT member_id, count(*) AS total_loans,
                    count(*) FILTER (WHERE status = 'unpaid') AS unpaid_count
             FROM fines GROUP BY member_id),
      rs AS (SELECT member_id, count(*) AS n FROM book_reservations WHERE status = 'active' GROUP BY member_id)
-SELECT m.member_id, m.name,
-       CASE WHEN m.contact_info IS NULL OR m.contact_info = '' THEN 'Not provided' ELSE m.contact_info END AS contact_info,
+SELECT m.member_id, m.name, m.contact_info,
        CASE WHEN m.status IS NULL OR m.status = '' THEN 'active' ELSE m.status END AS status,
-       CASE WHEN t.tier_id IS NULL THEN 'Standard' ELSE t.tier_name END AS tier_name,
-       CASE WHEN t.tier_id IS NULL THEN 3 ELSE t.max_books END AS max_books,
-       CASE WHEN t.tier_id IS NULL THEN 14 ELSE t.loan_period_days END AS loan_period_days,
-       CASE WHEN t.tier_id IS NULL THEN 0.50 ELSE t.fine_per_day END::DECIMAL(5,2) AS fine_per_day,
+       COALESCE(NULLIF(t.tier_name, ''), 'Standard') AS tier_name,
+       COALESCE(NULLIF(t.max_books, 0), 3) AS max_books,
+       COALESCE(NULLIF(t.loan_period_days, 0), 14) AS loan_period_days,
+       COALESCE(NULLIF(t.fine_per_day, 0), 0.50)::DECIMAL(5,2) AS fine_per_day,
        COALESCE(lc.total_loans, 0) AS total_loans, COALESCE(lc.active_loans, 0) AS active_loans,
        COALESCE(lc.completed_loans, 0) AS completed_loans, COALESCE(lc.overdue_loans, 0) AS overdue_loans,
        COALESCE(fs.unpaid_amount, 0)::DECIMAL(20,2) AS unpaid_amount,

@@ -11,6 +11,7 @@ from lendlake.functions.clock import AsOf
 from lendlake.functions.text import contains_folded
 from lendlake.operators.batch import assign_ids, first_per_key, materialize
 from lendlake.operators.common import book_titles, member_names
+from lendlake.operators.lending import BatchResult
 from lendlake.sources.tables import Library
 
 
@@ -98,13 +99,13 @@ SELECT l.label, (SELECT count(*) FROM r WHERE r.label = l.label) AS holds FROM l
 
 
 def create_reservations(lib: Library, requests: DataFrame, as_of=None,
-                        days_to_hold: int = 3) -> tuple[DataFrame, DataFrame]:
+                        days_to_hold: int = 3) -> BatchResult:
     """Place holds in ``seq`` order (requests: seq, isbn, member_id).
 
     A request is refused 'already_reserved' when its book has an active hold,
     stored or placed earlier in the batch.  Only the first request per book
     can succeed, so the batch reduces to: the lowest seq per book wins unless
-    the book is already held.  Returns (outcomes, new reservation rows).
+    the book is already held.
     """
     a = AsOf.of(as_of)
     held = _active(lib).select(F.col("book_id").alias("isbn")).distinct() \
@@ -120,7 +121,7 @@ def create_reservations(lib: Library, requests: DataFrame, as_of=None,
         a.today_col().alias("reservation_date"),
         F.date_add(a.today_col(), days_to_hold).alias("expiry_date"),
         F.lit("active").alias("status"))
-    return outcomes, new_rows
+    return BatchResult(outcomes, {}, {"book_reservations": new_rows})
 
 
 def cancel_reservations(lib: Library, requests: DataFrame) -> DataFrame:
@@ -132,12 +133,14 @@ def cancel_reservations(lib: Library, requests: DataFrame) -> DataFrame:
             .select(*lib.book_reservations.columns))
 
 
-def extend_reservations(lib: Library, requests: DataFrame, days: int = 3) -> DataFrame:
+def extend_reservations(lib: Library, requests: DataFrame, days: int = 3) -> BatchResult:
     """Move the expiry of requested active holds by ``days`` (NULL stays
     NULL).  One row per request that names an active hold."""
-    return (_active(lib).join(requests.select("reservation_id").distinct(), "reservation_id")
-            .select("reservation_id", F.col("expiry_date").alias("old_expiry"),
-                    F.date_add("expiry_date", days).alias("new_expiry")))
+    extended = materialize(
+        _active(lib).join(requests.select("reservation_id").distinct(), "reservation_id")
+        .select("reservation_id", F.col("expiry_date").alias("old_expiry"),
+                F.date_add("expiry_date", days).alias("new_expiry")))
+    return BatchResult(extended, {"book_reservations": apply_extensions(lib, extended)}, {})
 
 
 def apply_extensions(lib: Library, extended: DataFrame) -> DataFrame:

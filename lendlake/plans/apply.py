@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
-from lendlake.operators import audit, fines, imports, quality, text
+from lendlake.operators import audit, fines, imports, quality, text, upkeep
+from lendlake.operators.batch import materialize
 from lendlake.operators.lending import BatchResult
 from lendlake.sources.files import snapshot_tables
 from lendlake.sources.store import TableStore
@@ -59,12 +60,78 @@ def apply_batch(store: TableStore, op: Callable[..., BatchResult], requests: Dat
     return publish_batch(store, lib, op(lib, requests, **params), op.__name__)
 
 
+def apply_changes(store: TableStore, table: str, op: Callable[..., DataFrame],
+                  requests: DataFrame, **params) -> int:
+    """Run an operator that returns one whole changed table and publish that."""
+    return store.publish({table: op(store.library(), requests, **params)}, note=op.__name__)
+
+
 def assess_and_publish(store: TableStore, as_of=None) -> int:
     """Append the overdue fines due at ``as_of``.  Running it again for the
     same ``as_of`` finds every qualifying loan already fined and adds none."""
     lib = store.library()
-    new = fines.new_fine_rows(fines.assess_overdue_fines(lib, as_of))
-    return store.publish({}, note="assess_overdue_fines", appended={"fines": new})
+    made = materialize(fines.assess_overdue_fines(lib, as_of))
+    return store.publish({"outcomes_assess_overdue_fines": made}, note="assess_overdue_fines",
+                         appended={"fines": fines.new_fine_rows(made)})
+
+
+LETTERS = "overdue_letters"
+
+
+def nightly_overdue_run(store: TableStore, as_of=None) -> int:
+    """Fine newly overdue loans and write each borrower with overdue loans one letter.
+
+    Fines, letters and the list of borrowers without an address become visible
+    together, so a run that fails leaves nothing behind.  Running again for the
+    same day finds every loan fined and every letter written.
+    """
+    lib, a = store.library(), AsOf.of(as_of)
+    new = materialize(fines.new_fine_rows(fines.assess_overdue_fines(lib, a)))
+    owing = materialize(fines.overdue_letters(lib, new, a))
+    letters = owing.filter(F.col("email").isNotNull()).select(
+        a.today_col().alias("run_date"), "member_id", "email", fines.letter_text().alias("body"))
+    if LETTERS in store.manifest():
+        letters = letters.join(store.read(LETTERS).select("run_date", "member_id"),
+                               ["run_date", "member_id"], "left_anti")
+    return store.publish({
+        "outcomes_nightly_overdue_run": owing.drop("name"),
+        "borrowers_without_email": owing.filter(F.col("email").isNull()).select("member_id", "name"),
+    }, note="nightly_overdue_run", appended={"fines": new, LETTERS: letters})
+
+
+def merge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:
+    """Snapshot all tables, then merge member records of the same person."""
+    lib = store.library()
+    snapshot_tables(lib, snapshot_root, snapshot_name)
+    return publish_batch(store, lib, upkeep.merge_duplicate_members(lib),
+                         "merge_duplicate_members")
+
+
+def join_and_publish(store: TableStore, older: dict[str, DataFrame],
+                     renamed: dict[str, dict[str, str]] | None = None) -> int:
+    """Add an older store's tables in today's schema, all in one version."""
+    joined = upkeep.join_older_store(store.library(), older, renamed)
+    return store.publish(joined, note="join_older_store")
+
+
+def reconcile_and_publish(store: TableStore) -> int:
+    """Correct book statuses that disagree with the open loans."""
+    lib = store.library()
+    return publish_batch(store, lib, upkeep.reconcile_availability(lib), "reconcile_availability")
+
+
+def append_audit_and_publish(store: TableStore, as_of=None) -> int:
+    """Append one audit row per paid fine."""
+    rows = materialize(audit.paid_fine_audit_rows(store.library(), as_of))
+    return store.publish({"outcomes_append_audit": rows}, note="append_audit",
+                         appended={"audit_logs": rows})
+
+
+def field_changes_and_publish(store: TableStore) -> int:
+    """Publish the field changes in the audit log, and its unreadable rows apart."""
+    changes, broken = audit.audit_field_changes(store.library())
+    return store.publish({"audit_field_changes": changes, "audit_quarantine": broken},
+                         note="audit_field_changes")
 
 
 def purge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:

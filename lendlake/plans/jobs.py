@@ -78,6 +78,7 @@ loan_trends = on_library(circulation.loan_trends)
 avg_loan_days = on_library(circulation.avg_loan_days)
 open_loans_audit = on_library(circulation.open_loans_audit)
 date_range_report = on_library(circulation.date_range_report)
+daily_circulation = on_library(circulation.daily_circulation)
 
 # Members, users and dashboards
 list_members = on_library(members.list_members)

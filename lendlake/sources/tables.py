@@ -43,17 +43,28 @@ SCHEMAS: dict[str, str] = {
         "created_date DATE",
         "system_settings": "setting_id BIGINT, setting_key STRING, setting_value STRING, "
         "description STRING, last_modified TIMESTAMP",
+        "login_requests": "request_id BIGINT, user_id BIGINT, username STRING, name STRING, "
+        "email STRING, user_type STRING, self_registered BOOLEAN, requested_by BIGINT",
+        "desk_requests": "request_id BIGINT, action STRING, requested_by BIGINT, "
+        "setting_key STRING, setting_value STRING, to_user_id BIGINT, subject STRING, "
+        "message STRING, message_type STRING, priority STRING, announcement_id BIGINT, "
+        "title STRING, content STRING, expiry_date DATE, target_audience STRING, isbn STRING, "
+        "author STRING, genre STRING, publication_year STRING, message_id BIGINT, "
+        "member_id BIGINT, student_user_id BIGINT, loan_immediately BOOLEAN",
+        "member_imports": "batch_id BIGINT, line_no INT, name STRING, contact_info STRING, "
+        "address STRING, date_of_birth STRING, membership_tier STRING",
     }.items()
 }
 
-# Tables a library folder normally holds; categories and settings are optional.
+# Tables a library folder normally holds.
 CORE_TABLES = (
     "books", "members", "loans", "users", "messages", "fines", "book_reservations",
     "book_reviews", "audit_logs", "announcements", "member_tiers", "book_imports",
 )
 
-# Reference tables that a library folder may lack; they then read as empty.
-OPTIONAL_TABLES = ("book_categories", "system_settings")
+# Tables that a library folder may lack; they then read as empty.
+OPTIONAL_TABLES = ("book_categories", "system_settings", "login_requests", "desk_requests",
+                   "member_imports")
 
 KEYS: dict[str, str] = {name: ddl.split(" ", 1)[0] for name, ddl in SCHEMAS.items()}
 

@@ -121,8 +121,9 @@ def test_create_reservations_matches_sequential_model(spark, seed):
     reqs = [(s, i, 2) for s, i in zip(rng.sample(range(1000), 60), hot_keys(rng, 60, isbns))]
     lib = library(spark, book_reservations=stored)
     req_df = spark.createDataFrame(reqs, "seq BIGINT, isbn STRING, member_id BIGINT")
-    outcomes, new_rows = reservations.create_reservations(lib, req_df, AS_OF)
-    got = {r["seq"]: r["ok"] for r in rows(outcomes)}
+    result = reservations.create_reservations(lib, req_df, AS_OF)
+    new_rows = result.appended["book_reservations"]
+    got = {r["seq"]: r["ok"] for r in rows(result.outcomes)}
     active = set(held)
     expected = {}
     for seq, isbn, _ in sorted(reqs):
@@ -253,7 +254,7 @@ def test_empty_batches(spark):
     none = spark.createDataFrame([], "seq BIGINT, isbn STRING, member_id BIGINT")
     assert lending.checkout_books(lib, none, AS_OF).outcomes.count() == 0
     assert lending.return_by_isbn(lib, none.select("seq", "isbn"), AS_OF).outcomes.count() == 0
-    assert reservations.create_reservations(lib, none, AS_OF)[0].count() == 0
+    assert reservations.create_reservations(lib, none, AS_OF).outcomes.count() == 0
     base = spark.createDataFrame([], "id BIGINT")
     assert assign_ids(none, "seq", base, "id", "new_id").count() == 0
     one = spark.createDataFrame([(5, "K1", 1)], "seq BIGINT, isbn STRING, member_id BIGINT")

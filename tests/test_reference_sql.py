@@ -12,7 +12,7 @@ import pkgutil
 import pytest
 
 import lendlake.operators as ops_pkg
-from lendlake.plans import jobs
+from lendlake.plans import batches, jobs
 
 from oracle import assert_same, data_dir, duck
 
@@ -34,5 +34,5 @@ CASES = sorted(reference_sql().items())
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, folder, name, sql):
     path = data_dir(folder)
-    df = getattr(jobs, name)(spark, path)
+    df = (getattr(jobs, name, None) or getattr(batches, name))(spark, path)
     assert_same(df, duck(path), sql)
