@@ -1,7 +1,7 @@
 """Toxicity scores from a linear classifier over character n-grams.
 
 Features are hashed n-grams of three to five characters that a text holds at
-least once, each scaled by its naive Bayes log-count ratio between toxic and
+least once, those that mark toxic texts most, each scaled by its naive Bayes log-count ratio between toxic and
 other texts; a logistic regression learns the weights.
 """
 
@@ -65,7 +65,7 @@ def _count_buckets(batches):
 
 
 def logistic_regression(rows: list[np.ndarray], scale: np.ndarray, y: np.ndarray,
-                        rounds: int = 300, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+                        rounds: int = 300, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
     """Weights and intercept for binary rows (arrays of feature numbers) whose
     features are multiplied by ``scale``; full gradients with Adam steps."""
     columns = np.concatenate([*rows, np.zeros(0, np.int64)]).astype(np.int64)
@@ -97,7 +97,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
     if total is None or not total.clean or not total.toxic:
         return weights, 0.0 if total is None else (4.0 if total.toxic else -4.0)
     share = (F.col("clean") + F.col("toxic")) / (total.clean + total.toxic)
-    gap = F.abs(F.col("toxic") / total.toxic - F.col("clean") / total.clean)
+    gap = F.col("toxic") / total.toxic - F.col("clean") / total.clean
     chosen = (counts.where("bucket >= 0 and clean + toxic >= 3")
               .orderBy(F.desc(gap / F.sqrt(share * (1.0001 - share))), "bucket")
               .limit(FEATURES).toPandas())
