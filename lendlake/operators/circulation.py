@@ -183,12 +183,19 @@ WHERE rank <= 5
 """
 
 
+def _latest(lib: Library, loans: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """First ``n`` loans of known books and members; titles and names are looked up
+    for those alone."""
+    known = (loans.join(book_titles(lib.books).select("book_id"), "book_id", "left_semi")
+             .join(lib.members.select("member_id"), "member_id", "left_semi"))
+    return (top_n(known, order, n).join(book_titles(lib.books), "book_id")
+            .join(member_names(lib.members), "member_id").orderBy("rank"))
+
+
 def recent_returns(lib: Library, n: int = 10) -> DataFrame:
     """The latest returns across the library."""
-    returned = (lib.loans.filter(F.col("return_date").isNotNull())
-                .join(book_titles(lib.books), "book_id")
-                .join(member_names(lib.members), "member_id"))
-    return (top_n(returned, [F.desc("return_date"), F.asc("loan_id")], n)
+    returned = lib.loans.filter(F.col("return_date").isNotNull())
+    return (_latest(lib, returned, [F.desc("return_date"), F.asc("loan_id")], n)
             .select("rank", "loan_id", "title", "member_name", "loan_date", "return_date"))
 
 
@@ -203,9 +210,7 @@ ORDER BY rank LIMIT 10
 
 def recent_loans(lib: Library, n: int = 10) -> DataFrame:
     """The latest loans across the library (undated loans last)."""
-    joined = (lib.loans.join(book_titles(lib.books), "book_id")
-              .join(member_names(lib.members), "member_id"))
-    return (top_n(joined, [F.desc_nulls_last("loan_date"), F.asc("loan_id")], n)
+    return (_latest(lib, lib.loans, [F.desc_nulls_last("loan_date"), F.asc("loan_id")], n)
             .select("rank", "loan_id", F.col("book_id").alias("isbn"), "title", "member_name",
                     "loan_date", "due_date"))
 

@@ -145,7 +145,8 @@ def return_by_isbn(lib: Library, requests: DataFrame, as_of=None) -> BatchResult
     req = rank_within(requests.select("seq", "isbn"), ["isbn"], "seq", "_k")
     open_loans = rank_within(
         lib.loans.filter(F.col("return_date").isNull())
-        .select("loan_id", F.col("book_id").alias("isbn")), ["isbn"], "loan_id", "_k")
+        .select("loan_id", F.col("book_id").alias("isbn"))
+        .join(requests.select("isbn"), "isbn", "left_semi"), ["isbn"], "loan_id", "_k")
     paired = materialize(req.join(open_loans, ["isbn", "_k"], "left"))
     ok = F.col("loan_id").isNotNull()
     outcomes = paired.select("seq", ok.alias("ok"),
