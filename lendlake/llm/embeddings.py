@@ -1,20 +1,19 @@
 """Near-duplicate vectors by nearest-neighbour descent.
 
 Neighbour lists start from random orderings in which similar vectors stand close,
-and are refined through the neighbours of neighbours.  A list that is full of
-links is enlarged to its whole group, which is compared in blocks.  An audit
+and are refined through the neighbours of neighbours.  Links join groups before the
+lists are cut, and a group's members take no places from the vectors outside it, so
+a list is never full of links; whole groups are compared in blocks.  An audit
 compares some vectors with all others; while it misses links, more orderings
 are added.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.components import connected_components
@@ -97,39 +96,65 @@ def ordered_neighbours(classes: DataFrame, orders: range) -> DataFrame:
             .mapInArrow(close, "a binary, b binary, cosine double").where("a <> b"))
 
 
-def best_neighbours(pairs: DataFrame) -> DataFrame:
-    """The ``LIST`` nearest neighbours of every vector: ``a``, ``b``, ``cosine``."""
-    both = pairs.select("a", "b", "cosine").union(pairs.select("b", "a", "cosine")).distinct()
-    entry = F.struct((-F.col("cosine")).alias("far"), "b")
-    lists = both.groupBy("a").agg(F.slice(F.sort_array(F.collect_list(entry)), 1, LIST).alias("near"))
-    return lists.select("a", F.inline("near")).select("a", "b", (-F.col("far")).alias("cosine"))
+def joined(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """``key`` and ``component`` of all linked vectors after ``links`` joined ``components``."""
+    links = links.union(components) if components else links
+    return checkpointed(connected_components(links).toDF("key", "component"))
 
 
-def dot(x: Column, y: Column) -> Column:
-    return F.aggregate(F.zip_with(x, y, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+def best_neighbours(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """``a``, ``b``, ``cosine``, ``inside``: the ``LIST`` nearest neighbours of every vector inside
+    its component, and as many outside."""
+    both = (pairs.select("a", "b", "cosine").union(pairs.select("b", "a", "cosine"))
+            .groupBy("a", "b").agg(F.max("cosine").alias("cosine"))
+            .join(components.toDF("a", "of_a"), "a", "left").join(components.toDF("b", "of_b"), "b", "left"))
+    inside = F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False)).alias("inside")
+    entry = F.struct((-F.col("cosine")).alias("far"), "b")
+    lists = both.groupBy("a", inside).agg(F.slice(F.sort_array(F.collect_list(entry)), 1, LIST).alias("near"))
+    return lists.select("a", "inside", F.inline("near")).select("a", "b", (-F.col("far")).alias("cosine"), "inside")
 
 
-def descend(classes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
-    """The neighbour lists ``graph`` after rounds of comparing neighbours of neighbours.
+def shared_neighbours(classes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b``, ``cosine`` of vectors in one neighbour list that are linked, or nearer to
+    each other than the last neighbour that one of them has."""
+    last = (graph.where("not inside").groupBy("a")
+            .agg(F.when(F.count("b") == LIST, F.min("cosine")).alias("last")).withColumnRenamed("a", "key"))
+    known = classes.join(last, "key", "left").select("key", "unit", F.coalesce("last", F.lit(-2.0)).alias("last"))
+    lists = (graph.select("a", F.col("b").alias("key")).join(known, "key")
+             .groupBy("a").agg(F.collect_list(F.struct("key", "unit", "last")).alias("near")))
 
-    Only neighbours within twice the threshold's angle are followed: a vector
-    farther off doesn't lie between two that are linked.
-    """
-    reach = math.cos(2 * math.acos(min(threshold, 1.0)))
-    units = classes.select("key", "unit")
+    def compare(batches):
+        for batch in batches:
+            for k in range(0, batch.num_rows, BLOCK):
+                near = batch.column("near").slice(k, BLOCK)
+                keys, units, last = near.flatten().flatten()
+                x, last, pairs = _matrix(units), last.to_numpy(), []
+                ends = np.cumsum(near.value_lengths().to_numpy())
+                for start, end in zip(np.append(0, ends), ends):
+                    cosine, own = x[start:end] @ x[start:end].T, last[start:end]
+                    i, j = np.nonzero(np.triu((cosine >= threshold) | (cosine > np.minimum(own[:, None], own)), 1))
+                    pairs.append((i + start, j + start, cosine[i, j]))
+                i, j, cosine = map(np.concatenate, zip(*pairs))
+                yield pa.RecordBatch.from_arrays([keys.take(pa.array(i)), keys.take(pa.array(j)), pa.array(cosine)],
+                                                 names=["a", "b", "cosine"])
+
+    return lists.select("near").mapInArrow(compare, "a binary, b binary, cosine double")
+
+
+def descend(classes: DataFrame, graph: DataFrame, components: DataFrame,
+            threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The neighbour lists ``graph`` and the ``components`` after rounds of comparing
+    neighbours of neighbours, until few lists change."""
+    entries = graph.count()
     for _ in range(ROUNDS):
-        near = graph.where(F.col("cosine") >= reach)
-        found = (near.select("a", F.col("b").alias("x")).join(near.select("a", F.col("b").alias("y")), "a")
-                 .where("x < y").select("x", "y").distinct()
-                 .join(graph.select(F.col("a").alias("x"), F.col("b").alias("y")), ["x", "y"], "left_anti"))
-        scored = (found.join(units.toDF("x", "ux"), "x").join(units.toDF("y", "uy"), "y")
-                  .select(F.col("x").alias("a"), F.col("y").alias("b"), dot(F.col("ux"), F.col("uy")).alias("cosine")))
-        better = checkpointed(best_neighbours(graph.union(scored)))
-        change = better.join(graph, ["a", "b"], "left_anti").where(F.col("cosine") >= threshold).count()
+        scored = checkpointed(shared_neighbours(classes, graph, threshold).distinct())
+        components = joined(components, scored.where(F.col("cosine") >= threshold).select("a", "b"))
+        better = checkpointed(best_neighbours(graph.select("a", "b", "cosine").union(scored), components))
+        change = better.join(graph, ["a", "b"], "left_anti").count()
         graph = better
-        if not change:
+        if change <= entries // 100:
             break
-    return graph
+    return graph, components
 
 
 def count_links(members: DataFrame, threshold: float) -> DataFrame:
@@ -205,13 +230,12 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     classes = checkpointed(rows.where("key is not null").groupBy("key").agg(
         F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("copies"),
         F.min("label").alias("label"), F.min("unit").alias("unit")))
-    graph = None
+    graph = components = None
     for attempt in range(ATTEMPTS):
-        more = ordered_neighbours(classes, range(attempt * ORDERS, (attempt + 1) * ORDERS))
-        graph = checkpointed(best_neighbours(graph.union(more) if graph else more))
-        graph = descend(classes, graph, threshold)
-        links = graph.where(F.col("cosine") >= threshold).select("a", "b")
-        components = checkpointed(connected_components(links).toDF("key", "component"))
+        scored = checkpointed(ordered_neighbours(classes, range(attempt * ORDERS, (attempt + 1) * ORDERS)))
+        components = joined(components, scored.where(F.col("cosine") >= threshold).select("a", "b"))
+        scored = graph.select("a", "b", "cosine").union(scored) if graph else scored
+        graph, components = descend(classes, checkpointed(best_neighbours(scored, components)), components, threshold)
         if audit(classes, components, threshold) >= RECALL:
             break
     members = checkpointed(classes.join(components, "key"))

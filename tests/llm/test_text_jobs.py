@@ -82,6 +82,20 @@ def test_vector_groups_match_brute_force(spark):
     assert embeddings.near_duplicate_vectors(df.limit(0)).count() == 0
 
 
+def test_tight_vector_groups_that_are_linked_become_one(spark):
+    # Cosines are about 0.9996 within each group of 40 and 0.985 between the two.
+    rng = np.random.default_rng(3)
+    angle = math.acos(0.985)
+    centers = np.zeros((2, 16))
+    centers[0, 0], centers[1, :2] = 1, (math.cos(angle), math.sin(angle))
+    x = np.concatenate([c + 0.005 * rng.standard_normal((40, 16)) for c in centers])
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    got = embeddings.near_duplicate_vectors(df).orderBy("vec_id").collect()
+    assert [(r.n_links, r.component_id, r.kept) for r in got] == [(n, 0, i == 0) for i, n in enumerate(links)]
+
+
 def test_licenses_survive_respelling(spark):
     mit = dict(licenses.LICENSE_TEXTS[::-1])["MIT"]
     texts = [*ODD, "Copyright (c) 2020 Some One\n\n" + mit.upper().replace("\n", " "),
