@@ -4,8 +4,8 @@ Neighbour lists start from random orderings in which similar vectors stand close
 and are refined through the neighbours of neighbours.  Links join groups before the
 lists are cut, and a group's members take no places from the vectors outside it, so
 a list is never full of links; whole groups are compared in blocks.  An audit
-compares some vectors with all others; while it misses links, more orderings
-are added.
+compares vectors with all others until it has seen enough groups.  While too many
+of them are incomplete, more orderings are added, and at last all vectors are compared.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ AHEAD = 4
 LIST = 12
 ROUNDS = 4
 BLOCK = 1000
-AUDITED = 512
+# Vectors that are compared with all others at once, and groups an audit has to see.
+SHARE = 4096
+AUDITED = 400
 RECALL = 0.995
 ATTEMPTS = 4
 
@@ -193,28 +195,63 @@ def count_links(members: DataFrame, threshold: float) -> DataFrame:
             .groupBy("key").agg(F.sum("links").alias("links")))
 
 
-def audit(classes: DataFrame, components: DataFrame, threshold: float) -> float:
-    """Share of the links of ``AUDITED`` vectors, found by comparing them with all others,
-    that lie within a component."""
-    placed = checkpointed(classes.join(components, "key", "left")
-                          .select("label", "key", "unit", F.coalesce("component", "key").alias("component")))
-    chosen = placed.orderBy(F.xxhash64("key"), "key").limit(AUDITED).toArrow()
-    if not chosen.num_rows:
-        return 1.0
-    asked = _matrix(chosen["unit"].combine_chunks())
-    names = [np.array(chosen[c].to_pylist(), object) for c in ("label", "component")]
+def links_of_share(placed: DataFrame, share: int, threshold: float) -> DataFrame:
+    """``a``, ``own`` (its component), ``component`` and ``links``: how many other vectors of each
+    component the vectors of a ``share`` link with, found by comparing them with all."""
+    asked = placed.where(F.col("share") == share).toArrow()
+    wanted = _matrix(asked["unit"].combine_chunks())
+    names = [np.array(asked[c].to_pylist(), object) for c in ("label", "key", "component")]
 
     def compare(batches):
         for batch in batches:
             x = _matrix(batch.column("unit"))
-            width = min(x.shape[1], asked.shape[1])
-            label, component = (np.array(batch.column(c).to_pylist(), object) for c in ("label", "component"))
-            linked = (x[:, :width] @ asked[:, :width].T >= threshold) & (label[:, None] == names[0])
-            yield pa.RecordBatch.from_pydict({
-                "links": [int(linked.sum())], "found": [int((linked & (component[:, None] == names[1])).sum())]})
-
-    total = placed.mapInArrow(compare, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0]
+            width = min(x.shape[1], wanted.shape[1])
+            label, key, component = (np.array(batch.column(c).to_pylist(), object) for c in ("label", "key", "component"))
+            for k in range(0, len(x), BLOCK):
+                i, j = np.nonzero(x[k:k + BLOCK, :width] @ wanted[:, :width].T >= threshold)
+                i += k
+                other = (label[i] == names[0][j]) & (key[i] != names[1][j])
+                i, j = i[other], j[other]
+                table = pa.table({"a": pa.array(names[1][j], pa.binary()), "own": pa.array(names[2][j], pa.binary()),
+                                  "component": pa.array(component[i], pa.binary())})
+                yield from (table.group_by(table.column_names).aggregate([([], "count_all")])
+                            .select([*table.column_names, "count_all"])
+                            .rename_columns([*table.column_names, "links"]).to_batches())
+
+    return (placed.mapInArrow(compare, "a binary, own binary, component binary, links long")
+            .groupBy("a", "own", "component").agg(F.sum("links").alias("links")))
+
+
+def audit(classes: DataFrame, components: DataFrame, threshold: float, last: bool) -> tuple[bool, DataFrame]:
+    """Whether the ``components`` are complete enough, and the components after links that were
+    missed have joined them.
+
+    Shares of the vectors are compared with all others until ``AUDITED`` groups were seen.  A vector
+    counts as its part of a group, so that large groups don't hide small ones.  The
+    ``last`` audit goes on through all vectors unless enough of the groups are complete.
+    """
+    shares = -(-classes.count() // SHARE)
+    placed = checkpointed(classes.join(components, "key", "left").select(
+        "label", "key", "unit", F.coalesce("component", "key").alias("component"),
+        F.pmod(F.xxhash64("key"), F.lit(max(1, shares))).alias("share")))
+    seen = complete = 0.0
+    missed = None
+    for share in range(shares):
+        links = checkpointed(links_of_share(placed, share, threshold))
+        lost = F.col("own") != F.col("component")
+        part = 1 / (F.sum("links") + 1)
+        parts = links.groupBy("a").agg(part.alias("part"), F.max(lost).alias("lost"))
+        total = parts.agg(F.sum("part"), F.sum(F.when(~F.col("lost"), F.col("part")))).first()
+        seen, complete = seen + (total[0] or 0), complete + (total[1] or 0)
+        if (total[0] or 0) > (total[1] or 0):
+            # A component is named by one of its vectors.
+            found = links.where(lost).select("a", "component")
+            missed = missed.union(found) if missed else found
+        if seen >= AUDITED and (complete >= RECALL * seen or not last):
+            break
+    else:
+        complete = seen
+    return complete >= RECALL * seen, joined(components, missed) if missed else components
 
 
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -236,7 +273,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
         components = joined(components, scored.where(F.col("cosine") >= threshold).select("a", "b"))
         scored = graph.select("a", "b", "cosine").union(scored) if graph else scored
         graph, components = descend(classes, checkpointed(best_neighbours(scored, components)), components, threshold)
-        if audit(classes, components, threshold) >= RECALL:
+        complete, components = audit(classes, components, threshold, attempt == ATTEMPTS - 1)
+        if complete:
             break
     members = checkpointed(classes.join(components, "key"))
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -96,6 +96,17 @@ def test_tight_vector_groups_that_are_linked_become_one(spark):
     assert [(r.n_links, r.component_id, r.kept) for r in got] == [(n, 0, i == 0) for i, n in enumerate(links)]
 
 
+def test_vector_audit_finds_a_single_missed_pair(spark):
+    x = np.random.default_rng(4).standard_normal((50, 16))
+    x[1] = x[0] + 0.001
+    df = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    classes = embeddings.unit_vectors(df)
+    none = classes.select("key", F.col("key").alias("component")).limit(0)
+    complete, components = embeddings.audit(classes, none, 0.98, False)
+    pair = {r.key for r in classes.where("vec_id < 2").collect()}
+    assert complete and {r.key for r in components.collect()} == pair
+
+
 def test_licenses_survive_respelling(spark):
     mit = dict(licenses.LICENSE_TEXTS[::-1])["MIT"]
     texts = [*ODD, "Copyright (c) 2020 Some One\n\n" + mit.upper().replace("\n", " "),
