@@ -4,8 +4,9 @@ Both sides are cut into words (runs of letters and digits) and windows of words
 become templates: words with digits turn into ``<num>``, units after them into
 ``<unit>``, capitalised words into ``<name>``, others are lower-cased.  Equal
 template windows are found by a hash join.  A match counts only if the slots
-agree: one value of the question must stand for one value in the document,
-wherever it occurs.
+agree: one value of the question must stand for one value in the document
+throughout an occurrence of the question.  A document may hold it several times
+with other values.
 
 Templates are made where they can match only: every benchmark window names its
 longest pair of neighbouring literal words as its anchor, and a document window is
@@ -90,12 +91,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = W
     near = (spread.join(anchors, "anchor")
             .select("doc_id", "digest", "w", (F.explode(F.transform("places", lambda p: F.col("at") - p))).alias("start"))
             .where((F.col("start") >= 0) & (F.col("start") + words <= F.size("w")))
-            .select("doc_id", "digest", F.slice("w", F.col("start") + 1, words).alias("doc_words")))
+            .select("doc_id", "digest", "start", F.slice("w", F.col("start") + 1, words).alias("doc_words")))
     hits = (near.withColumn("template", template(F.col("doc_words")))
             .join(wanted.select("item_id", "item_at", "template", "item_words"), "template"))
     pairs = F.filter(F.arrays_zip("template", "item_words", "doc_words"), lambda p: p["template"].isin(*SLOTS))
-    key = ["doc_id", "digest", "item_id"]
-    hits = checkpointed(hits.select(*key, "item_at", pairs.alias("pairs")).distinct())
+    key = ["doc_id", "digest", "item_id", "occurrence"]
+    hits = checkpointed(hits.select(*key[:3], (F.col("start") - F.col("item_at")).alias("occurrence"),
+                                    "item_at", pairs.alias("pairs")).distinct())
     clashing = (hits.select(*key, F.inline("pairs"))
                 .groupBy(*key, "template", "item_words")
                 .agg(F.min("doc_words").alias("low"), F.max("doc_words").alias("high"))

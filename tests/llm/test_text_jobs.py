@@ -124,6 +124,14 @@ def test_reparameterised_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(len(ODD), 1), (len(ODD) + 1, 1)}
 
 
+def test_variants_of_a_question_in_one_document_are_found(spark):
+    ask = "Tom buys {} apples and {} pears for {} dollars today"
+    items = spark.createDataFrame([(1, ask.format(3, 5, 7))], "item_id long, text string")
+    texts = [ask.format(3, 5, 7) + ". " + ask.format(4, 6, 9), "Tom buys 3 apples"]
+    found = decontamination.contaminated_documents(documents(spark, texts), items)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 1)]
+
+
 @pytest.mark.parametrize("train,score,mark", [
     (toxicity.train_toxicity, toxicity.toxicity_score, " grobian lout"),
     (quality.train_quality, quality.quality_score, " $$$ %%% $$$ &&& $$$ %%%")])
