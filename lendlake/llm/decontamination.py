@@ -8,6 +8,9 @@ agree: one value of the question must stand for one value in the document
 throughout an occurrence of the question.  A document may hold it several times
 with other values.
 
+Questions that are short or full of numbers and names get longer windows, or keep
+their own values where even those hold too few other words.
+
 Templates are made where they can match only: every benchmark window names its
 longest pair of neighbouring literal words as its anchor, and a document window is
 built around each pair that is an anchor.  No match is lost by that, as equal templates hold equal
@@ -49,22 +52,45 @@ def template(words: Column) -> Column:
                        .otherwise(F.lower(w)))
 
 
-def benchmark_windows(benchmark: DataFrame, words: int, literals: int) -> DataFrame:
-    """``item_id``, ``item_at``, ``template``, ``item_words``, ``anchor`` (hash of the longest
-    two neighbouring literal words) and ``anchor_at`` (its place) of every window with enough literals."""
-    items = (benchmark.select("item_id", words_of(F.col("text")).alias("w")).distinct()
-             .where(F.size("w") >= words))
-    starts = F.explode(F.sequence(F.lit(0), F.size("w") - words)).alias("item_at")
-    windows = (items.select("item_id", "w", starts)
-               .select("item_id", "item_at", F.slice("w", F.col("item_at") + 1, words).alias("item_words"))
-               .withColumn("template", template(F.col("item_words"))))
-    literal = F.filter("template", lambda t: ~t.isin(*SLOTS))
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(words - 2)), lambda i: F.struct(
+def _anchored(windows: DataFrame, made: Column) -> DataFrame:
+    """``windows`` with their ``template`` ``made`` of ``item_words``, its number of ``literals``, and
+    ``anchor`` (hash of the longest two neighbouring literal words) and ``anchor_at`` (its place)."""
+    windows = windows.withColumn("item_words", F.slice("w", F.col("item_at") + 1, F.col("length"))).withColumn("template", made)
+    pairs = F.transform(F.sequence(F.lit(0), F.col("length") - 2), lambda i: F.struct(
         F.length(F.concat(F.get("template", i), F.get("template", i + 1))).alias("size"), i.alias("place"),
         F.get("template", i).alias("first"), F.get("template", i + 1).alias("second")))
     longest = F.array_max(F.filter(pairs, lambda p: ~p["first"].isin(*SLOTS) & ~p["second"].isin(*SLOTS)))
-    return (windows.where(F.size(literal) >= literals)
-            .withColumns({"anchor": F.xxhash64(longest["first"], longest["second"]), "anchor_at": longest["place"]}))
+    return (windows.withColumn("longest", longest).where("longest is not null")
+            .select("item", "item_id", "item_at", "length", "item_words", "template",
+                    F.size(F.filter("template", lambda t: ~t.isin(*SLOTS))).alias("literals"),
+                    F.xxhash64("longest.first", "longest.second").alias("anchor"),
+                    F.col("longest.place").alias("anchor_at")))
+
+
+def benchmark_windows(benchmark: DataFrame, words: int, literals: int) -> DataFrame:
+    """``item_id``, ``item_at``, ``length``, ``exact``, ``item_words``, ``template``, ``anchor`` and
+    ``anchor_at`` of every window of ``words`` words with enough literals.
+
+    Items without one get the shortest longer windows that have enough, or one of
+    the whole item if it is shorter.  If there are none either, their windows are
+    ``exact``: the item's own words without placeholders.
+    """
+    items = checkpointed(benchmark.select("item_id", F.filter(words_of(F.col("text")), lambda w: w != "").alias("w"))
+                         .where(F.size("w") >= 2).distinct().withColumn("item", F.xxhash64("item_id", "w")))
+    least = F.least(F.size("w"), F.lit(words))
+    spans = items.select("*", F.explode(F.sequence(F.lit(0), F.size("w") - least)).alias("item_at"), least.alias("length"))
+    typed = template(F.col("item_words"))
+    usual = checkpointed(_anchored(spans.where(F.size("w") >= words), typed).where(F.col("literals") >= literals))
+    lengths = F.explode(F.sequence(F.col("length"), F.size("w") - F.col("item_at"))).alias("length")
+    longer = _anchored(spans.join(usual, "item", "left_anti").select("item", "item_id", "w", "item_at", lengths), typed)
+    columns = [c for c in usual.columns if c not in ("item", "item_at")]
+    longer = checkpointed(longer.where(F.col("literals") >= literals).groupBy("item", "item_at")
+                          .agg(F.min_by(F.struct(*columns), "length").alias("best"))
+                          .select("item", "item_at", "best.*").select(*usual.columns))
+    found = usual.union(longer)
+    exact = _anchored(spans.join(found, "item", "left_anti"), F.transform("item_words", lambda w: F.lower(w)))
+    return (found.withColumn("exact", F.lit(False)).union(exact.withColumn("exact", F.lit(True)))
+            .drop("item", "literals"))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW,
@@ -72,14 +98,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = W
     """``doc_id``, ``item_id``, ``matched_windows``, ``item_windows`` for every document that
     holds at least one template window of a benchmark item with consistent slots.
 
-    NULL texts and texts under ``words`` words match nothing, on either side.
+    NULL texts and those of a single word match nothing, on either side.
     Repeated documents each get their rows; ids may be NULL; other columns are
     ignored.
     """
     if not words / 2 < literals <= words:
         raise ValueError("literals must be more than half of words")
     wanted = checkpointed(benchmark_windows(benchmark, words, literals))
-    anchors = checkpointed(wanted.groupBy("anchor").agg(F.collect_set("anchor_at").alias("places")))
+    anchors = checkpointed(wanted.groupBy("anchor").agg(F.collect_set(F.struct("anchor_at", "length", "exact")).alias("places")))
     if anchors.count() <= BROADCAST_ANCHORS:
         anchors = F.broadcast(anchors)
     lower = F.transform("w", lambda w: F.lower(w))
@@ -89,10 +115,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = W
               .select("doc_id", "digest", "w", lower.alias("lower"))
               .select("doc_id", "digest", "w", F.posexplode(neighbours).alias("at", "anchor")))
     near = (spread.join(anchors, "anchor")
-            .select("doc_id", "digest", "w", (F.explode(F.transform("places", lambda p: F.col("at") - p))).alias("start"))
-            .where((F.col("start") >= 0) & (F.col("start") + words <= F.size("w")))
-            .select("doc_id", "digest", "start", F.slice("w", F.col("start") + 1, words).alias("doc_words")))
-    hits = (near.withColumn("template", template(F.col("doc_words")))
+            .select("doc_id", "digest", "w", "at", F.inline("places"))
+            .withColumn("start", F.col("at") - F.col("anchor_at"))
+            .where((F.col("start") >= 0) & (F.col("start") + F.col("length") <= F.size("w")))
+            .select("doc_id", "digest", "start", "exact", F.slice("w", F.col("start") + 1, F.col("length")).alias("doc_words")))
+    made = F.when(F.col("exact"), F.transform("doc_words", lambda w: F.lower(w))).otherwise(template(F.col("doc_words")))
+    hits = (near.withColumn("template", made)
             .join(wanted.select("item_id", "item_at", "template", "item_words"), "template"))
     pairs = F.filter(F.arrays_zip("template", "item_words", "doc_words"), lambda p: p["template"].isin(*SLOTS))
     key = ["doc_id", "digest", "item_id", "occurrence"]

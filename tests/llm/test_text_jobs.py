@@ -132,6 +132,17 @@ def test_variants_of_a_question_in_one_document_are_found(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(0, 1)]
 
 
+def test_short_questions_and_those_full_of_numbers_are_found(spark):
+    ask = "now Anna has {}, Ben {}, Carl {}, Emma {} and Dora {} of these"
+    sums = "Add 3 kg, 4 kg, 5 kg, 6 kg and 7 kg"
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, ask.format(1, 2, 3, 4, 5)), (3, sums)],
+                                  "item_id long, text string")
+    texts = ["Quiz. What is the capital of France? Paris.", "So: " + ask.format(6, 7, 8, 9, 10), "Now " + sums + " at once",
+             "What is the capital of Spain?", *ODD]
+    found = decontamination.contaminated_documents(documents(spark, texts), items)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 1), (1, 2), (2, 3)}
+
+
 @pytest.mark.parametrize("train,score,mark", [
     (toxicity.train_toxicity, toxicity.toxicity_score, " grobian lout"),
     (quality.train_quality, quality.quality_score, " $$$ %%% $$$ &&& $$$ %%%")])
