@@ -32,8 +32,6 @@ EMPTY = set("area base br col embed hr img input link meta param source track wb
 BLOCKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset "
              "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre "
              "section summary table tbody td tfoot th thead tr ul".split())
-# These go with the list or table around them, which is counted itself.
-PARTS = set("caption dd dt figcaption legend li summary tbody td tfoot th thead tr".split())
 ENDS_PARAGRAPH = BLOCKS - {"html", "body"}
 FURNITURE_TAGS = set("head nav aside footer form button menu dialog".split())
 FURNITURE_NAMES = set(
@@ -111,9 +109,10 @@ def subtree(html: str, element: Element) -> int:
 
 
 def candidates(page: Page) -> list[int]:
-    """Block elements that may be a template's: outside the article and below the body."""
+    """Block elements that may be a template's: outside the article and below the body.  Page
+    furniture is left out anyway and needs no counting."""
     return [k for k, e in enumerate(page.elements)
-            if e.tag in BLOCKS - PARTS and e.tag not in ("html", "body") and not e.article]
+            if e.tag in BLOCKS and e.tag not in ("html", "body") and not e.article and not e.furniture]
 
 
 def surroundings(page: Page) -> dict[int, int]:

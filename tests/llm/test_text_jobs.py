@@ -188,6 +188,17 @@ def test_page_text_keeps_the_article_only(spark):
     assert got == [f"Title {k}\nText number {k} & more of {k}\nSecond part {k}" for k in range(5)] + ["", "", "open tags", "plain"]
 
 
+def test_lists_that_mark_the_current_page_are_removed(spark):
+    places = ["Start", "Our books", "Opening hours"]
+    rows = []
+    for k in range(12):
+        items = "".join(f"<li><b>{p}</b></li>" if k % 3 == i else f"<li>{p}</li>" for i, p in enumerate(places))
+        rows.append((k, f"http://a.example/{k}", f"<body><div><ul>{items}</ul></div><div><p>Text number {k} of the page</p></div></body>"))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = [r.text for r in pages.main_texts(df).orderBy("page_id").collect()]
+    assert got == [f"Text number {k} of the page" for k in range(12)]
+
+
 def test_simhash_groups_match_brute_force(spark):
     texts = ODD + [t for t in prose(40, words=300) for t in (t, t, t + " end")]
     got = {r.doc_id: r for r in simhash.simhash_groups(documents(spark, texts)).collect()}
