@@ -1,4 +1,12 @@
-"""Public licence texts and the notices that stand for a licence, by SPDX name."""
+"""Public licence texts and the notices that stand for a licence, by SPDX name.
+
+Long texts are in the folder ``license_files``, one file per licence.
+"""
+
+from importlib.resources import files
+
+# What follows in a licence's file explains how to apply it and is often left out.
+_END = "END OF TERMS AND CONDITIONS"
 
 _MIT_GRANT = """\
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -111,3 +119,16 @@ LICENSE_TEXTS: list[tuple[str, str]] = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
+
+
+def _whole_texts() -> list[tuple[str, str]]:
+    """Licence names and texts of the files, also without what follows the terms."""
+    found = []
+    for file in sorted(files("lendlake.llm").joinpath("license_files").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        terms, end, _ = text.partition(_END)
+        found += [(name, text), *([(name, terms), (name, terms + end)] if end else [])]
+    return found
+
+
+LICENSE_TEXTS += _whole_texts()

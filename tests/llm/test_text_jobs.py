@@ -124,6 +124,18 @@ def test_reparameterised_questions_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(len(ODD), 1), (len(ODD) + 1, 1)}
 
 
+def test_whole_license_texts_are_found(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_files")
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"]
+    texts = []
+    for name in names:
+        with open(os.path.join(folder, name + ".txt"), encoding="utf-8") as f:
+            texts.append(f.read())
+    texts.append(texts[0].split("APPENDIX:")[0])
+    got = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.license for r in got] == [*names, "Apache-2.0"]
+
+
 def test_variants_of_a_question_in_one_document_are_found(spark):
     ask = "Tom buys {} apples and {} pears for {} dollars today"
     items = spark.createDataFrame([(1, ask.format(3, 5, 7))], "item_id long, text string")
