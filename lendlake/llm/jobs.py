@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import (
+    clusters,
     decontamination,
     embeddings,
+    fill_middle,
     language_model,
+    languages,
     licenses,
     packing,
     pages,
@@ -86,3 +89,24 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page."""
     return pages.main_texts(table(spark, folder, "pages"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the documents outside one fold of four."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    found = languages.document_languages(docs, languages.train_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document rearranged for filling in its middle, and of the text restored from that."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"), seed=1)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored_text(), 256).alias("restored_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector and how tight the clusters are."""
+    return clusters.cluster_vectors(table(spark, folder, "embeddings"), clusters=16, rounds=3, seed=1)
