@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.frames import blocks, summed_matrix, texts_of
@@ -42,7 +42,7 @@ BUCKETS = 1 << 16
 # Rows of the counts: n-gram buckets, letters by script, and one row that stays zero.
 NOTHING = BUCKETS + len(NAMES)
 ROWS = NOTHING + 1
-# Labelled texts of each language that training reads, at most.
+# Labelled texts of each language that training learns from, about.
 TEXTS_PER_LANGUAGE = 3_000
 # A language uses a script if at least this share of its letters are in it.
 SCRIPT_SHARE = 0.01
@@ -118,26 +118,26 @@ class Model(NamedTuple):
     uses: np.ndarray
 
 
-def labelled_texts(docs: DataFrame, most: int, doc_id: str, text: str, lang: str) -> DataFrame:
-    """``text`` and ``lang`` of at most ``most`` documents of every language, chosen by a hash of their ids."""
-    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
-    docs = docs.where("text IS NOT NULL AND lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = docs.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
-    return docs.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select("text", "lang")
+def labelled_texts(docs: DataFrame, counts: dict[str, int], most: int) -> DataFrame:
+    """About ``most`` of the rows (``doc_id``, ``text``, ``lang``) of every language, or all where it has
+    no more.  A hash of the id decides each row on its own, so no language is gathered anywhere."""
+    parts = 1 << 30
+    share = F.create_map(*[F.lit(v) for name, n in counts.items() for v in (name, min(parts, most * parts // n))])
+    return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < share[F.col("lang")]).select("text", "lang")
 
 
 def train_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE, doc_id: str = "doc_id",
                     text: str = "text", lang: str = "lang") -> Model:
-    """Count n-grams and scripts in at most ``texts_per_language`` whole texts of every
+    """Count n-grams and scripts in about ``texts_per_language`` whole texts of every
     language among ``docs``.  Rows without id, text or language teach nothing."""
-    sample = labelled_texts(docs, texts_per_language, doc_id, text, lang)
-    languages = sorted(r.lang for r in docs.select(F.col(lang).cast("string").alias("lang")).where("lang IS NOT NULL")
-                       .distinct().collect())
+    docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+    docs = docs.where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
+    counts = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((ROWS, 0), np.float32), np.zeros((len(NAMES), 0), bool))
 
-    def count(batches):
+    def count(batches):  # rows by n-gram, columns by language
         total = np.zeros((len(languages), ROWS))
         for block in blocks(batches):
             words = words_of(texts_of(block))
@@ -148,8 +148,8 @@ def train_languages(docs: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAG
             total += np.bincount(spoken * ROWS + BUCKETS + words.script, words.letters, total.size).reshape(total.shape)
         return total.T
 
-    counts = summed_matrix(sample, ROWS, len(languages), count)
-    grams, letters = counts[:BUCKETS], counts[BUCKETS:NOTHING]
+    found = summed_matrix(labelled_texts(docs, counts, texts_per_language), ROWS, len(languages), count)
+    grams, letters = found[:BUCKETS], found[BUCKETS:NOTHING]
     # Every language counts as if it had as many n-grams as the average one, so
     # unknown n-grams speak for none of them.
     share = grams / np.maximum(grams.sum(axis=0), 1) * max(grams.sum() / len(languages), 1)
