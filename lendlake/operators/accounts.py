@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import strip_ws
 from lendlake.operators.audit import audit_rows, to_json_or_null
-from lendlake.operators.batch import assign_ids, first_per_key, last_per_key, materialize
+from lendlake.operators.batch import (
+    assign_ids,
+    first_per_key,
+    last_per_key,
+    materialize,
+    running,
+)
 from lendlake.operators.catalog import DEFAULT_CATEGORIES
 from lendlake.operators.lending import BatchResult
 from lendlake.sources.tables import Library
@@ -139,53 +145,75 @@ def update_member_tiers(lib: Library, requests: DataFrame) -> DataFrame:
             .select(*lib.members.columns))
 
 
+LOGIN_FIELDS = ["username", "name", "email", "user_type"]
+
+
+def decide_renames(users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Which edits of logins (seq, user_id, ``LOGIN_FIELDS``) succeed when they are made in
+    ``seq`` order: those whose username no other login has by then.
+
+    Returns the requests of stored logins with ``ok`` and the login's values before the
+    request, ``before``.  An edit may take a name that an earlier one gave up, so one
+    decision can depend on another.  All are first taken as accepted; each round counts, from
+    the decisions of the round before, how many other logins hold each name when it is
+    asked for.  A decision depends on earlier requests only, so rounds that change nothing
+    have found the result; their number follows the longest chain of names that pass from
+    login to login and are contested, not the number of requests.
+    """
+    asked = requests.select("username").distinct()
+    first = users.groupBy("user_id").agg(F.min(F.struct(*LOGIN_FIELDS)).alias("_stored"))
+    held = (users.join(asked, "username", "left_semi").groupBy("username")
+            .agg(F.count_distinct("user_id").alias("_holders")))
+    decided = materialize(requests.join(first, "user_id").join(held, "username", "left")
+                          .withColumn("ok", F.lit(True)))
+    while True:
+        edit = F.when(F.col("ok"), F.struct(*LOGIN_FIELDS))
+        known = running(decided.drop("before"), ["user_id"], ["seq"], lasts={"_latest": edit})
+        known = materialize(known.withColumn("before", F.coalesce("_latest", "_stored")).drop("_latest"))
+        moved = known.filter(F.col("ok") & (F.col("username") != F.col("before.username")))
+        leaves = moved.select(F.col("before.username").alias("username"), "seq", F.lit(-1).alias("_change"))
+        # Rows of kind 0 ask, rows of kind 1 change who holds the name: after the request's own question.
+        events = (known.select("username", "seq", F.lit(0).alias("_kind"), F.lit(0).alias("_change"))
+                  .unionByName(moved.select("username", "seq", F.lit(1).alias("_kind"), F.lit(1).alias("_change")))
+                  .unionByName(leaves.join(asked, "username", "left_semi").withColumn("_kind", F.lit(1))))
+        others = running(events, ["username"], ["seq", "_kind"], sums={"_taken": F.col("_change")})
+        others = others.filter("_kind = 0").select("seq", "_taken")
+        own = (F.col("username") == F.col("before.username")).cast("long")
+        free = F.coalesce("_holders", F.lit(0)) + F.col("_taken") - own <= 0
+        new = materialize(known.join(others, "seq").withColumn("_new", free).drop("_taken"))
+        changed = new.filter("ok != _new").count()
+        decided = new.withColumn("ok", F.col("_new")).drop("_new")
+        if not changed:
+            return decided.drop("_stored", "_holders")
+
+
 def update_users(lib: Library, requests: DataFrame, as_of=None,
                  editor_id: int | None = None) -> BatchResult:
     """Edit logins (requests: seq, user_id, username, name, email,
-    user_type).  A new username clashes when another login holds it before
-    the batch or an earlier accepted request gave it to another login; such
-    requests are refused 'username_taken', unknown ids 'not_found'.  For
-    several accepted edits of one login the last wins.  Audit rows record
-    old and new values as JSON, by ``requested_by`` where the requests have it."""
+    user_type), one after the other in ``seq`` order.  A username that another login
+    has at that point is refused 'username_taken'; one given up by an earlier
+    edit is free.  Unknown ids are refused 'not_found'.  Every accepted edit gets an
+    audit row with the values before and after it as JSON, by ``requested_by`` where
+    the requests have it."""
     a = AsOf.of(as_of)
-    before = lib.users.select(F.col("user_id").alias("_holder"), "username")
-    known = lib.users.select("user_id").withColumn("_known", F.lit(True))
-    r = (requests.join(known, "user_id", "left")
-         .join(before, "username", "left"))
-    held_by_other = F.col("_holder").isNotNull() & (F.col("_holder") != F.col("user_id"))
-    pre = F.when(F.col("_known").isNull(), "not_found").when(held_by_other, "username_taken")
-    r = r.withColumn("_pre", pre)
-    valid = r.filter(F.col("_pre").isNull())
-    # Among valid requests, the first to claim a username for a login keeps
-    # it; a later request by a different login for the same name clashes.
-    claims = (valid.groupBy("username").agg(F.min("seq").alias("_first_seq")))
-    owner = (valid.join(claims, "username").filter(F.col("seq") == F.col("_first_seq"))
-             .select("username", F.col("user_id").alias("_owner")))
-    valid = valid.join(owner, "username", "left").withColumn(
-        "_pre", F.when(F.col("_owner") != F.col("user_id"), "username_taken"))
-    decided = (valid.unionByName(r.filter(F.col("_pre").isNotNull())
-                                 .withColumn("_owner", F.lit(None).cast("long")))
-               .withColumn("ok", F.col("_pre").isNull()).withColumnRenamed("_pre", "reason"))
-    winners = last_per_key(decided.filter("ok"), ["user_id"])
-    edits = winners.select("user_id", *[F.col(c).alias(f"_new_{c}") for c in
-                                        ("username", "name", "email", "user_type")],
-                           F.lit(True).alias("_hit"))
     editor = F.col("requested_by") if "requested_by" in requests.columns else F.lit(editor_id)
-    joined = lib.users.join(edits, "user_id", "left")
-    new_users = joined.select(*[
-        F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c)
-        if c in ("username", "name", "email", "user_type") else F.col(c)
-        for c in lib.users.columns])
-    old = F.struct("username", "name", "email", "user_type")
-    new = F.struct(*[F.col(f"_new_{c}").alias(c) for c in ("username", "name", "email",
-                                                            "user_type")])
-    audits = audit_rows(lib, joined.filter(F.col("_hit")).join(
-        winners.select("user_id", "seq", editor.cast("long").alias("_editor")), "user_id").select(
+    requests = requests.select("seq", "user_id", *LOGIN_FIELDS, editor.cast("long").alias("_editor"))
+    decided = decide_renames(lib.users, requests)
+    unknown = requests.join(lib.users, "user_id", "left_anti")
+    outcomes = (decided.select("seq", "user_id", "ok", F.when(~F.col("ok"), "username_taken").alias("reason"))
+                .unionByName(unknown.select("seq", "user_id", F.lit(False).alias("ok"),
+                                            F.lit("not_found").alias("reason"))))
+    accepted = decided.filter("ok")
+    edits = accepted.groupBy("user_id").agg(F.max_by(F.struct(*LOGIN_FIELDS), "seq").alias("_new"))
+    new_users = lib.users.join(edits, "user_id", "left").select(*[
+        F.when(F.col("_new").isNotNull(), F.col(f"_new.{c}")).otherwise(F.col(c)).alias(c)
+        if c in LOGIN_FIELDS else F.col(c) for c in lib.users.columns])
+    audits = audit_rows(lib, accepted.select(
         "seq", F.col("_editor").alias("user_id"),
         F.format_string("Updated user ID: %d", "user_id").alias("action"),
         F.lit("Users").alias("table_name"), F.col("user_id").cast("string").alias("record_id"),
-        to_json_or_null(old).alias("old_values"), to_json_or_null(new).alias("new_values")), a)
-    outcomes = decided.select("seq", "user_id", "ok", "reason")
+        to_json_or_null(F.col("before")).alias("old_values"),
+        to_json_or_null(F.struct(*LOGIN_FIELDS)).alias("new_values")), a)
     return BatchResult(outcomes, {"users": new_users}, {"audit_logs": audits})
 
 

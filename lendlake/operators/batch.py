@@ -8,8 +8,9 @@ holds a large share of the requests:
 * ``first_per_key`` finds the winning request per key with a partial
   (map-side combined) ``min`` aggregate and marks it by an equi-join on the
   unique pair (key, seq), so no task ever has to hold a whole hot group.
-* ``rank_within`` numbers rows within a key in order without sending a hot
-  key to one task; ``assign_ids`` uses it to allocate fresh dense ids above
+* ``running`` gives each row what the earlier rows of its key add up to, and
+  ``rank_within`` numbers rows within a key in order, both without sending a
+  hot key to one task; ``assign_ids`` uses it to allocate fresh dense ids above
   the stored maximum in ``seq`` order.
 """
 
@@ -62,12 +63,60 @@ def rank_within(df: DataFrame, keys: list[str], order: str, out: str) -> DataFra
         Window.unboundedPreceding, -1)
     slices = slices.select("_rw_part", *keys, "_rw_first",
                            F.coalesce(F.sum("_rw_n").over(before), F.lit(0)).alias("_rw_offset"))
-    return (ranged.join(slices, ["_rw_part", *keys])
+    return (join_on_keys(ranged, slices, ["_rw_part"], keys)
             .withColumn(out, (F.col("_rw_pos") - F.col("_rw_first") + 1 + F.col("_rw_offset"))
                         .cast("long"))
             .drop("_rw_part", "_rw_pos", "_rw_first", "_rw_offset"))
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, exact: list[str], keys: list[str]) -> DataFrame:
+    """Inner join on ``exact`` and ``keys``, of which ``keys`` may be NULL on both sides."""
+    right = right.select([F.col(c).alias(f"_k_{c}") if c in exact + keys else F.col(c)
+                          for c in right.columns])
+    on = [F.col(c) == F.col(f"_k_{c}") for c in exact] + [F.col(c).eqNullSafe(F.col(f"_k_{c}"))
+                                                          for c in keys]
+    return left.join(right, on).drop(*[f"_k_{c}" for c in exact + keys])
+
+
+def running(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Column] | None = None,
+            lasts: dict[str, Column] | None = None) -> DataFrame:
+    """Add running values over the earlier rows of the same key in ``order``, which must be
+    unique within a key: for ``sums`` the sum so far (0 at first), for ``lasts`` the latest
+    value so far that is not NULL.
+
+    Rows are range partitioned on (keys, order) and written once.  Windows run
+    inside one key's rows of one range, and what a key's earlier ranges add up to
+    is joined on, so a key with a large share of all rows is spread over many tasks.
+    """
+    sums, at = sums or {}, F.struct(*order)
+    lasts = {name: F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value")))
+             for name, value in (lasts or {}).items()}
+    values = {**sums, **lasts}
+    ranged = materialize(df.select("*", *[v.alias(f"_run_{name}") for name, v in values.items()])
+                         .repartitionByRange(*keys, *order)
+                         .withColumn("_run_part", F.spark_partition_id()))
+
+    def total(name, column):
+        return F.sum(column) if name in sums else F.max(column)
+
+    slices = ranged.groupBy("_run_part", *keys).agg(
+        *[total(name, f"_run_{name}").alias(f"_all_{name}") for name in values])
+    earlier = (Window.partitionBy(*keys).orderBy("_run_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    slices = slices.select("_run_part", *keys, *[total(name, f"_all_{name}").over(earlier)
+                                                 .alias(f"_before_{name}") for name in values])
+    inside = (Window.partitionBy("_run_part", *keys).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = join_on_keys(ranged.select("*", *[total(name, f"_run_{name}").over(inside)
+                                            .alias(f"_here_{name}") for name in values]),
+                       slices, ["_run_part"], keys)
+    zero = F.lit(0)
+    return out.select(*df.columns, *[
+        (F.coalesce(f"_here_{name}", zero) + F.coalesce(f"_before_{name}", zero)).alias(name)
+        if name in sums else F.greatest(f"_here_{name}", f"_before_{name}")["value"].alias(name)
+        for name in values])
+
+
 def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
                out: str) -> DataFrame:
     """Give each request ``max(base[base_key]) + rank of seq``: fresh, dense,

@@ -260,7 +260,7 @@ def _loans_per_book(lib: Library) -> DataFrame:
 
 
 def popular_books(lib: Library, n: int = 10, corrected: bool = False) -> DataFrame:
-    """Top ``n`` books by loan count, then average rating.
+    """Top ``n`` books by loan count, then average rating; books never lent count as 0.
 
     By default the loan count reproduces a loans x reviews fan-out join
     (loans * max(1, reviews)); ``corrected=True`` counts true loans.  Both
@@ -272,10 +272,10 @@ def popular_books(lib: Library, n: int = 10, corrected: bool = False) -> DataFra
         F.avg(F.coalesce(F.col("rating"), F.lit(0))).cast("double").alias("avg_rating"))
     factor = F.lit(1) if corrected else F.greatest(F.lit(1), F.coalesce("reviews", F.lit(0)))
     per_book = (lib.books.select(F.col("isbn").alias("book_id"), "title", "author")
-                .join(_loans_per_book(lib), "book_id")
+                .join(_loans_per_book(lib), "book_id", "left")
                 .join(reviews, "book_id", "left")
                 .select(F.col("book_id").alias("isbn"), "title", "author",
-                        (F.col("loans") * factor).cast("long").alias("loan_count"),
+                        (F.coalesce("loans", F.lit(0)) * factor).cast("long").alias("loan_count"),
                         F.coalesce("avg_rating", F.lit(0.0)).alias("avg_rating")))
     return (top_n(per_book, [F.desc("loan_count"), F.desc("avg_rating"), F.asc("isbn")], n)
             .select("rank", "isbn", "title", "author", "loan_count", "avg_rating"))
@@ -285,9 +285,10 @@ POPULAR_BOOKS_SQL = """
 WITH l AS (SELECT book_id, count(*) AS loans FROM loans GROUP BY book_id),
      r AS (SELECT book_id, count(*) AS reviews, avg(COALESCE(rating, 0)) AS avg_rating
            FROM book_reviews GROUP BY book_id),
-     p AS (SELECT b.isbn, b.title, b.author, l.loans * greatest(1, COALESCE(r.reviews, 0)) AS loan_count,
+     p AS (SELECT b.isbn, b.title, b.author,
+                  COALESCE(l.loans, 0) * greatest(1, COALESCE(r.reviews, 0)) AS loan_count,
                   CAST(COALESCE(r.avg_rating, 0) AS DOUBLE) AS avg_rating
-           FROM books b JOIN l ON l.book_id = b.isbn LEFT JOIN r ON r.book_id = b.isbn)
+           FROM books b LEFT JOIN l ON l.book_id = b.isbn LEFT JOIN r ON r.book_id = b.isbn)
 SELECT CAST(row_number() OVER (ORDER BY loan_count DESC, avg_rating DESC, isbn) AS INTEGER) AS rank,
        isbn, title, author, loan_count, avg_rating
 FROM p ORDER BY rank LIMIT 10

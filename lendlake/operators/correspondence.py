@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import strip_ws
-from lendlake.operators.batch import assign_ids, last_per_key, materialize
+from lendlake.operators.batch import assign_ids, materialize
 from lendlake.operators.lending import BatchResult
 from lendlake.operators.messaging import user_of_member
 from lendlake.sources.tables import Library
@@ -96,8 +96,8 @@ def fan_out_inquiries(lib: Library, requests: DataFrame, as_of=None) -> BatchRes
 
 
 def book_request_messages(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
-    """Send each request (seq, isbn, member_id) as a book request from the
-    member's login to every librarian.  Refused 'missing_isbn_or_title' for
+    """Send each request (seq, isbn, member_id and optionally a note) as a book
+    request from the member's login to every librarian.  Refused 'missing_isbn_or_title' for
     an unknown copy or a blank title, 'no_user' when the member has no
     login (the sender is its lowest user_id)."""
     a = AsOf.of(as_of)
@@ -113,12 +113,14 @@ def book_request_messages(lib: Library, requests: DataFrame, as_of=None) -> Batc
               .when(F.col("from_user_id").isNull(), "no_user"))
     r = materialize(r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()))
     who = F.coalesce("_member_name", "_login_name")
+    note = strip_ws(F.col("note")) if "note" in requests.columns else F.lit("")
     accepted = r.filter("ok").select(
         "seq", "from_user_id", "ok", "reason",
         F.format_string("Book Request from %s: %s", who, F.col("title")).alias("subject"),
-        F.format_string("Book request from %s:\n\n- Title: \"%s\"\n- Author: %s\n- ISBN: %s\n",
-                        who, F.col("title"), F.coalesce("author", F.lit("")), F.col("isbn"))
-        .alias("message"))
+        F.concat(F.format_string("Book request from %s:\n\n- Title: \"%s\"\n- Author: %s\n- ISBN: %s\n",
+                        who, F.col("title"), F.coalesce("author", F.lit("")), F.col("isbn")),
+                 F.when(note != "", F.concat(F.lit("\nNote from the reader: "), note, F.lit("\n")))
+                 .otherwise("")).alias("message"))
     out = _fan_out(lib, accepted)
     rejected = r.filter(~F.col("ok")).select(
         "seq", F.lit(None).cast("long").alias("to_user_id"), "ok", "reason",
@@ -166,49 +168,55 @@ def reply_to_messages(lib: Library, requests: DataFrame, as_of=None) -> BatchRes
 
 def apply_announcement_changes(lib: Library, requests: DataFrame, as_of=None) -> BatchResult:
     """Apply announcement requests (seq, action, announcement_id, title,
-    content, priority, target_audience, expiry_date, created_by).
+    content, priority, target_audience, expiry_date, created_by) in ``seq`` order.
 
-    'create' appends an active announcement with a fresh id; 'edit' sets
-    title, content, priority, audience and expiry, the last edit per
-    announcement winning and a missing value but the expiry keeping the stored one; 'deactivate' sets status inactive.  Edits and
-    deactivations of unknown ids are refused 'not_found'.
+    'create' appends an active announcement with a fresh id; 'edit' sets the
+    title, content, priority and audience that it gives, keeps those that it leaves out,
+    and always sets the expiry (none if left out); 'deactivate' sets status inactive.
+    Edits and deactivations of ids that are unknown at that point are refused
+    'not_found'; a created announcement can be changed by later requests.
     """
     a = AsOf.of(as_of)
-    known = lib.announcements.select("announcement_id").withColumn("_known", F.lit(True))
-    r = requests.join(known, "announcement_id", "left")
-    reason = (F.when(~F.col("action").isin("create", "edit", "deactivate"), "bad_action")
-              .when((F.col("action") != "create") & F.col("_known").isNull(), "not_found")
-              .when((F.col("action") == "create") & (F.col("title").isNull()
-                                                      | F.col("content").isNull()),
-                    "missing_fields"))
-    r = materialize(r.withColumn("reason", reason).withColumn("ok", F.col("reason").isNull()))
-    fields = ["title", "content", "priority", "target_audience", "expiry_date"]
-    edits = last_per_key(r.filter(F.col("ok") & (F.col("action") == "edit")),
-                         ["announcement_id"]).select(
-        "announcement_id", *[F.col(c).alias(f"_e_{c}") for c in fields], F.lit(True).alias("_e"))
-    offs = (r.filter(F.col("ok") & (F.col("action") == "deactivate"))
-            .select("announcement_id").distinct().withColumn("_off", F.lit(True)))
-    cur = lib.announcements.join(edits, "announcement_id", "left").join(offs, "announcement_id",
-                                                                         "left")
-    updated = cur.select(*[
-        F.when(F.col("_e"), F.col("_e_expiry_date")).otherwise(F.col(c)).cast(t).alias(c)
-        if c == "expiry_date" else
-        F.coalesce(F.col(f"_e_{c}").cast(t), F.col(c)).alias(c) if c in fields else
-        F.when(F.col("_off"), F.lit("inactive")).otherwise(F.col(c)).alias(c) if c == "status"
-        else F.col(c)
-        for c, t in zip(lib.announcements.columns, [
-            "long", "string", "string", "long", "timestamp", "date", "string", "string",
-            "string"])])
-    created = assign_ids(r.filter(F.col("ok") & (F.col("action") == "create")), "seq",
-                         lib.announcements, "announcement_id", "_new_id")
+    action = F.col("action")
+    bad = (F.when(~F.coalesce(action.isin("create", "edit", "deactivate"), F.lit(False)), "bad_action")
+           .when((action == "create") & (F.col("title").isNull() | F.col("content").isNull()),
+                 "missing_fields"))
+    asked = materialize(requests.withColumn("reason", bad))
+    created = materialize(assign_ids(asked.filter("action = 'create' AND reason IS NULL"), "seq",
+                                     lib.announcements, "announcement_id", "_new_id"))
     new_rows = created.select(
         F.col("_new_id").alias("announcement_id"), "title", "content",
         F.col("created_by").cast("long"), a.ts().alias("created_date"),
         F.col("expiry_date").cast("date"), F.coalesce("priority", F.lit("normal")).alias("priority"),
         F.lit("active").alias("status"),
         F.coalesce("target_audience", F.lit("all")).alias("target_audience"))
-    outcomes = (r.filter(~(F.col("ok") & (F.col("action") == "create")))
-                .select("seq", "ok", "reason", "announcement_id")
-                .unionByName(created.select("seq", "ok", "reason",
+    since = (lib.announcements.select("announcement_id", F.lit(None).cast("long").alias("_since"))
+             .unionByName(created.select(F.col("_new_id").alias("announcement_id"),
+                                         F.col("seq").cast("long").alias("_since")))
+             .withColumn("_known", F.lit(True)))
+    known = F.col("_known").isNotNull() & F.coalesce(F.col("_since") < F.col("seq"), F.lit(True))
+    changes = materialize(asked.filter("reason IS NULL AND action != 'create'")
+                          .join(since, "announcement_id", "left")
+                          .withColumn("reason", F.when(~known, "not_found")).drop("_since", "_known"))
+    edit = F.col("action") == "edit"
+    given = ["title", "content", "priority", "target_audience"]
+    latest = changes.filter("reason IS NULL").groupBy("announcement_id").agg(
+        *[F.max_by(c, F.when(edit & F.col(c).isNotNull(), F.col("seq"))).alias(f"_new_{c}") for c in given],
+        F.max_by(F.struct(F.col("expiry_date").cast("date").alias("day")), F.when(edit, F.col("seq")))
+        .alias("_expiry"),
+        F.max(F.col("action") == "deactivate").alias("_off"))
+    value = {c: F.coalesce(f"_new_{c}", c) for c in given} | {
+        "expiry_date": F.when(F.col("_expiry").isNotNull(), F.col("_expiry.day")).otherwise(F.col("expiry_date")),
+        "status": F.when(F.col("_off"), "inactive").otherwise(F.col("status"))}
+    columns = lib.announcements.columns
+
+    def changed(rows: DataFrame) -> DataFrame:
+        return rows.join(latest, "announcement_id", "left").select(
+            *[value.get(c, F.col(c)).alias(c) for c in columns])
+
+    outcomes = (asked.filter("reason IS NOT NULL").unionByName(changes)
+                .select("seq", F.col("reason").isNull().alias("ok"), "reason", "announcement_id")
+                .unionByName(created.select("seq", F.lit(True).alias("ok"), "reason",
                                             F.col("_new_id").alias("announcement_id"))))
-    return BatchResult(outcomes, {"announcements": updated}, {"announcements": new_rows})
+    return BatchResult(outcomes, {"announcements": changed(lib.announcements)},
+                       {"announcements": changed(new_rows)})

@@ -135,7 +135,7 @@ def read_books_csv(spark, path: str, batch_id: int | None = None,
 
     Every field is read as text (isbn, title, author, genre,
     publication_year, then optional publisher, pages, description); quoted
-    fields may hold commas and line breaks; lines that do not parse are kept
+    fields may hold commas, line breaks and doubled quotes; lines that do not parse are kept
     with NULL fields and fail validation.  Records are numbered in file
     order per file (the header, if any, is line 1), so outcomes point back
     at the upload.  ``batch_id`` names the upload; without it, uploads are
@@ -146,7 +146,7 @@ def read_books_csv(spark, path: str, batch_id: int | None = None,
 
     schema = ", ".join(f"{c} STRING" for c in BOOK_CSV_COLUMNS)
     reader = (spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE")
-              .option("multiLine", True))
+              .option("multiLine", True).option("escape", '"'))
     raw = with_file_order(reader.csv(path))
     if batch_id is None:
         batch = F.regexp_extract(F.col("_file"), r"batch_id=([0-9]+)", 1).cast("long")

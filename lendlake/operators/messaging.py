@@ -9,11 +9,12 @@ joined to users instead of being fanned out to every user of that role.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
 from lendlake.functions.text import has
+from lendlake.operators.batch import rank_within
 from lendlake.operators.common import top_n, top_per
 from lendlake.sources.tables import Library
 
@@ -186,12 +187,16 @@ def active_announcements(lib: Library, audience: str = "student", as_of=None,
         & F.col("target_audience").isin(audience, "all"))
     authors = lib.users.select(F.col("user_id").alias("created_by"),
                                F.col("name").alias("author_name"))
-    prio = (F.desc("priority") if not corrected else
-            F.asc(F.when(F.col("priority") == "high", 0).when(F.col("priority") == "medium", 1)
-                  .when(F.col("priority") == "normal", 2).otherwise(3)))
-    order = [prio, F.desc("created_date"), F.asc("announcement_id")]
-    return (ann.join(authors, "created_by")
-            .withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    priority = (F.col("priority") if not corrected else
+                F.when(F.col("priority") == "high", 3).when(F.col("priority") == "medium", 2)
+                .when(F.col("priority") == "normal", 1).otherwise(0))
+    # Ranked from the last to the first: every part of the order but the id descends.
+    ranked = rank_within(ann.join(authors, "created_by").withColumn("_order", F.struct(
+        priority.alias("priority"), "created_date", (-F.col("announcement_id")).alias("id"))),
+        [], "_order", "_from_last")
+    total = ranked.agg(F.count(F.lit(1)).alias("_n"))
+    return (ranked.crossJoin(F.broadcast(total))
+            .withColumn("rank", (F.col("_n") + 1 - F.col("_from_last")).cast("int"))
             .select("announcement_id", "rank", "title", "priority", "author_name",
                     "created_date", "expiry_date")
             .orderBy("rank"))

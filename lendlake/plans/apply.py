@@ -223,8 +223,8 @@ def daily_run(store: TableStore, as_of=None, days_ahead: int = 3) -> list[int]:
     return [assess_and_publish(store, as_of), write_reminder_outbox(store, as_of, days_ahead)]
 
 
-def import_and_publish(store: TableStore) -> int:
-    """Import the catalogue lines not decided by an earlier run.
+def import_and_publish(store: TableStore, lines: DataFrame | None = None) -> int:
+    """Import the catalogue lines (the stored ones unless given) not decided by an earlier run.
 
     Accepted lines are appended to books; rejected lines go to the
     quarantine table with their reason; every decided line is recorded in
@@ -233,7 +233,7 @@ def import_and_publish(store: TableStore) -> int:
     """
     lib = store.library()
     tables = store.manifest()
-    lines = lib.book_imports
+    lines = lib.book_imports if lines is None else lines
     if "import_outcomes" in tables:
         done = store.read("import_outcomes").select("batch_id", "line_no")
         lines = lines.join(done, ["batch_id", "line_no"], "left_anti")

@@ -297,3 +297,11 @@ def test_rank_within_keeps_all_rows_over_many_partitions(spark, keys):
         groups.setdefault(r["k"] if keys else 0, []).append(r["pos"])
     assert len(got) == 4000
     assert all(g == list(range(1, len(g) + 1)) for g in groups.values())
+
+
+def test_return_request_without_isbn_gets_an_outcome(spark):
+    lib = library(spark, books=[{"isbn": "a", "title": "a", "author": "x"}],
+                  loans=[{"loan_id": 1, "book_id": "a", "member_id": 1}])
+    req = spark.createDataFrame([(1, None), (2, "a"), (3, None)], "seq BIGINT, isbn STRING")
+    got = rows(lending.return_by_isbn(lib, req, "2024-07-01 12:00:00").outcomes, ["seq"])
+    assert [(r["seq"], r["reason"]) for r in got] == [(1, "no_open_loan"), (2, None), (3, "no_open_loan")]

@@ -1,6 +1,8 @@
 """Hand-computed cases for message, login and announcement batch changes."""
 
 import datetime as dt
+import json
+import random
 
 import pytest
 
@@ -125,19 +127,49 @@ def test_update_users_rename_rules(spark, lib):
          (2, 10, "annie", "Ann", None, "student"),       # free: accepted
          (3, 11, "annie", "Ann B", None, "student"),     # taken by an earlier request
          (4, 99, "ghost", "G", None, "student"),         # unknown user
-         (5, 10, "annie", "Ann A", "a@example.org", "student")],  # same user again: last wins
+         (5, 10, "annie", "Ann A", "a@example.org", "student"),  # same user again
+         (6, 11, "ann", "Ann B", None, "student")],      # given up by request 2
         "seq BIGINT, user_id BIGINT, username STRING, name STRING, email STRING, "
         "user_type STRING")
     res = accounts.update_users(lib, req, AS_OF, editor_id=1)
     out = {r["seq"]: (r["ok"], r["reason"]) for r in rows(res.outcomes)}
     assert out == {1: (False, "username_taken"), 2: (True, None), 3: (False, "username_taken"),
-                   4: (False, "not_found"), 5: (True, None)}
+                   4: (False, "not_found"), 5: (True, None), 6: (True, None)}
     users = {r["user_id"]: r for r in rows(res.replaced["users"])}
     assert (users[10]["username"], users[10]["name"], users[10]["email"]) == (
         "annie", "Ann A", "a@example.org")
-    assert users[11]["username"] == "ann2"
-    audit = rows(res.appended["audit_logs"])
-    assert len(audit) == 1 and '"username":"ann"' in audit[0]["old_values"]
+    assert users[11]["username"] == "ann"
+    audit = rows(res.appended["audit_logs"], order=["log_id"])
+    names = [(json.loads(r["old_values"])["name"], json.loads(r["new_values"])["name"]) for r in audit]
+    assert names == [("Ann", "Ann"), ("Ann", "Ann A"), ("Ann B", "Ann B")]
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_logins_edited_in_order(spark, seed):
+    """Random edits of few names, with chains, swaps and a login that gets a third of them."""
+    rng = random.Random(seed)
+    users = [{"user_id": i, "username": f"n{i}", "name": f"First {i}", "user_type": "student"} for i in range(8)]
+    users.append({"user_id": 8, "username": "n0", "name": "Same name", "user_type": "student"})
+    asked = [(s, 3 if rng.random() < 0.3 else rng.randrange(10), f"n{rng.randrange(12)}", f"Edit {s}", None, "student")
+             for s in range(40)]
+    res = accounts.update_users(library(spark, users=users), spark.createDataFrame(
+        asked, "seq BIGINT, user_id BIGINT, username STRING, name STRING, email STRING, user_type STRING"), AS_OF)
+    now = {u["user_id"]: (u["username"], u["name"]) for u in users}
+    outcomes, edits = {}, []
+    for seq, user, username, name, _, _ in asked:
+        if user not in now:
+            outcomes[seq] = "not_found"
+        elif any(u != user and n == username for u, (n, _) in now.items()):
+            outcomes[seq] = "username_taken"
+        else:
+            outcomes[seq] = None
+            edits.append((str(user), *now[user], username, name))
+            now[user] = (username, name)
+    assert {r["seq"]: r["reason"] for r in rows(res.outcomes)} == outcomes
+    assert {r["user_id"]: (r["username"], r["name"]) for r in rows(res.replaced["users"])} == now
+    logged = [(r["record_id"], *(json.loads(r[c])[f] for c in ("old_values", "new_values") for f in ("username", "name")))
+              for r in rows(res.appended["audit_logs"], order=["log_id"])]
+    assert logged == edits
 
 
 def test_announcement_changes(spark):
@@ -165,6 +197,45 @@ def test_announcement_changes(spark):
     assert (new["status"], new["priority"], new["target_audience"]) == ("active", "normal", "all")
 
 
+def test_announcements_edited_in_order(spark):
+    """Random requests, each giving only some of the fields, some for announcements made before."""
+    rng = random.Random(4)
+    fields = ["title", "content", "priority", "target_audience", "expiry_date"]
+    stored = [{"announcement_id": i, "title": f"t{i}", "content": "c", "created_by": 1, "priority": "low",
+               "status": "active", "target_audience": "all", "expiry_date": D("2024-01-01")} for i in (1, 2, 5)]
+    asked = []
+    for seq in range(60):
+        kind = rng.choice(["edit", "edit", "edit", "create", "deactivate", "erase"])
+        given = [rng.choice([None, f"{f[0]}{seq}"]) for f in fields[:4]] + [rng.choice([None, D("2024-09-01")])]
+        asked.append((seq, kind, None if kind == "create" else rng.choice([1, 2, 2, 2, 3, 6, 7, 12]), *given, 2))
+    res = correspondence.apply_announcement_changes(
+        library(spark, announcements=stored), spark.createDataFrame(
+            asked, "seq BIGINT, action STRING, announcement_id BIGINT, title STRING, content STRING, "
+            "priority STRING, target_audience STRING, expiry_date DATE, created_by BIGINT"), AS_OF)
+    now = {r["announcement_id"]: {f: r[f] for f in [*fields, "status"]} for r in stored}
+    outcomes = {}
+    for seq, kind, number, *given, _ in asked:
+        wanted = dict(zip(fields, given))
+        if kind == "erase":
+            outcomes[seq] = "bad_action"
+        elif kind == "create":
+            outcomes[seq] = None if given[0] and given[1] else "missing_fields"
+            if not outcomes[seq]:
+                now[max(now) + 1] = {**wanted, "priority": given[2] or "normal", "target_audience": given[3] or "all",
+                                     "status": "active"}
+        elif number not in now:
+            outcomes[seq] = "not_found"
+        else:
+            outcomes[seq] = None
+            if kind == "edit":
+                now[number] |= {f: v for f, v in wanted.items() if v is not None or f == "expiry_date"}
+            else:
+                now[number]["status"] = "inactive"
+    assert {r["seq"]: r["reason"] for r in rows(res.outcomes)} == outcomes
+    table = rows(res.replaced["announcements"]) + rows(res.appended["announcements"])
+    assert {r["announcement_id"]: {f: r[f] for f in [*fields, "status"]} for r in table} == now
+
+
 def test_acquire_requested_books(spark, lib):
     approvals = spark.createDataFrame(
         [(1, 50, " 333 ", " New Book ", " Writer ", "", "n.d.", True),

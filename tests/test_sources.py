@@ -32,6 +32,26 @@ def test_read_books_csv_numbers_lines_and_feeds_import(spark, tmp_path):
     assert out == {2: None, 3: "bad_year", 4: "duplicate_in_run"}
 
 
+def test_books_csv_as_spreadsheets_write_it(spark, tmp_path):
+    """Doubled quotes, commas and line breaks inside fields don't shift the others."""
+    titles = ['The ""Big"", Bad Wolf', 'Two\nlines, ""quoted""', '""Start""']
+    path = tmp_path / "upload.csv"
+    path.write_text("isbn,title,author,genre,publication_year\n" + "".join(
+        f'{k},"{t}","Doe, J.",Poetry,1999\n' for k, t in enumerate(titles)))
+    got = rows(imports.read_books_csv(spark, str(path), batch_id=5), ["line_no"])
+    assert [(r["title"], r["author"], r["publication_year"]) for r in got] == [
+        (t.replace('""', '"'), "Doe, J.", "1999") for t in titles]
+
+
+def test_popular_books_of_a_small_library(spark):
+    """Books that nobody borrowed fill the list."""
+    lib = library(spark, books=[{"isbn": i, "title": i, "author": "a"} for i in "abc"],
+                  loans=[{"loan_id": 1, "book_id": "b", "member_id": 1}],
+                  book_reviews=[{"review_id": 1, "book_id": "c", "member_id": 1, "rating": 4}])
+    assert [(r["isbn"], r["loan_count"]) for r in rows(catalog.popular_books(lib), ["rank"])] == [
+        ("b", 1), ("c", 0), ("a", 0)]
+
+
 def test_reference_listings_and_setting_lookup(spark):
     lib = library(spark)
     seeded = quality.seed_defaults(lib)
