@@ -20,6 +20,7 @@ from lendlake.operators import (
     audit,
     catalog,
     circulation,
+    demand,
     estimates,
     fines,
     imports,
@@ -79,6 +80,7 @@ avg_loan_days = on_library(circulation.avg_loan_days)
 open_loans_audit = on_library(circulation.open_loans_audit)
 date_range_report = on_library(circulation.date_range_report)
 daily_circulation = on_library(circulation.daily_circulation)
+title_demand = on_library(demand.title_demand)
 
 # Members, users and dashboards
 list_members = on_library(members.list_members)
