@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.clock import AsOf
-from lendlake.operators import audit, fines, imports, quality, text, upkeep
+from lendlake.operators import audit, fines, imports, quality, text, upkeep, works
 from lendlake.operators.batch import materialize
 from lendlake.operators.lending import BatchResult
 from lendlake.sources.files import snapshot_tables
@@ -120,6 +120,14 @@ def reconcile_and_publish(store: TableStore) -> int:
     return publish_batch(store, lib, upkeep.reconcile_availability(lib), "reconcile_availability")
 
 
+def repair_references_and_publish(store: TableStore) -> int:
+    """Point loans, reservations and reviews with another spelling of a stored ISBN to its
+    book; references that still match no book are listed apart."""
+    repaired, lost, tables = works.repair_isbn_references(store.library())
+    return store.publish({**tables, "outcomes_repair_isbn_references": repaired, "lost_isbn_references": lost},
+                         note="repair_isbn_references")
+
+
 def append_audit_and_publish(store: TableStore, as_of=None) -> int:
     """Append one audit row per paid fine."""
     rows = materialize(audit.paid_fine_audit_rows(store.library(), as_of))

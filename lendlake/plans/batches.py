@@ -82,6 +82,13 @@ def reconcile_availability(spark: SparkSession, path: str) -> DataFrame:
     return store.read("outcomes_reconcile_availability")
 
 
+def repair_isbn_references(spark: SparkSession, path: str) -> DataFrame:
+    """Point rows that spell a stored ISBN differently to its book; one row per repaired row."""
+    store = open_store(spark, path)
+    apply.repair_references_and_publish(store)
+    return store.read("outcomes_repair_isbn_references")
+
+
 def audit_field_changes(spark: SparkSession, path: str) -> DataFrame:
     """Who changed which field from what to what, broken log rows set apart."""
     store = open_store(spark, path)

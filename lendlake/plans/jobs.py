@@ -29,6 +29,7 @@ from lendlake.operators import (
     quality,
     reservations,
     text,
+    works,
 )
 from lendlake.session import work_dir
 from lendlake.sources import files
@@ -81,6 +82,8 @@ open_loans_audit = on_library(circulation.open_loans_audit)
 date_range_report = on_library(circulation.date_range_report)
 daily_circulation = on_library(circulation.daily_circulation)
 title_demand = on_library(demand.title_demand)
+group_works = on_library(works.group_works)
+match_requests_to_catalogue = on_library(works.match_requests_to_catalogue)
 
 # Members, users and dashboards
 list_members = on_library(members.list_members)
