@@ -142,6 +142,14 @@ def field_changes_and_publish(store: TableStore) -> int:
                          note="audit_field_changes")
 
 
+def publish_records_as_of(store: TableStore, at) -> int:
+    """Publish members, logins and fines as they were at an instant as tables of their own
+    (``members_then`` and so on), what differs from today, and the unreadable log rows."""
+    changes, broken, tables = audit.records_as_of(store.library(), at)
+    return store.publish({**{f"{name}_then": table for name, table in tables.items()},
+                          "records_as_of": changes, "audit_quarantine": broken}, note="records_as_of")
+
+
 def purge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:
     """Snapshot all tables, then drop orphan messages and fines; the deleted
     rows and their counts per table are kept with the new version."""

@@ -96,6 +96,13 @@ def audit_field_changes(spark: SparkSession, path: str) -> DataFrame:
     return store.read("audit_field_changes")
 
 
+def records_as_of(spark: SparkSession, path: str, at="2024-01-01 00:00:00") -> DataFrame:
+    """What members, logins and fines were at an instant, where it differs from today."""
+    store = open_store(spark, path)
+    apply.publish_records_as_of(store, at)
+    return store.read("records_as_of")
+
+
 def append_audit(spark: SparkSession, path: str, as_of=None) -> DataFrame:
     """Append an audit row per paid fine; returns them without their ids."""
     store = open_store(spark, path)
