@@ -29,6 +29,7 @@ from lendlake.operators import (
     quality,
     reservations,
     text,
+    waiting,
     works,
 )
 from lendlake.session import work_dir
@@ -122,6 +123,7 @@ revenue_overview = on_library(fines.revenue_overview)
 # Reservations
 active_reservations = on_library(reservations.active_reservations)
 member_holds = on_library(reservations.member_holds)
+serve_waiting_lists = on_library(waiting.serve_waiting_lists)
 reservation_expiry = on_library(reservations.reservation_expiry)
 
 # Text jobs

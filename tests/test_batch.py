@@ -12,7 +12,7 @@ import random
 import pytest
 
 from lendlake.operators import accounts, fines, imports, lending, reservations
-from lendlake.operators.batch import assign_ids, rank_within
+from lendlake.operators.batch import assign_ids, rank_within, running
 
 from builders import D, library, rows
 
@@ -305,3 +305,16 @@ def test_return_request_without_isbn_gets_an_outcome(spark):
     req = spark.createDataFrame([(1, None), (2, "a"), (3, None)], "seq BIGINT, isbn STRING")
     got = rows(lending.return_by_isbn(lib, req, "2024-07-01 12:00:00").outcomes, ["seq"])
     assert [(r["seq"], r["reason"]) for r in got] == [(1, "no_open_loan"), (2, None), (3, "no_open_loan")]
+
+
+def test_running_values_over_many_partitions(spark, many_parts):
+    rng = random.Random(8)
+    data = [(None if rng.random() < 0.1 else "hot" if rng.random() < 0.5 else f"k{rng.randrange(5)}", s,
+             rng.choice([None, rng.randrange(9)])) for s in range(300)]
+    df = spark.createDataFrame(data, "k STRING, seq BIGINT, v INT")
+    got = rows(running(df, ["k"], ["seq"], sums={"total": df.v}, lasts={"latest": df.v}), ["seq"])
+    total, latest = {}, {}
+    for row, (k, _, v) in zip(got, data):
+        assert (row["total"], row["latest"]) == (total.get(k, 0), latest.get(k))
+        if v is not None:
+            total[k], latest[k] = total.get(k, 0) + v, v

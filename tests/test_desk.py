@@ -41,7 +41,7 @@ def one_at_a_time(books, members, loans, held, requests):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_mixed_requests_in_order(spark, seed):
+def test_mixed_requests_in_order(spark, many_parts, seed):
     rng = random.Random(seed)
     loans = [(1, "b0", 1), (2, "b1", 2), (3, "b1", 1)]
     lib = library(spark, books=[{"isbn": f"b{i}", "title": "t", "author": "a", "availability_status": "Available"} for i in range(6)],
