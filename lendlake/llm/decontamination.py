@@ -99,9 +99,22 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = W
     holds at least one template window of a benchmark item with consistent slots.
 
     NULL texts and those of a single word match nothing, on either side.
-    Repeated documents each get their rows; ids may be NULL; other columns are
-    ignored.
+    Documents equal in id and text count as one; different texts under one id get rows
+    each; ids may be NULL; other columns are ignored.
     """
+    return _leaks(docs, benchmark, words, literals).drop("digest")
+
+
+def clean_documents(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW,
+                    literals: int = LITERALS) -> DataFrame:
+    """The rows of ``docs`` that hold no benchmark question.  Rows are told apart by id and text,
+    so a leaking one takes no other with it that has the same id or none."""
+    leaks = _leaks(docs, benchmark, words, literals).select(F.col("doc_id").alias("leak_id"), "digest").distinct()
+    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.leak_id) & (F.xxhash64("text") == leaks.digest), "left_anti")
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, words: int, literals: int) -> DataFrame:
+    """The rows of ``contaminated_documents`` with a hash of the text, ``digest``."""
     if not words / 2 < literals <= words:
         raise ValueError("literals must be more than half of words")
     wanted = checkpointed(benchmark_windows(benchmark, words, literals))
@@ -138,4 +151,4 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, words: int = W
     return (sound.groupBy("h.doc_id", "h.digest", "h.item_id")
             .agg(F.countDistinct("item_at").alias("matched_windows")).alias("l")
             .join(totals.alias("t"), F.col("l.item_id").eqNullSafe(F.col("t.item_id")))
-            .select("doc_id", "l.item_id", "matched_windows", "item_windows"))
+            .select("doc_id", "digest", "l.item_id", "matched_windows", "item_windows"))

@@ -3,7 +3,8 @@
 Every element subtree outside the article is hashed and counted per host; one that
 recurs on several different pages of its host belongs to the site's template and
 is deleted.  What a single page can't show by repetition (its menus, adverts,
-forms or comments) is recognised by the elements' names.
+forms or comments) is recognised by the elements' names, which never remove the
+element that holds the page's article.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from lendlake.llm.frames import blocks
 PAGES = 3
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|iframe|svg|math|object|title|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|iframe|svg|object|title|textarea|select)\b.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
@@ -33,12 +34,16 @@ BLOCKS = set("address article aside blockquote body caption center dd details di
              "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre "
              "section summary table tbody td tfoot th thead tr ul".split())
 ENDS_PARAGRAPH = BLOCKS - {"html", "body"}
-FURNITURE_TAGS = set("head nav aside footer form button menu dialog".split())
+FURNITURE_TAGS = set("head nav aside footer button menu dialog".split())
+# Whole class names, ids and roles.
 FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo cookie cookies consent disqus footer masthead menu nav navbar navigation newsletter notice notices "
-    "pagination popup promo promoted promotion related search share sharing sidebar skip social sponsor sponsored "
-    "subscribe subscription toolbar topbar widget widgets".split())
+    "ad ad-banner ad-container ad-slot ads advert adverts advertisement advertising banner breadcrumb breadcrumbs "
+    "comment comment-form comment-list comment-section comments comments-area comments-section complementary "
+    "contentinfo cookie cookie-banner cookie-consent cookie-notice cookies consent disqus disqus_thread footer "
+    "main-menu main-nav masthead menu nav navbar navigation newsletter newsletter-signup notice notices pagination "
+    "popup promo promoted promotion related related-articles related-posts related-stories search search-form share "
+    "share-buttons sharing sidebar site-footer site-header site-nav skip skip-link social social-links social-share "
+    "sponsor sponsored subscribe subscription toolbar topbar widget widget-area widgets".split())
 
 
 class Element(NamedTuple):
@@ -59,12 +64,32 @@ class Page(NamedTuple):
 
 def _names(attributes: str) -> set[str]:
     found = NAMES.findall(attributes) if "=" in attributes else []
-    return {w for values in found for w in re.split(r"[^a-z]+", "".join(values).lower())}
+    return {name for values in found for name in "".join(values).lower().split()}
+
+
+def _furniture(made: list[list], pieces: list[tuple[int, int, str]]) -> None:
+    """Mark page furniture and all inside it.  Certain tags always are; forms and named elements are unless
+    they hold the page's article (the ``article`` or ``main`` with most text) or, where the page has
+    none, most of its text."""
+    size = [0] * len(made)
+    for _, k, text in pieces:
+        size[k] += len(text.strip())
+    for k in range(len(made) - 1, 0, -1):
+        if made[k][5] != "always":
+            size[made[k][1]] += size[k]
+    articles = [k for k, e in enumerate(made) if e[0] in ("article", "main") and size[k]]
+    holding, k = set(), max(articles, key=lambda k: (size[k], -k), default=-1)
+    while k >= 0:
+        holding.add(k)
+        k = made[k][1]
+    for k, e in enumerate(made):
+        kept = k in holding or not articles and 2 * size[k] > size[0]
+        e[5] = e[1] >= 0 and made[e[1]][5] or e[5] == "always" or e[5] == "named" and not kept
 
 
 def parse(html: str) -> Page:
     """Lenient parse: unknown end tags are skipped, open elements end with their parent."""
-    made: list[list] = [["", -1, 0, len(html), False, False]]
+    made: list[list] = [["", -1, 0, len(html), False, ""]]
     pieces, stack, block, at = [], [0], 0, 0
     for m in TOKEN.finditer(html):
         if m.start() > at:
@@ -81,7 +106,8 @@ def parse(html: str) -> Page:
                     made[k][3] = at
                 del stack[depth:]
         elif tag in EMPTY:
-            pieces.append((block, stack[-1], " "))
+            if tag in ("br", "hr"):
+                pieces.append((block, stack[-1], " "))
         else:
             closing = "li" if tag == "li" else "p" if tag in ENDS_PARAGRAPH else ""
             open_tags = [made[k][0] for k in stack[-4:]]
@@ -93,12 +119,13 @@ def parse(html: str) -> Page:
                     del stack[depth:]
             parent = made[stack[-1]]
             article = parent[4] or tag in ("article", "main")
-            furniture = parent[5] or tag in FURNITURE_TAGS or tag == "header" and not parent[4] \
-                or tag not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(_names(m["attributes"]))
+            furniture = "always" if tag in FURNITURE_TAGS or tag == "header" and not parent[4] else \
+                "named" if tag == "form" or not FURNITURE_NAMES.isdisjoint(_names(m["attributes"])) else ""
             made.append([tag, stack[-1], m.start(), len(html), article, furniture])
             stack.append(len(made) - 1)
     if at < len(html):
         pieces.append((block, stack[-1], html[at:]))
+    _furniture(made, pieces)
     return Page([Element(*e) for e in made], pieces)
 
 

@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.components import connected_components
 from lendlake.llm.frames import checkpointed, map_texts
+from lendlake.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
@@ -117,29 +117,38 @@ def simhash_groups(docs: DataFrame, words: int = 3, max_bits: int = 2,
     as one shingle.  Rows without an id take part, but never name a group (its
     id is NULL if no row has one).  Other columns of ``docs`` are ignored.
     """
-    made = checkpointed(map_texts(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                                  ["doc_id"], "text", "fp long",
+    made, classes = _classes(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
+                             ["doc_id"], words, max_bits)
+    return made.join(classes, "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _classes(docs: DataFrame, keep: list[str], words: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The columns ``keep`` (``doc_id`` among them) and fingerprint of every row, and the ``component``
+    and its smallest id, ``component_id``, of every fingerprint."""
+    made = checkpointed(map_texts(docs, keep, "text", "fp long",
                                   lambda texts: {"fp": [fingerprint(t, words) for t in texts]}))
     distinct = made.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     found = connected_components(linked_fingerprints(distinct.select("fp"), max_bits))
     classes = (distinct.join(found.withColumnRenamed("node", "fp"), "fp", "left")
                .withColumn("component", F.coalesce("component", "fp")))
     names = classes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = classes.join(names, "component").select("fp", "component_id")
-    return made.join(classes, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    return made, classes.join(names, "component").select("fp", "component", "component_id")
 
 
 def one_per_group(docs: DataFrame, words: int = 3, max_bits: int = 2) -> DataFrame:
-    """The rows of ``docs`` with the smallest ``doc_id`` of their near-duplicate group.
+    """One row of ``docs`` of every near-duplicate group: that with the smallest ``doc_id``, and of
+    rows with the same id that whose text has the smallest hash.
 
-    Of rows that repeat an id one stays.  Rows without an id all stay, as no group
-    can be named by them.
+    Rows are told apart by id and text, so different texts under one id are all
+    kept.  Rows without an id stay only where their group has no row with one.
     """
-    groups = simhash_groups(docs, words, max_bits)
-    kept = groups.where("doc_id = component_id")
-    copies = checkpointed(kept.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")))
-    once, often = (copies.where(c).select(F.col("doc_id").alias("kept_id")) for c in ("rows = 1", "rows > 1"))
-    same = F.col("doc_id") == F.col("kept_id")
-    return (docs.where("doc_id is null").unionByName(docs.join(once, same, "left_semi"))
-            .unionByName(docs.join(often, same, "left_semi").dropDuplicates(["doc_id"])))
+    digest = F.xxhash64("text")
+    made, classes = _classes(docs.select("doc_id", digest.alias("digest"), "text"), ["doc_id", "digest"], words, max_bits)
+    rows = made.join(classes, "fp").groupBy("component", "doc_id", "digest").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "rows"))
+    kept = checkpointed(rows.groupBy("component").agg(first.alias("first")).select(
+        F.col("first.doc_id").alias("kept_id"), F.col("first.digest").alias("kept_digest"), "first.rows"))
+    same = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (digest == F.col("kept_digest"))
+    return docs.join(kept.where("rows = 1"), same, "left_semi").unionByName(
+        docs.join(kept.where("rows > 1"), same, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -234,3 +234,16 @@ def test_personal_data_patterns_and_redaction(spark):
     assert all(r.spans == "" for r in got[2:])
     kept = personal_data.redacted_documents(docs, personal_data.train_tagger(docs)).orderBy("doc_id").collect()
     assert "[EMAIL]" in kept[0].text and "ann.b" not in kept[0].text and kept[5].text == "one"
+
+
+def test_page_text_survives_names_of_its_wrappers(spark):
+    text = "<p>Super<wbr>long words with <math><mi>x</mi></math> stay</p>"
+    whole = [f'<div class="content has-sidebar"><article>{text}</article></div>',
+             f'<form id="aspnetForm"><div class="search">Find</div><article>{text}</article></form>',
+             f'<article class="post related-topic">{text}</article>', f'<main id="search-results-guide">{text}</main>',
+             f'<div class="widget">{text}</div><p>', f'<body class="search"><article class="notice">{text}</article>',
+             f'<main>{text}<section id="comments"><article>First!</article><p>{"I agree. " * 30}</p></section></main>',
+             f'<article>{text.replace("<p>", "<p class=share-price>")}</article><form><p>Your name</p></form>']
+    df = spark.createDataFrame([(k, f"http://{k}.example/", h) for k, h in enumerate(whole)], "page_id long, url string, html string")
+    got = [r.text for r in pages.main_texts(df).orderBy("page_id").collect()]
+    assert got == ["Superlong words with x stay"] * len(whole)
