@@ -24,15 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
+    """One document of every near-duplicate group, that with the smallest id."""
     return simhash.one_per_group(docs, words=3, max_bits=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark questions."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    leaks = decontamination.contaminated_documents(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, docs.doc_id.eqNullSafe(leaks.doc_id), "left_anti")
+    return decontamination.clean_documents(docs, benchmark)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
