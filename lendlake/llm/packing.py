@@ -11,7 +11,7 @@ import base64
 import functools
 import os
 import zlib
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -107,11 +107,13 @@ def trade(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> None:
     room = np.array([capacity - int(lengths[b].sum()) for b in bins])
 
     def offers(b: int) -> list[tuple[int, ...]]:
-        one = {int(lengths[i]): i for i in bins[b]}
-        ones = [(i,) for i in one.values()]
-        twos = {int(lengths[i] + lengths[j]): (i, j) for i, j in combinations(bins[b], 2)} \
-            if len(bins[b]) <= 24 else {}
-        return [*ones, *twos.values()]
+        alike: dict[int, list[int]] = {}
+        for i in bins[b]:
+            alike.setdefault(int(lengths[i]), []).append(i)
+        # Lengths differ at most some 44 times in a full bin of 1,024, however many items it has.
+        twos = {m + n: (alike[m][0], alike[n][-1]) for m, n in combinations_with_replacement(alike, 2)
+                if m != n or len(alike[m]) > 1}
+        return [*((items[0],) for items in alike.values()), *twos.values()]
 
     given = [[(), *offers(b)] for b in range(len(bins))]
     sums = [np.array([sum(int(lengths[i]) for i in o) for o in g]) for g in given]
@@ -191,7 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, sequence:
         yield from table.append_column("offset", pa.array(offsets)).to_batches(max_chunksize=50_000)
 
     schema = PIECE_SCHEMA.format(pieces.schema["doc_id"].dataType.simpleString())
-    return (pieces.repartition(tasks, "doc_id", "piece")
+    return (pieces.repartition(tasks, "doc_id", "piece", "ids_crc32")
             .mapInArrow(run, schema + ", sequence_id long, offset long"))
 
 

@@ -30,6 +30,8 @@ TRIGGER = re.compile(r"[0-9@]+|\b(?:dot|DOT|Dot)\b")
 WINDOW, OVERLAP = 64, 32
 # Documents whose spans the tagger learns from.
 TRAINING_DOCS = 250
+TRAINING_CHARS = 200_000
+TRAINING_SPANS = 8
 
 Span = tuple[str, int, int]
 
@@ -91,7 +93,7 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
     rng = np.random.default_rng(seed)
     xs, ys = [], []
     for text in texts:
-        for kind, start, end in pattern_spans(text)[:8]:
+        for kind, start, end in pattern_spans(text)[:TRAINING_SPANS]:
             number = "".join(map(str, rng.integers(0, 10, rng.integers(1, 8))))
             for made, label in ((text[start:end], kind), (respell(kind, text[start:end], rng), kind),
                                 (respell(kind, text[start:end], rng), kind), (number, None)):
@@ -111,11 +113,13 @@ def training_windows(texts: list[str], seed: int = 5) -> tuple[np.ndarray, np.nd
 
 def train_tagger(docs: DataFrame, rows: int = TRAINING_DOCS) -> Tagger | None:
     """A tagger fitted on the pattern spans of at most ``rows`` documents, chosen by
-    a hash of their ids; None if there are none to learn from."""
+    a hash of their ids; None if there are none to learn from.  Of a document that it learns
+    from it takes the first ``TRAINING_SPANS`` spans of the first ``TRAINING_CHARS`` characters;
+    tagging reads whole texts."""
     key = F.xxhash64("doc_id", "text")
     chosen = (docs.where(F.col("text").rlike(r"@|[0-9]{3}")).select(key.alias("h")).distinct()
               .orderBy("h").limit(rows))
-    sample = (docs.select(key.alias("h"), F.substring("text", 1, 200_000).alias("text"))
+    sample = (docs.select(key.alias("h"), F.substring("text", 1, TRAINING_CHARS).alias("text"))
               .join(F.broadcast(chosen), "h").distinct().orderBy("h"))
     x, y = training_windows([r.text for r in sample.collect()])
     if not len(x):

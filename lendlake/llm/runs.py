@@ -8,8 +8,10 @@ import numpy as np
 
 SPACES = (32, *range(9, 14))
 # Random numbers by place in the word and byte: their sum is the word's hash, so
-# two different words share one with a chance of 2 ** -64.
+# two different words share one with a chance of 2 ** -64.  In longer words every piece of 64
+# bytes is weighted by the next power of an odd number.
 _TABLE = np.random.default_rng(20).integers(0, 1 << 64, 64 * 256, dtype=np.uint64)
+_WEIGHT = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Runs(NamedTuple):
@@ -46,8 +48,10 @@ def runs_of(texts: list[str], kinds: np.ndarray, lower: bool) -> Runs:
     ends = np.append(bounds[1:], np.int32(len(data)))
     place = np.arange(len(data), dtype=np.int32) - np.repeat(bounds, ends - bounds)
     values = _TABLE.take((place & 63) << 8 | data)
-    if (ends - bounds).max() > 64:
-        values *= (2 * (place >> 6) + 1).astype(np.uint64)
+    if (longest := int((ends - bounds).max())) > 64:
+        powers = np.full(longest // 64 + 1, _WEIGHT)
+        powers[0] = 1  # so that a word's hash doesn't depend on the words beside it
+        values *= np.cumprod(powers)[place >> 6]
     run = kind[bounds] > 0
     hashes, bounds, ends = np.add.reduceat(values, bounds)[run], bounds[run], ends[run]
     before = np.where(ends - bounds > 1, data[ends - 2], 0).astype(np.uint16)

@@ -20,6 +20,7 @@ from lendlake.llm import (
     pages,
     personal_data,
     quality,
+    runs,
     simhash,
     toxicity,
 )
@@ -247,3 +248,20 @@ def test_page_text_survives_names_of_its_wrappers(spark):
     df = spark.createDataFrame([(k, f"http://{k}.example/", h) for k, h in enumerate(whole)], "page_id long, url string, html string")
     got = [r.text for r in pages.main_texts(df).orderBy("page_id").collect()]
     assert got == ["Superlong words with x stay"] * len(whole)
+
+
+def test_long_words_have_hashes_of_their_own():
+    rng = np.random.default_rng(3)
+    pieces = ["".join(rng.choice(list("ab"), 64)) for _ in range(2)]
+    words = ["".join(pieces[k >> n & 1] for n in range(8)) for k in range(256)]
+    assert len(set(runs.runs_of(words, runs.word_kinds(), lower=True).hashes.tolist())) == 256
+    short, beside_long = (runs.runs_of([t], runs.word_kinds(), lower=True).hashes[0] for t in ("word", "word " + words[0]))
+    assert short == beside_long
+
+
+def test_packing_trades_pairs_of_bins_with_many_items():
+    rng = np.random.default_rng(4)
+    lengths = np.concatenate([rng.integers(1, 40, 3000), rng.integers(300, 1024, 200)])
+    bins = packing.pack(lengths, 1024)
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths))) and max(lengths[b].sum() for b in bins) <= 1024
+    assert len(bins) <= -(-lengths.sum() // 1024) + 1
