@@ -13,7 +13,7 @@ Maintenance on a versioned table store:
     python -m lendlake store import STORE
     python -m lendlake store seed STORE
     python -m lendlake store expire STORE [--as-of TIME] [--days N]
-    python -m lendlake store purge STORE --snapshots DIR --name NAME
+    python -m lendlake store purge STORE --name SNAPSHOT
 """
 
 from __future__ import annotations
@@ -49,7 +49,6 @@ def store_main(argv) -> None:
     parser.add_argument("folder", nargs="?")
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--days", type=int, default=90)
-    parser.add_argument("--snapshots")
     parser.add_argument("--name")
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"lendlake-{args.action}")).getOrCreate()
@@ -67,9 +66,9 @@ def store_main(argv) -> None:
     elif args.action == "expire":
         version = apply.expire_and_publish(store, args.as_of, args.days)
     else:
-        if not (args.snapshots and args.name):
-            parser.error("purge needs --snapshots and --name")
-        version = apply.purge_and_publish(store, args.snapshots, args.name)
+        if not args.name:
+            parser.error("purge needs --name, under which the tables before it are kept")
+        version = apply.purge_and_publish(store, args.name)
     print(f"published version {version}")
 
 

@@ -21,7 +21,6 @@ from lendlake.functions.clock import AsOf
 from lendlake.operators import audit, fines, imports, quality, text, upkeep, works
 from lendlake.operators.batch import materialize
 from lendlake.operators.lending import BatchResult
-from lendlake.sources.files import snapshot_tables
 from lendlake.sources.store import TableStore
 from lendlake.sources.tables import Library
 
@@ -99,10 +98,10 @@ def nightly_overdue_run(store: TableStore, as_of=None) -> int:
     }, note="nightly_overdue_run", appended={"fines": new, LETTERS: letters})
 
 
-def merge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:
-    """Snapshot all tables, then merge member records of the same person."""
+def merge_and_publish(store: TableStore, snapshot: str) -> int:
+    """Keep all tables under the name ``snapshot``, then merge member records of the same person."""
     lib = store.library()
-    snapshot_tables(lib, snapshot_root, snapshot_name)
+    store.keep(snapshot)
     return publish_batch(store, lib, upkeep.merge_duplicate_members(lib),
                          "merge_duplicate_members")
 
@@ -150,11 +149,11 @@ def publish_records_as_of(store: TableStore, at) -> int:
                           "records_as_of": changes, "audit_quarantine": broken}, note="records_as_of")
 
 
-def purge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str) -> int:
-    """Snapshot all tables, then drop orphan messages and fines; the deleted
+def purge_and_publish(store: TableStore, snapshot: str) -> int:
+    """Keep all tables under the name ``snapshot``, then drop orphan messages and fines; the deleted
     rows and their counts per table are kept with the new version."""
     lib = store.library()
-    snapshot_tables(lib, snapshot_root, snapshot_name)
+    store.keep(snapshot)
     deleted, kept_msgs, kept_fines = quality.purge_orphans(lib)
     return store.publish({"messages": kept_msgs, "fines": kept_fines,
                           "outcomes_purge_orphans": deleted,
@@ -162,12 +161,11 @@ def purge_and_publish(store: TableStore, snapshot_root: str, snapshot_name: str)
                               deleted, ["messages", "fines"])}, note="purge_orphans")
 
 
-def retain_and_publish(store: TableStore, allow: DataFrame, snapshot_root: str,
-                       snapshot_name: str) -> int:
-    """Snapshot all tables, then keep only allow-listed members and the
+def retain_and_publish(store: TableStore, allow: DataFrame, snapshot: str) -> int:
+    """Keep all tables under the name ``snapshot``, then keep only allow-listed members and the
     loans of members that remain (or were never known)."""
     lib = store.library()
-    snapshot_tables(lib, snapshot_root, snapshot_name)
+    store.keep(snapshot)
     counts, members, loans = quality.retain_members(lib, allow)
     return store.publish({"members": members, "loans": loans,
                           "counts_retain_members": counts}, note="retain_members")

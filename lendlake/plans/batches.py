@@ -48,10 +48,6 @@ def run_changes(spark: SparkSession, path: str, table: str, op: Callable[..., Da
     return store.read(table)
 
 
-def _snapshots(store: TableStore) -> tuple[str, str]:
-    return f"{store.root}/snapshots", "before-change"
-
-
 # ---- jobs that find their work in the stored tables --------------------------
 
 def assess_overdue_fines(spark: SparkSession, path: str, as_of=None) -> DataFrame:
@@ -71,7 +67,7 @@ def nightly_overdue_run(spark: SparkSession, path: str, as_of=None) -> DataFrame
 def merge_duplicate_members(spark: SparkSession, path: str) -> DataFrame:
     """Merge records of the same person; one row per deleted record."""
     store = open_store(spark, path)
-    apply.merge_and_publish(store, *_snapshots(store))
+    apply.merge_and_publish(store, "before-change")
     return store.read("outcomes_merge_duplicate_members")
 
 
@@ -121,7 +117,7 @@ def expire_audit(spark: SparkSession, path: str, as_of=None, days: int = 90) ->
 def purge_orphans(spark: SparkSession, path: str) -> DataFrame:
     """Delete orphan messages and fines; one row per deleted row."""
     store = open_store(spark, path)
-    apply.purge_and_publish(store, *_snapshots(store))
+    apply.purge_and_publish(store, "before-change")
     return store.read("outcomes_purge_orphans")
 
 

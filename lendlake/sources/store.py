@@ -139,6 +139,19 @@ class TableStore:
         self._fs.write_new(f"{self.root}/manifests/{version}.json", body)
         return version
 
+    def keep(self, name: str) -> int:
+        """Keep the latest version under a name, which must be new.  Versions are never
+        overwritten, so this is a snapshot of all tables that copies nothing."""
+        path, version = f"{self.root}/kept/{name}.json", self.versions()[-1]
+        if self._fs.exists(path):
+            raise FileExistsError(f"snapshot {name} already exists")
+        self._fs.write_new(path, json.dumps({"version": version}))
+        return version
+
+    def kept(self, name: str) -> Library:
+        """The tables as they were when kept under a name."""
+        return self.library(json.loads(self._fs.read(f"{self.root}/kept/{name}.json"))["version"])
+
     def compact(self, name: str) -> int:
         """Rewrite one table from its locations as a single location (a new
         version), after many appends have left it in many small pieces."""

@@ -147,8 +147,13 @@ def test_destructive_jobs_snapshot_first(spark, tmp_path):
     store = _store(spark, tmp_path)
     lib = store.library()
     allow = lib.users.filter("user_type = 'student'").select("member_id")
-    apply.retain_and_publish(store, allow, str(tmp_path / "snaps"), "before-retain")
-    assert files.is_complete_snapshot(spark, str(tmp_path / "snaps" / "before-retain"))
+    before = store.manifest()
+    apply.retain_and_publish(store, allow, "before-retain")
+    after = store.manifest()
+    assert {t for t in before if after[t] != before[t]} == {"members", "loans"}  # nothing else is written
+    assert store.kept("before-retain").members.count() == lib.members.count() > store.library().members.count()
+    with pytest.raises(FileExistsError):
+        store.keep("before-retain")
     counts = {r["table_name"]: r["deleted"] for r in rows(store.read("counts_retain_members"))}
     assert store.library().members.count() == lib.members.count() - counts["members"]
     apply.expire_and_publish(store, "2024-07-01 12:00:00")

@@ -58,7 +58,7 @@ def test_merge_moves_everything_to_the_smallest_id(spark, tmp_path):
         users=[{"user_id": 1, "username": "u", "user_type": "student", "name": "n",
                 "member_id": 5},
                {"user_id": 2, "username": "v", "user_type": "librarian", "name": "n"}])
-    apply.merge_and_publish(store, str(tmp_path / "snapshots"), "first")
+    apply.merge_and_publish(store, "first")
     none = {"fines": 0, "reservations": 0, "reviews": 0}
     assert rows(store.read("outcomes_merge_duplicate_members"), ["member_id"]) == [
         {"member_id": 4, "kept_id": 2, "loans": 2, "users": 0, **none},
@@ -67,7 +67,7 @@ def test_merge_moves_everything_to_the_smallest_id(spark, tmp_path):
     assert [r["member_id"] for r in rows(lib.members, ["member_id"])] == [2, 3]
     assert [r["member_id"] for r in rows(lib.loans, ["loan_id"])] == [2, 2, 2, 3]
     assert [r["member_id"] for r in rows(lib.users, ["user_id"])] == [2, None]
-    apply.merge_and_publish(store, str(tmp_path / "snapshots"), "second")
+    apply.merge_and_publish(store, "second")
     assert store.read("outcomes_merge_duplicate_members").count() == 0
 
 
@@ -141,7 +141,7 @@ def test_purge_and_seed_are_published_once(spark, tmp_path):
         messages=[{"message_id": 1, "from_user_id": 1}, {"message_id": 2, "to_user_id": 5}],
         fines=[{"fine_id": 3, "member_id": 1, "amount": Decimal(1), "fine_type": "lost"}],
         member_tiers=[{"tier_id": 4, "tier_name": "Premium", "max_books": 9}])
-    apply.purge_and_publish(store, str(tmp_path / "snapshots"), "first")
+    apply.purge_and_publish(store, "first")
     assert rows(store.read("outcomes_purge_orphans"), ["table_name"]) == [
         {"table_name": "fines", "row_id": 3}, {"table_name": "messages", "row_id": 2}]
     lib = store.library()
