@@ -2,8 +2,12 @@
 
 A word's probability is factored: a softmax over word classes (the commonest
 word endings), whose features are the previous word, the one before it and both
-together, hashed into a fixed number of weight rows; then the word's share of its
-class.  Every document outside the held-out fold is learnt from.
+together; then choices between halves of the class, down to a few words, whose
+features are the previous word and the previous two; then the word's share of those
+few.  Features are hashed into weight rows.  The number of choices grows with the
+vocabulary and the rows behind them with the text, up to ``LEVELS`` and
+``MOST_WEIGHT_BITS``, as every task holds all weights.  Every training document is
+learnt from.
 """
 
 from __future__ import annotations
@@ -23,6 +27,14 @@ FEATURE_BITS = 13
 ROUNDS = 1
 RATE = 0.3
 STEP_TOKENS = 16_384
+# Choices within a class at most, and weight rows behind them (4 bytes each).
+LEVELS = 8
+WEIGHT_BITS, MOST_WEIGHT_BITS = 16, 21
+TOKENS_PER_WEIGHT = 16
+# How strongly the weights of choices are held at zero.
+CAUTION = 2.0
+# Tasks that learn from fewer tokens than this are joined.
+TASK_TOKENS = 1 << 19
 # Counted words that tasks merge before they hand them on.
 MERGED_TOKENS = 4_000_000
 # The most frequent words, 16 bytes each, go to all tasks; the rest is joined.
@@ -39,9 +51,19 @@ class Tokens(NamedTuple):
     sizes: np.ndarray
 
 
+class Choices(NamedTuple):
+    """Log-odds of the second half at every choice within every class, and the
+    weights that a context adds to them."""
+
+    levels: int
+    odds: np.ndarray
+    weights: np.ndarray
+
+
 class Model(NamedTuple):
     class_of: np.ndarray
     weights: np.ndarray
+    choices: Choices
 
 
 def tokens_of(texts: list[str]) -> Tokens:
@@ -51,12 +73,17 @@ def tokens_of(texts: list[str]) -> Tokens:
     return Tokens(np.insert(runs.hashes, ends, END), np.insert(runs.endings, ends, 0), sizes + 1)
 
 
-def features(hashes: np.ndarray) -> np.ndarray:
-    """Three weight rows for every token.  An end stands before each text."""
+def contexts(hashes: np.ndarray) -> np.ndarray:
+    """For every token the one before it, the one before that, and both together.
+    An end stands before each text."""
     last = np.append(END, hashes[:-1])
     skip = np.where(last == END, END, np.append(END, last[:-1]))
-    return np.stack([bucket(last, FEATURE_BITS, 1), bucket(skip, FEATURE_BITS, 2),
-                     bucket(last * np.uint64(31) + skip, FEATURE_BITS, 3)])
+    return np.stack([last, skip, last * np.uint64(31) + skip])
+
+
+def features(before: np.ndarray) -> np.ndarray:
+    """Three weight rows of the class softmax for every token."""
+    return np.stack([bucket(c, FEATURE_BITS, k + 1) for k, c in enumerate(before)])
 
 
 def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -70,6 +97,56 @@ def class_shares(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return z
 
 
+def paths(hashes: np.ndarray) -> np.ndarray:
+    """The halves that lead to each word: its hash's first ``LEVELS`` bits."""
+    return (hashes >> np.uint64(64 - LEVELS)).astype(np.int64)
+
+
+def choice_odds(masses: np.ndarray) -> np.ndarray:
+    """Log-odds of the second half at every choice, from the ``masses`` (class, path)."""
+    classes, leaves = masses.shape
+    odds, below = np.zeros((classes, leaves), np.float32), masses
+    while below.shape[1] > 1:
+        first, second = below[:, ::2], below[:, 1::2]
+        size = first.shape[1]
+        odds[:, size:2 * size] = np.log(second / first)
+        below = first + second
+    return odds.ravel()
+
+
+def choices_of(choices: Choices, path: np.ndarray, classes: np.ndarray,
+               before: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every choice on the way to every token: the log-odds of the second half
+    in its context, whether the word is there, and the two weight rows used."""
+    levels, odds, weights = choices
+    path = path >> (LEVELS - levels)
+    level = np.arange(levels)[:, None]
+    node = classes.astype(np.int64) << levels | 1 << level | path >> (levels - level)
+    mixed = (node + 1).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+    bits = len(weights).bit_length() - 1
+    rows = np.stack([bucket(before[0] ^ mixed, bits, 4), bucket(before[2] ^ mixed, bits, 5)])
+    z = odds.take(node) + weights.take(rows[0]) + weights.take(rows[1])
+    return z, (path >> (levels - 1 - level) & 1).astype(bool), rows
+
+
+def choice_logs(choices: Choices, path: np.ndarray, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Log10 probability of every token's path within its class."""
+    z, second, _ = choices_of(choices, path, classes, before)
+    return -np.logaddexp(0, np.where(second, -z, z)).sum(axis=0) / np.log(10)
+
+
+def learn_choices(choices: Choices, curvature: np.ndarray, path: np.ndarray, classes: np.ndarray,
+                  before: np.ndarray) -> None:
+    """One gradient step on the weights, each scaled by the ``curvature`` it has met so far."""
+    z, second, rows = choices_of(choices, path, classes, before)
+    chance = 1 / (1 + np.exp(-z))
+    error, bend = second - chance, (chance * (1 - chance)).ravel()
+    for r in rows:
+        np.add.at(curvature, r.ravel(), bend)
+    for r in rows:
+        np.add.at(choices.weights, r.ravel(), (error / (len(rows) * curvature.take(r))).ravel())
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """``token``, ``ending``, ``n`` of every distinct token of ``docs``."""
     def count(batches):
@@ -104,24 +181,32 @@ def _counted(merged):
     return table.to_batches(max_chunksize=100_000)
 
 
-def train_classes(docs: DataFrame, class_of: np.ndarray, totals: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """Class weights after ``rounds`` passes over all of ``docs``.
+def train_model(docs: DataFrame, class_of: np.ndarray, totals: np.ndarray, choices: Choices,
+                rounds: int = ROUNDS) -> Model:
+    """Weights of classes and of choices within them after ``rounds`` passes over all of ``docs``.
 
     In a pass every task takes gradient steps from the same weights over its own
-    texts; then each weight row moves by the mean of the tasks' moves, weighted
-    by how often they used it.
+    texts.  Then each row of class weights moves by the mean of the tasks' moves,
+    weighted by how often they used it, and each weight of a choice as if one task
+    had met all the tasks' errors.
     """
-    rows = (1 << FEATURE_BITS) + 1
+    rows, width = (1 << FEATURE_BITS) + 1, CLASSES + 1
     weights = np.zeros((rows, CLASSES), np.float32)
     weights[-1] = np.log((totals + 1) / (totals.sum() + CLASSES))
+    size = len(choices.weights)
+    all_rows = rows - (-2 * size // width)
 
-    def moves(batches, start, rate):
+    def moves(batches, start, within, rate):
         own, speed, used = start.copy(), np.full(rows, 1e-2), np.zeros(rows)
+        within = within._replace(weights=within.weights.copy())
+        begun, curvature = within.weights.copy(), np.full(size, CAUTION, np.float32)
         for block in blocks(batches):
             tokens = tokens_of(texts_of(block))
-            found, wanted = features(tokens.hashes), class_of[tokens.endings]
+            before, path, wanted = contexts(tokens.hashes), paths(tokens.hashes), class_of[tokens.endings]
+            found = features(before)
             for k in range(0, len(wanted), STEP_TOKENS):
-                part, y = found[:, k:k + STEP_TOKENS], wanted[k:k + STEP_TOKENS]
+                at = slice(k, k + STEP_TOKENS)
+                part, y = found[:, at], wanted[at]
                 error = class_shares(own, part)
                 error[np.arange(len(y)), y] -= 1
                 slope = np.stack([sum(np.bincount(f, e, rows) for f in part)
@@ -131,13 +216,23 @@ def train_classes(docs: DataFrame, class_of: np.ndarray, totals: np.ndarray, rou
                 slope /= np.sqrt(np.maximum(n, 1))
                 speed += (slope ** 2).mean(axis=0)
                 own -= (rate * slope / np.sqrt(speed)).T.astype(np.float32)
-        return np.concatenate([(own - start) * used[:, None], used[:, None]], axis=1)
+                learn_choices(within, curvature, path[at], y, before[:, at])
+        # Both kinds of weights travel as one matrix.
+        sums = np.zeros((all_rows, width), np.float32)
+        sums[:rows] = np.concatenate([(own - start) * used[:, None], used[:, None]], axis=1)
+        sums[rows:].reshape(-1)[:2 * size] = np.concatenate(
+            [(within.weights - begun) * curvature, curvature - np.float32(CAUTION)])
+        return sums
 
     for k in range(rounds):
-        total = summed_matrix(docs.select("text"), rows, CLASSES + 1,
-                              lambda b, start=weights, rate=RATE / (k + 1): moves(b, start, rate))
+        total = summed_matrix(docs.select("text"), all_rows, width,
+                              lambda b, start=weights, within=choices, rate=RATE / (k + 1):
+                              moves(b, start, within, rate))
+        move, bend = total[rows:].reshape(-1)[:2 * size].reshape(2, size)
+        total = total[:rows]
         weights = (weights + total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
-    return Model(class_of, weights)
+        choices = choices._replace(weights=(choices.weights + move / (bend + CAUTION)).astype(np.float32))
+    return Model(class_of, weights, choices)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> DataFrame:
@@ -157,8 +252,19 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> D
     class_of[common] = np.arange(2, 2 + len(common))
     totals, words = (np.bincount(class_of[endings.ending], endings[c], CLASSES) for c in ("n", "words"))
     train_tokens, vocabulary = int(totals.sum()), int(words.sum())
-    model = train_classes(training, class_of, totals, rounds)
-    share = np.log10(totals + words + 1)
+
+    levels = min(max(vocabulary // 128, 1).bit_length() - 1, LEVELS)
+    names = F.array(*[F.lit(int(c)) for c in common]).cast("array<int>")
+    kind = F.when(F.col("ending") == 0, 0).otherwise(F.array_position(names, F.col("ending")) + 1)
+    leaves = (counts.groupBy(kind.alias("kind"), F.shiftrightunsigned("token", 64 - levels).alias("leaf")
+                             if levels else F.lit(0).alias("leaf"))
+              .agg(F.sum(F.col("n") + 1).alias("mass")).toPandas())
+    masses = np.ones((CLASSES, 1 << levels))
+    masses[leaves.kind, leaves.leaf] += leaves.mass
+    bits = min(max((train_tokens // TOKENS_PER_WEIGHT).bit_length() - 1, WEIGHT_BITS), MOST_WEIGHT_BITS)
+    choices = Choices(levels, choice_odds(masses), np.zeros(1 << bits, np.float32))
+    model = train_model(training.coalesce(max(8, train_tokens // TASK_TOKENS)), class_of, totals, choices, rounds)
+    share = np.log10(masses)
 
     step = F.floor(8 * F.log2("n"))
     sizes = counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
@@ -171,10 +277,13 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> D
     def score(batches):
         for block in blocks(batches):
             hashes, ends, sizes = tokens_of(texts_of(block))
-            rows, classes = features(hashes), class_of[ends]
-            logs = np.log10(np.concatenate([
-                class_shares(model.weights, rows[:, k:k + STEP_TOKENS])[np.arange(len(y)), y]
-                for k in range(0, len(hashes), STEP_TOKENS) for y in [classes[k:k + STEP_TOKENS]]]))
+            before, path, classes = contexts(hashes), paths(hashes), class_of[ends]
+            rows, logs = features(before), np.empty(len(hashes))
+            for k in range(0, len(hashes), STEP_TOKENS):
+                at = slice(k, k + STEP_TOKENS)
+                shares = class_shares(model.weights, rows[:, at])[np.arange(len(classes[at])), classes[at]]
+                logs[at] = np.log10(shares) + choice_logs(model.choices, path[at], classes[at], before[:, at])
+            logs -= share[classes, path >> (LEVELS - levels)]
             tokens = hashes.view(np.int64)
             at = np.minimum(np.searchsorted(head_tokens, tokens), max(len(head_tokens) - 1, 0))
             known = head_tokens[at] == tokens if len(head_tokens) else np.zeros(len(tokens), bool)
@@ -185,7 +294,7 @@ def score_texts(docs: DataFrame, training: DataFrame, rounds: int = ROUNDS) -> D
                 "doc_id": block.column("doc_id"), "n_tokens": sizes.astype(np.int64),
                 "head_known": np.add.reduceat(known.astype(np.int64), first),
                 "head_logs": np.add.reduceat(counted, first),
-                "class_score": np.add.reduceat(logs - share[classes], first),
+                "class_score": np.add.reduceat(logs, first),
                 "rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(tokens[~known]))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
