@@ -4,8 +4,9 @@ Neighbour lists start from random orderings in which similar vectors stand close
 and are refined through the neighbours of neighbours.  Links join groups before the
 lists are cut, and a group's members take no places from the vectors outside it, so
 a list is never full of links; whole groups are compared in blocks.  An audit
-compares vectors with all others until it has seen enough groups.  While too many
-of them are incomplete, more orderings are added, and at last all vectors are compared.
+compares up to ``AUDIT_SHARES`` shares of the vectors with all others, until it has
+seen enough groups.  While too many of them are incomplete, more orderings are added,
+and at last all vectors are compared.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ BLOCK = 1000
 # Vectors that are compared with all others at once, and groups an audit has to see.
 SHARE = 4096
 AUDITED = 400
+# Shares an audit takes at most: its work then grows with the table, not with its square.
+AUDIT_SHARES = 16
 RECALL = 0.995
 ATTEMPTS = 4
+# Vectors with more copies than one in so many rows are looked up in every task.
+HOT_SHARE = 1000
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -118,7 +123,8 @@ def best_neighbours(pairs: DataFrame, components: DataFrame) -> DataFrame:
 
 def shared_neighbours(classes: DataFrame, graph: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b``, ``cosine`` of vectors in one neighbour list that are linked, or nearer to
-    each other than the last neighbour that one of them has."""
+    each other than the last neighbour that one of them has.  ``joins`` marks links enough to
+    connect what the list connects."""
     last = (graph.where("not inside").groupBy("a")
             .agg(F.when(F.count("b") == LIST, F.min("cosine")).alias("last")).withColumnRenamed("a", "key"))
     known = classes.join(last, "key", "left").select("key", "unit", F.coalesce("last", F.lit(-2.0)).alias("last"))
@@ -135,12 +141,32 @@ def shared_neighbours(classes: DataFrame, graph: DataFrame, threshold: float) ->
                 for start, end in zip(np.append(0, ends), ends):
                     cosine, own = x[start:end] @ x[start:end].T, last[start:end]
                     i, j = np.nonzero(np.triu((cosine >= threshold) | (cosine > np.minimum(own[:, None], own)), 1))
-                    pairs.append((i + start, j + start, cosine[i, j]))
-                i, j, cosine = map(np.concatenate, zip(*pairs))
-                yield pa.RecordBatch.from_arrays([keys.take(pa.array(i)), keys.take(pa.array(j)), pa.array(cosine)],
-                                                 names=["a", "b", "cosine"])
-
-    return lists.select("near").mapInArrow(compare, "a binary, b binary, cosine double")
+                    joins = spanning_links(cosine >= threshold)
+                    pairs.append((i + start, j + start, cosine[i, j], joins[i, j]))
+                i, j, cosine, joins = map(np.concatenate, zip(*pairs))
+                yield pa.RecordBatch.from_arrays(
+                    [keys.take(pa.array(i)), keys.take(pa.array(j)), pa.array(cosine), pa.array(joins)],
+                    names=["a", "b", "cosine", "joins"])
+
+    return lists.select("near").mapInArrow(compare, "a binary, b binary, cosine double, joins boolean")
+
+
+def spanning_links(linked: np.ndarray) -> np.ndarray:
+    """Of a symmetric matrix of links, one link less than members for each connected part."""
+    kept = np.zeros_like(linked)
+    linked = linked & ~np.eye(len(linked), dtype=bool)
+    waiting = linked.any(axis=1)
+    while waiting.any():
+        reached = [int(waiting.argmax())]
+        waiting[reached[0]] = False
+        for member in reached:
+            new = np.flatnonzero(linked[member] & waiting)
+            kept[member, new] = kept[new, member] = True
+            waiting[new] = False
+            reached.extend(new.tolist())
+            if not waiting.any():
+                break
+    return kept
 
 
 def descend(classes: DataFrame, graph: DataFrame, components: DataFrame,
@@ -150,8 +176,9 @@ def descend(classes: DataFrame, graph: DataFrame, components: DataFrame,
     entries = graph.count()
     for _ in range(ROUNDS):
         scored = checkpointed(shared_neighbours(classes, graph, threshold).distinct())
-        components = joined(components, scored.where(F.col("cosine") >= threshold).select("a", "b"))
-        better = checkpointed(best_neighbours(graph.select("a", "b", "cosine").union(scored), components))
+        components = joined(components, scored.where("joins").select("a", "b"))
+        better = checkpointed(best_neighbours(
+            graph.select("a", "b", "cosine").union(scored.select("a", "b", "cosine")), components))
         change = better.join(graph, ["a", "b"], "left_anti").count()
         graph = better
         if change <= entries // 100:
@@ -226,9 +253,9 @@ def audit(classes: DataFrame, components: DataFrame, threshold: float, last: boo
     """Whether the ``components`` are complete enough, and the components after links that were
     missed have joined them.
 
-    Shares of the vectors are compared with all others until ``AUDITED`` groups were seen.  A vector
-    counts as its part of a group, so that large groups don't hide small ones.  The
-    ``last`` audit goes on through all vectors unless enough of the groups are complete.
+    Shares of the vectors, ``AUDIT_SHARES`` at most, are compared with all others until ``AUDITED``
+    groups were seen.  A vector counts as its part of a group, so that large groups don't hide
+    small ones.  The ``last`` audit goes on through all vectors unless enough of the groups are complete.
     """
     shares = -(-classes.count() // SHARE)
     placed = checkpointed(classes.join(components, "key", "left").select(
@@ -237,6 +264,8 @@ def audit(classes: DataFrame, components: DataFrame, threshold: float, last: boo
     seen = complete = 0.0
     missed = None
     for share in range(shares):
+        if share >= AUDIT_SHARES and (complete >= RECALL * seen or not last):
+            break
         links = checkpointed(links_of_share(placed, share, threshold))
         lost = F.col("own") != F.col("component")
         part = 1 / (F.sum("links") + 1)
@@ -280,10 +309,15 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataF
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     linked = (members.select("key", "component").join(names, "component")
               .join(count_links(members, threshold), "key").select("key", "component_id", "links"))
-    found = classes.join(linked, "key", "left").select(
-        "key", F.coalesce("component_id", "first_id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    component = F.coalesce("component_id", "vec_id")
-    return rows.select("vec_id", "key").join(found, "key", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    found = checkpointed(classes.join(linked, "key", "left").select(
+        "key", "copies", F.coalesce("component_id", "first_id").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    # Copies share a key.  Fewer than HOT_SHARE keys can be this frequent, so they fit in every task.
+    hot = F.broadcast(found.where(F.col("copies") * HOT_SHARE > rows.count()))
+    good = rows.select("vec_id", "key").where("key is not null")
+    columns = ["vec_id", "n_links", "component_id"]
+    placed = (good.join(hot, "key").select(columns)
+              .union(good.join(hot, "key", "left_anti").join(found, "key").select(columns))
+              .union(rows.where("key is null").select("vec_id", F.lit(0), "vec_id")))
+    return placed.select("vec_id", F.col("n_links").cast("long").alias("n_links"), "component_id",
+                         (F.col("vec_id") == F.col("component_id")).alias("kept"))

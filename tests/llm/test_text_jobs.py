@@ -265,3 +265,14 @@ def test_packing_trades_pairs_of_bins_with_many_items():
     bins = packing.pack(lengths, 1024)
     assert sorted(i for b in bins for i in b) == list(range(len(lengths))) and max(lengths[b].sum() for b in bins) <= 1024
     assert len(bins) <= -(-lengths.sum() // 1024) + 1
+
+
+def test_spanning_links_connect_what_all_links_connect():
+    rng = np.random.default_rng(8)
+    for density in (0.02, 0.1, 0.9):
+        linked = np.triu(rng.random((24, 24)) < density, 1)
+        linked = linked | linked.T
+        kept = embeddings.spanning_links(linked)
+        reach = [np.linalg.matrix_power(m.astype(float) + np.eye(24), 24) > 0 for m in (linked, kept)]
+        parts = len(np.unique(reach[0], axis=0))
+        assert (reach[0] == reach[1]).all() and kept.sum() == 2 * (24 - parts)
