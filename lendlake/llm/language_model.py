@@ -132,7 +132,8 @@ def choices_of(choices: Choices, path: np.ndarray, classes: np.ndarray,
 def choice_logs(choices: Choices, path: np.ndarray, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
     """Log10 probability of every token's path within its class."""
     z, second, _ = choices_of(choices, path, classes, before)
-    return -np.logaddexp(0, np.where(second, -z, z)).sum(axis=0) / np.log(10)
+    odds_against = np.exp(np.where(second, -z, z))
+    return -np.log10(np.prod(1 + odds_against, axis=0, dtype=np.float64))
 
 
 def learn_choices(choices: Choices, curvature: np.ndarray, path: np.ndarray, classes: np.ndarray,
