@@ -33,28 +33,67 @@ def isbn_number(isbn: Column) -> Column:
             .when(plain.rlike(r"^[0-9]{9}[0-9Xx]$"), F.concat(F.lit("978"), F.substring(plain, 1, 9))))
 
 
-def similar_word_sets(sets: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of rows (node, words) that share more than ``SHARED`` of ``OF`` words.
+def choices(words: Column, k: Column) -> Column:
+    """One number for every choice of ``k`` of some hashed words, whatever their order."""
+    none = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")))
+
+    def add(found, word):
+        return F.concat(found, F.transform(F.filter(found, lambda c: c["n"] < k), lambda c: F.struct(
+            (c["n"] + 1).alias("n"), c["key"].bitwiseXOR(word).alias("key"))))
+
+    return F.transform(F.filter(F.aggregate(words, none, add), lambda c: c["n"] == k), lambda c: c["key"])
+
 
-    Words are put in order, rarest first.  Two sets with so much in common must share two words
-    among their first few, so only sets with the same two words there are compared.
+def comparable_word_sets(sets: DataFrame) -> DataFrame:
+    """Pairs of rows (node, words), as ``a_`` and ``b_`` columns, among which are all that share more
+    than ``SHARED`` of ``OF`` words.
+
+    Words are put in order, rarest first.  Of two such sets the smaller has at most one word in
+    nine that the other lacks, and the larger fewer than one in five.  So both have the same
+    ``k`` words among their first ``k`` and as many more as they may lack.  Only sets with
+    such a choice of words in common are compared: four words, or one in long sets, which have
+    too many choices.  Every word also flips one of 64 bits, so sets that differ in more
+    bits than they may in words are told apart without a look at the words.
     Sets of fewer than five words have no partner but themselves.
+    Words are compared by their 64-bit hashes.
     """
-    sets = sets.withColumn("n", F.size("words")).filter(F.col("n") >= OF)
-    each = materialize(sets.select("node", "n", F.explode("words").alias("word")))
+    each = materialize(sets.withColumn("n", F.size("words")).filter(F.col("n") >= OF)
+                       .select("node", "n", F.explode("words").alias("word")))
     counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("seen"))
-    ordered = each.join(counts, "word").groupBy("node", "n").agg(
-        F.array_sort(F.collect_list(F.struct("seen", "word"))).alias("_w")).select(
+    ordered = materialize(each.join(counts, "word").groupBy("node", "n").agg(
+        F.array_sort(F.collect_list(F.struct("seen", F.xxhash64("word").alias("word")))).alias("_w")).select(
         "node", "n", F.col("_w.word").alias("words"))
-    start = F.slice("words", F.lit(1), F.col("n") - F.floor(F.col("n") * SHARED / OF).cast("int") + 1)
-    pairs = F.flatten(F.transform(start, lambda x, i: F.transform(
-        F.slice(start, i + 2, F.size(start)), lambda y: F.xxhash64(x, y))))
-    keyed = materialize(ordered.select("node", "n", "words", F.explode(pairs).alias("key")))
-    a, b = (keyed.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "words")]) for side in "ab")
+        .withColumn("bits", F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, int(w & 63)))")))
+    n = F.col("n")
+    least = F.floor(n * SHARED / OF).cast("int") + 1  # words shared with any partner, and its least size
+    least_as_smaller = F.floor(n * (2 * SHARED) / (SHARED + OF)).cast("int") + 1
+
+    def k(size):  # by the size of the smaller set
+        return F.when(size <= 25, 4).otherwise(1)
+
+    def first(shared, k):
+        return choices(F.slice("words", F.lit(1), n - shared + k), k)
+
+    as_larger = F.when(k(n) == k(least), first(least, k(n))).otherwise(
+        F.concat(first(least, k(n)), first(least, k(least))))
+    a, b = (ordered.select(F.explode(keys).alias("key"), *[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "bits")])
+            for side, keys in (("a", first(least_as_smaller, k(n))), ("b", as_larger)))
+    # Of all words, those that only one set has are fewer than (OF - SHARED) / OF.
+    differ = (F.col("a_n") + F.col("b_n")) * (OF - SHARED)
+    near = a.join(b, "key").filter(
+        (F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) * (OF + SHARED) < differ)
+        & (F.col("a_n") * OF > F.col("b_n") * SHARED)
+        & ((F.col("a_n") < F.col("b_n")) | ((F.col("a_n") == F.col("b_n")) & (F.col("a_node") < F.col("b_node"))))
+    ).select("a_node", "b_node").distinct()
+    for side in "ab":
+        near = near.join(ordered.select(*[F.col(c).alias(f"{side}_{c}") for c in ("node", "n", "words")]), f"{side}_node")
+    return near
+
+
+def similar_word_sets(sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of rows (node, words) that share more than ``SHARED`` of ``OF`` words."""
     shared = F.size(F.array_intersect("a_words", "b_words"))
-    return (a.join(b, "key").filter((F.col("a_node") < F.col("b_node")) & (F.col("a_n") * OF > F.col("b_n") * SHARED)
-                                    & (F.col("b_n") * OF > F.col("a_n") * SHARED))
-            .filter(shared * OF > (F.col("a_n") + F.col("b_n") - shared) * SHARED)
+    return (comparable_word_sets(sets).filter(shared * OF > (F.col("a_n") + F.col("b_n") - shared) * SHARED)
             .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
 
 
@@ -63,19 +102,21 @@ def group_works(lib: Library) -> DataFrame:
     through others, by words in common or by the same number in their ISBNs.
 
     ``work_id`` is the smallest ISBN of the work, ``copies`` its books and
-    ``available_copies`` those on the shelf.  Books with the same words are compared
-    once, so many copies of one title cost no more than one.
+    ``available_copies`` those on the shelf.  Books with the same words are one node from
+    the start, so many copies of one title cost no more than one, and only nodes
+    that have links take part in the search for works.
     """
-    books = lib.books.select("isbn", words_of("title", "author").alias("words"),
-                             isbn_number(F.col("isbn")).alias("number"))
+    number = F.coalesce(isbn_number(F.col("isbn")), F.concat(F.lit("="), "isbn"))
+    books = lib.books.filter("isbn IS NOT NULL").select(
+        "isbn", "availability_status", words_of("title", "author").alias("words"), number.alias("number"))
     same_words = materialize(books.filter(F.size("words") > 0).groupBy("words").agg(F.min("isbn").alias("node")))
-    same_number = books.filter("number IS NOT NULL").groupBy("number").agg(F.min("isbn").alias("node"))
-    links = (books.join(same_words, "words").select("isbn", "node")
-             .unionByName(books.join(same_number, "number").select("isbn", "node"))
-             .union(similar_word_sets(same_words)))
-    work = connected_components(links).withColumnRenamed("node", "isbn")
-    found = materialize(lib.books.select("isbn", "availability_status").join(work, "isbn", "left").select(
-        "isbn", F.coalesce("component", "isbn").alias("work_id"), "availability_status"))
+    placed = materialize(books.join(same_words, "words", "left").select(
+        "isbn", "availability_status", "number", F.coalesce("node", "isbn").alias("node")))
+    same_number = (placed.groupBy("number").agg(F.min("node").alias("a"), F.max("node").alias("b"))
+                   .filter("a <> b").select("number", "a"))
+    links = placed.join(same_number, "number").select("a", F.col("node").alias("b")).union(similar_word_sets(same_words))
+    found = materialize(placed.join(connected_components(links), "node", "left").select(
+        "isbn", F.coalesce("component", "node").alias("work_id"), "availability_status"))
     sizes = found.groupBy("work_id").agg(F.count(F.lit(1)).alias("copies"), F.count(
         F.when(F.col("availability_status") == "Available", 1)).alias("available_copies"))
     return found.join(sizes, "work_id").select("isbn", "work_id", "copies", "available_copies")

@@ -57,6 +57,30 @@ def test_works_equal_a_comparison_of_all_books(spark, books):
     assert got == want and len({w for w, _, _ in want.values()}) > 20
 
 
+def test_similar_sets_are_found_without_comparing_most_sets(spark):
+    rng = random.Random(9)
+    sets = []
+    for size in (5, 6, 9, 10, 11, 18, 19, 25, 26, 31, 50, 52, 63) * 4:  # each set with others that differ in a few words
+        base = rng.sample(range(90), size)
+        for _ in range(4):
+            kept = rng.sample(base, size - rng.randrange(size // 8 + 2))
+            sets.append(sorted({*kept, *rng.sample(range(90), rng.randrange(size // 8 + 2))}))
+    frame = spark.createDataFrame([(f"{i:03d}", [f"w{x}" for x in s]) for i, s in enumerate(sets)], "node STRING, words ARRAY<STRING>")
+    want = {frozenset((f"{i:03d}", f"{j:03d}")) for j, b in enumerate(sets) for i, a in enumerate(sets[:j])
+            if len(a) > 4 and 5 * len({*a} & {*b}) > 4 * len({*a, *b})}
+    got = works.similar_word_sets(frame)
+    assert {frozenset((r["a"], r["b"])) for r in rows(got)} == want and len(want) > 60
+
+
+def test_titles_by_one_author_are_not_all_compared(spark):
+    # Two words of the author and two of the title, which other titles have too.
+    sets = [(f"{a:02d}{b:02d}", ["ann", "lee", "the", f"x{a}", f"y{b}"]) for a in range(30) for b in range(40)]
+    sets.append(("more", ["ann", "lee", "the", "x1", "y2", "new"]))
+    frame = spark.createDataFrame(sets, "node STRING, words ARRAY<STRING>")
+    assert works.comparable_word_sets(frame).count() < len(sets)
+    assert [(r["a"], r["b"]) for r in rows(works.similar_word_sets(frame))] == [("0102", "more")]
+
+
 def test_references_are_repaired_once(spark, books):
     rng = random.Random(5)
     ids = [b["isbn"] for b in books]
