@@ -17,7 +17,8 @@ def title_demand(lib: Library, end: str | dt.date = "2024-06-30") -> DataFrame:
     A copy is out from its loan date to the day before its return, once however
     many loans overlap.  Loans become changes per copy and day, and these become changes
     per title and day: no copy or title has more rows than there are days, so running
-    totals stay small even for one that has most of the loans.
+    totals stay small even for one that has most of the loans.  Changes are spread over tasks
+    before they are added up, so memory doesn't grow with the part of a file that a task reads.
     """
     last = F.lit(str(end)).cast("date")
     loans = lib.loans.select(F.col("book_id").alias("isbn"), "loan_date", "return_date").filter(
@@ -26,8 +27,8 @@ def title_demand(lib: Library, end: str | dt.date = "2024-06-30") -> DataFrame:
     changes = (loans.select("isbn", F.explode(F.array(
         F.struct(F.col("loan_date").alias("day"), F.lit(1).alias("change")),
         F.struct(F.col("return_date").alias("day"), F.lit(-1).alias("change")))).alias("_c"))
-        .filter(F.col("_c.day") <= last).groupBy("isbn", F.col("_c.day").alias("day"))
-        .agg(F.sum("_c.change").alias("change")))
+        .filter(F.col("_c.day") <= last).select("isbn", "_c.day", "_c.change")
+        .repartition("isbn", "day").groupBy("isbn", "day").agg(F.sum("change").alias("change")))
     so_far = Window.partitionBy("isbn").orderBy("day")
     lent = F.sum("change").over(so_far)
     is_out = (changes.withColumn("_lent", lent).withColumn("_out", (F.col("_lent") > 0).cast("int"))

@@ -5,8 +5,10 @@ import inspect
 
 import pytest
 
+from lendlake.operators import demand
 from lendlake.plans import jobs
 
+from builders import D, library
 from oracle import data_dir
 
 def _is_job(name: str) -> bool:
@@ -41,3 +43,9 @@ def test_overdue_scan_pushes_filters_and_prunes_columns(spark):
 def test_top_per_member_is_trimmed_before_the_shuffle(spark):
     plan = plan_of(jobs.member_recent_returns(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_loan_changes_are_spread_before_they_are_added_up(spark):
+    lib = library(spark, books=[{"isbn": "b", "title": "t", "author": "a"}],
+                  loans=[{"loan_id": 1, "book_id": "b", "member_id": 1, "loan_date": D("2024-01-02")}])
+    assert "REPARTITION_BY_COL" in plan_of(demand.title_demand(lib))
