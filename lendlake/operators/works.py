@@ -155,66 +155,93 @@ def repair_isbn_references(lib: Library) -> tuple[DataFrame, DataFrame, dict[str
 
 
 def search_index(books: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(works, index) for searches by words: one row per title and author with its words
-    and their weights, and one row per word of each work.  A word weighs ln(all works /
-    works with it), so rare words count more."""
+    """(works, weights) for searches by words: one row per title and author with the hashes of
+    its words, numbered ``work`` in order of title and author, and the weight of every
+    word.  A word weighs ln(all works / works with it), so rare words count more."""
     works = materialize(books.groupBy("title", "author").agg(F.min("isbn").alias("isbn"))
-                        .withColumn("words", words_of("title", "author")))
+                        .withColumn("words", words_of("title", "author"))
+                        .repartitionByRange("title", "author").sortWithinPartitions("title", "author")
+                        .withColumn("work", F.monotonically_increasing_id())
+                        .withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))))
     total = works.count()
-    each = works.select("isbn", F.explode("words").alias("word"))
-    weights = materialize(each.groupBy("word").agg(F.count(F.lit(1)).alias("_n")).select(
-        "word", F.log(F.lit(float(total)) / F.col("_n")).alias("weight")))
-    return works, each.join(weights, "word")
+    weights = works.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("_n")).select(
+        "word", F.log(F.lit(float(total)) / F.col("_n")).alias("weight"))
+    return works.drop("words"), weights
+
+
+def shared_terms() -> Column:
+    """Those of an asked book's ``terms`` that are among a work's ``hashes``."""
+    return F.filter("terms", lambda term: F.array_contains("hashes", term["hash"]))
+
+
+def weight(terms: Column | str) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term["weight"])
+
+
+def works_by_two_words(works: DataFrame, asks: DataFrame, start: int, end: int) -> DataFrame:
+    """(ask, work, score) of works whose second rarest word in common with an asked book is
+    from ``start`` to before ``end`` in its ``terms``, which begin with the rarest."""
+    pairs = (works.select("work", "hashes", F.posexplode("hashes").alias("at", "one"))
+             .select("work", "hashes", F.explode(F.transform(
+                 F.slice("hashes", F.col("at") + 2, F.size("hashes")),
+                 lambda other: other.bitwiseXOR(F.col("one")))).alias("pair")))
+    wanted = asks.select("ask", "terms", F.explode(F.flatten(F.transform(
+        F.slice("terms", start + 1, end - start), lambda term, i: F.transform(
+            F.slice("terms", F.lit(1), i + start), lambda rarer: rarer["hash"].bitwiseXOR(term["hash"])))))
+        .alias("pair"))
+    rarest = [F.get("shared", F.lit(i))["hash"] for i in (0, 1)]
+    return (pairs.join(wanted, "pair").select("ask", "work", "pair", shared_terms().alias("shared"))
+            .filter(F.col("pair") == rarest[0].bitwiseXOR(rarest[1]))
+            .select("ask", "work", F.round(weight("shared"), 6).alias("score")).filter("score > 0"))
 
 
 def closest_works(lib: Library, requests: DataFrame, best: int = 10) -> DataFrame:
     """The ``best`` works of the catalogue for every request (request_id, title, author): those whose
     words in common with it weigh most.
 
-    Words are looked up from the rarest on, a few at a time.  A request is done once its
-    last place scores more than all its other words together could: works that
-    have only those can't get in any more.  So common words, which most works have, are
-    only looked up for requests with nothing better.  Equal requests are answered once.
+    Works are looked up by two words at once, from the rarest words on: first the pairs
+    among three words, then those with more.  A work is met once, by the two rarest words
+    it shares.  A request is done once its last place scores more than works with
+    only one of the words so far could.  Of works that share a single word, the first
+    few by title are enough.  Equal requests are answered once.
     """
-    works, index = search_index(lib.books)
-    index = materialize(index)
+    works, weights = search_index(lib.books)
     asked = materialize(requests.select("request_id", words_of("title", "author").alias("words")))
     asks = asked.groupBy("words").agg(F.min("request_id").alias("ask"))
-    weights = index.select("word", "weight").distinct()
-    in_work = materialize(index.groupBy("isbn").agg(F.collect_list("word").alias("_words"))
-                          .join(works.select("isbn", "title", "author"), "isbn"))
-
-    def add(total, term):
-        return total + term["weight"]
-
     terms = F.sort_array(F.collect_list(F.struct("weight", "word")), asc=False)
     weighed = materialize(
         asks.select("ask", F.explode("words").alias("word")).join(weights, "word").filter("weight > 0")
-        .groupBy("ask").agg(terms.alias("terms"))
-        .withColumn("steps", F.transform("terms", lambda term, i: F.struct(
-            i.alias("place"), term["word"].alias("word"),
-            F.aggregate(F.slice("terms", i + 1, F.size("terms")), F.lit(0.0), add).alias("rest")))))
-    order = [F.desc("score"), F.asc("title"), F.asc("author")]
-    found, start, size = None, 0, 2
-    open_ = weighed.select("ask", F.inline("steps"))
-    while open_.limit(1).count():
-        hits = (open_.filter(F.col("place") < start + size).select("ask", "word")
-                .join(index.select("word", "isbn"), "word").select("ask", "isbn").distinct())
-        score = F.aggregate("terms", F.lit(0.0), lambda total, term: F.when(
-            F.array_contains("_words", term["word"]), total + term["weight"]).otherwise(total))
-        scored = (hits.join(weighed.select("ask", "terms"), "ask").join(in_work, "isbn")
-                  .select("ask", "isbn", "title", "author", F.round(score, 6).alias("score")).filter("score > 0"))
-        if found is not None:
-            scored = scored.unionByName(found.drop("rank")).distinct()
-        found = materialize(top_per(scored, "ask", order, best))
-        start, size = start + size, 2 * size
+        .groupBy("ask").agg(terms.alias("terms")).select("ask", F.transform("terms", lambda term: F.struct(
+            term["weight"].alias("weight"), F.xxhash64(term["word"]).alias("hash"))).alias("terms")))
+
+    def top(scored: DataFrame) -> DataFrame:
+        return materialize(top_per(scored, "ask", [F.desc("score"), F.asc("work")], best))
+
+    def still_open(found: DataFrame, others: Column) -> DataFrame:
+        """Requests for which works that score ``others`` at most could still get a place."""
         last = found.filter(F.col("rank") == best).select("ask", F.col("score").alias("_last"))
-        # Works not met so far have none of the words before, so they score ``rest`` at most.
-        open_ = materialize(open_.filter(F.col("place") >= start).join(last, "ask", "left")
-                            .filter(F.col("_last").isNull() | (F.col("_last") <= F.col("rest") + 1e-5)).drop("_last"))
-    if found is None:  # no word in common
-        return requests.limit(0).selectExpr("request_id", "0 AS rank", "title", "author", "'' AS isbn", "0D AS score")
-    return (asked.join(asks, "words").join(found, "ask")
+        return weighed.join(last, "ask", "left").filter(
+            F.col("_last").isNull() | (F.col("_last") <= others + 1e-5)).drop("_last")
+
+    found, open_, start, end = None, weighed, 0, 3
+    while found is None or open_.limit(1).count():
+        scored = works_by_two_words(works, open_, start, end)
+        found = top(scored if found is None else scored.union(found.drop("rank")))
+        # Works not met so far have at most one of the words before ``end``.
+        others = F.col("terms")[0]["weight"] + weight(F.slice("terms", end + 1, 1 << 30))
+        open_ = materialize(still_open(found, others).filter(F.size("terms") > end))
+        start, end = end, 2 * end
+
+    single = materialize(still_open(found, F.col("terms")[0]["weight"]))
+    words = single.select(F.explode("terms.hash").alias("hash")).distinct()
+    first = top_per(works.select("work", F.explode("hashes").alias("hash")).join(words, "hash", "left_semi"),
+                    "hash", [F.asc("work")], best).select("hash", "work")
+    alone = (single.select("ask", "terms", F.explode("terms.hash").alias("hash")).join(first, "hash")
+             .join(works.select("work", "hashes"), "work").select("ask", "work", shared_terms().alias("shared"))
+             .filter(F.size("shared") == 1)
+             .select("ask", "work", F.round(weight("shared"), 6).alias("score")).filter("score > 0"))
+    found = top(found.drop("rank").union(alone))
+    return (asked.join(asks, "words").join(found, "ask").join(works, "work")
             .select("request_id", "rank", "title", "author", "isbn", "score"))
 
 

@@ -117,3 +117,13 @@ def test_closest_works_equal_a_full_scan(spark, books):
     got = rows(works.closest_works(library(spark, books=books), spark.createDataFrame(
         asked, "request_id BIGINT, title STRING, author STRING")))
     assert {(r["request_id"], r["rank"]): (r["title"], r["author"], r["isbn"], r["score"]) for r in got} == want
+
+
+def test_works_are_looked_up_by_two_words(spark):
+    # Each word is in 30 works, each two words in one.
+    works_ = spark.createDataFrame([(30 * a + b, [a, 100 + b, 200 + (a + b) % 30]) for a in range(30) for b in range(30)],
+                                   "work BIGINT, hashes ARRAY<BIGINT>")
+    asks = spark.createDataFrame([(a, [(3.0, a), (2.0, 100 + a), (1.0, 200 + 2 * a % 30)]) for a in range(30)],
+                                 "ask BIGINT, terms ARRAY<STRUCT<weight: DOUBLE, hash: BIGINT>>")
+    met = rows(works.works_by_two_words(works_, asks, 0, 3), ["ask", "score"])
+    assert len(met) == 30 and all((r["work"], r["score"]) == (31 * r["ask"], 6.0) for r in met)
