@@ -12,6 +12,8 @@ holds a large share of the requests:
   ``rank_within`` numbers rows within a key in order, both without sending a
   hot key to one task; ``assign_ids`` uses it to allocate fresh dense ids above
   the stored maximum in ``seq`` order.
+* ``split_large`` sets the rows of hot keys apart, so that all others can go
+  through plain windows, which shuffle rows once.
 """
 
 from __future__ import annotations
@@ -21,6 +23,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+KEY_GROUPS = 1 << 16
+LARGE_GROUP = 1_000_000
+
 
 def first_per_key(requests: DataFrame, keys: list[str], seq: str = "seq",
                   flag: str = "is_first") -> DataFrame:
@@ -117,6 +122,20 @@ def running(df: DataFrame, keys: list[str], order: list[str], sums: dict[str, Co
         for name in values])
 
 
+def split_large(df: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of keys that one task can take whole, rows of the other keys or None).
+
+    Rows are counted by groups of keys, which keeps the counts small however many
+    keys there are; the keys of a group with over ``LARGE_GROUP`` rows stay together.
+    """
+    group = F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))
+    large = [row["_group"] for row in df.groupBy(group.alias("_group")).count()
+             .filter(F.col("count") > LARGE_GROUP).collect()]
+    if not large:
+        return df, None
+    return df.filter(~group.isin(large)), df.filter(group.isin(large))
+
+
 def assign_ids(requests: DataFrame, seq: str, base: DataFrame, base_key: str,
                out: str) -> DataFrame:
     """Give each request ``max(base[base_key]) + rank of seq``: fresh, dense,

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from lendlake.operators import desk
+from lendlake.operators import batch, desk
 
 from builders import library, rows
 
@@ -59,3 +59,27 @@ def test_mixed_requests_in_order(spark, many_parts, seed):
     assert {r["loan_id"]: r["return_date"] for r in rows(res.replaced["loans"]) + rows(res.appended["loans"])} == back
     status = {r["isbn"]: r["availability_status"] for r in rows(res.replaced["books"])}
     assert {b for b, s in status.items() if s == "Loaned"} == set(lent)
+
+
+def test_busy_copies_in_order(spark, many_parts, monkeypatch):
+    """The copy with 40 % of the requests is spread over tasks, the others are not."""
+    monkeypatch.setattr(batch, "LARGE_GROUP", 45)
+    test_mixed_requests_in_order(spark, many_parts, 3)
+
+
+def test_requests_are_shuffled_once(spark, monkeypatch):
+    plans, write = [], batch.materialize
+
+    def watched(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(batch, "materialize", watched)
+    monkeypatch.setattr(desk, "materialize", watched)
+    lib = library(spark, books=[{"isbn": "b1", "title": "t", "author": "a"}], members=[{"member_id": 1, "name": "n"}],
+                  loans=[], book_reservations=[])
+    requests = [("checkout", 1, "b1", 1, DAY), ("return", 1, "b1", 1, DAY + dt.timedelta(1))]
+    res = desk.desk_batch(lib, spark.createDataFrame(requests, "kind STRING, id BIGINT, isbn STRING, member_id BIGINT, day DATE"))
+    assert all(r["ok"] for r in rows(res.outcomes))
+    # Member ids asked for and stored; requests and stored books by ISBN.
+    assert sum(plan.count(" Exchange ") for plan in plans) <= 4, plans
